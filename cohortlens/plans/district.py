@@ -10,11 +10,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_POLICY, Policy
 from cohortlens.operators import cells, scores
 from cohortlens.sources.export import read_export
+from cohortlens.sources.memo import remembered
 from cohortlens.sources.norms import Norms
 
 # At most this many season or growth-season labels share one gate grade and subject.
@@ -24,10 +24,13 @@ _PERIODS = 4
 class District:
     """Scoring tables for one export; each property is a lazily planned DataFrame."""
 
-    def __init__(self, export: DataFrame, norms: Norms, policy: Policy = DEFAULT_POLICY):
+    def __init__(
+        self, export: DataFrame, norms: Norms, policy: Policy = DEFAULT_POLICY, export_paths: tuple[str, ...] = ()
+    ):
         self.export = export
         self.norms = norms
         self.policy = policy
+        self.export_paths = export_paths
 
     @classmethod
     def load(
@@ -42,12 +45,18 @@ class District:
     ) -> District:
         """Read an export and the three lookups; refuse lookups with repeated or NULL keys."""
         norms = Norms.load(spark, status_path, growth_path, multipliers_path, fmt=fmt)
-        return cls(read_export(spark, export_path, fmt=fmt), norms, policy)
+        return cls(read_export(spark, export_path, fmt=fmt), norms, policy, (export_path,))
 
     @cached_property
     def subjects(self) -> int:
         """Distinct subject texts in the export: one column scanned, a proven bound on gate groups."""
-        return self.export.select("Discipline").distinct().count()
+
+        def count() -> int:
+            return self.export.select("Discipline").distinct().count()
+
+        if not self.export_paths:
+            return count()
+        return remembered(self.export.sparkSession, "export-subjects", self.export_paths, count)
 
     @cached_property
     def gate_bound(self) -> int:
@@ -103,6 +112,10 @@ class District:
         self.growth_cells.persist()
         return self
 
-    def school(self, name: str | None) -> F.Column | None:
-        """Filter on an exact school name, or None for every school."""
-        return None if name is None else F.col("school") == name
+    def test_status_of(self, season_scores: DataFrame) -> DataFrame:
+        """Test status from a given season-score table (for instance one already written)."""
+        return scores.test_status(season_scores, self.gate_bound, self.policy)
+
+    def student_growth_of(self, season_scores: DataFrame) -> DataFrame:
+        """Gated student growth from a given season-score table."""
+        return scores.gate_growth(scores.growth_rows(season_scores, self.norms), self.gate_bound, self.policy)

@@ -12,11 +12,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import checks, exports, reports, views
 from cohortlens.operators import approx as approx_ops
+from cohortlens.operators import checks, exports, reports, views
+from cohortlens.operators.upsert import latest_versions
+from cohortlens.plans import jobs
 from cohortlens.plans.district import District
-from cohortlens.sources.export import read_export
+from cohortlens.plans.workspace import new_work_dir
+from cohortlens.sources.export import ingest_export, read_export
 from cohortlens.sources.norms import Norms
+from cohortlens.sources.sinks import read_csv_table, write_csv, written
+from cohortlens.streaming.ingest import upsert_batch
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -225,3 +230,80 @@ def distinct_students_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def growth_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     district = load_district(spark, tables_dir)
     return approx_ops.growth_median_approx(district.growth_rows, district.gate_bound)
+
+
+# Loading, downloads and the current export table.
+
+
+def export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed export table, written under the work folder and read back."""
+    out = new_work_dir(spark, "export_ingest")
+    typed = ingest_export(spark.read.parquet(table_path(tables_dir, "assessment_export")))
+    return written(spark, typed, f"{out}/export")
+
+
+def norms_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation table of the three lookups (scoring refuses any lookup marked not valid)."""
+    return load_norms(spark, tables_dir, validate=False).check_frame(spark)
+
+
+def _csv_round_trip(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:
+    out = write_csv(df, f"{new_work_dir(spark, name)}/{name}", partition_by)
+    return read_csv_table(spark, out, df.schema, partition_by)
+
+
+def student_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _csv_round_trip(spark, student_summary(spark, tables_dir), "student_summary")
+
+
+def test_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _csv_round_trip(spark, test_export(spark, tables_dir), "test_export")
+
+
+def school_growth_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-school growth CSV folders, read back with the school taken from the folder name."""
+    return _csv_round_trip(spark, student_growth(spark, tables_dir), "school_growth", ["school"])
+
+
+def export_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current export table: the export upserted by TestID into an empty table, then merged again.
+
+    The second merge of the same rows must leave the table as it was; it is the one returned.
+    """
+    table = f"{new_work_dir(spark, 'export_upsert')}/current_export"
+    export = load_export(spark, tables_dir)
+    upsert_batch(spark, export, table, 0)
+    return upsert_batch(spark, export, table, 1)
+
+
+def attainment_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall attainment on the latest version of each test."""
+    current = latest_versions(load_export(spark, tables_dir))
+    district = District(current, load_norms(spark, tables_dir))
+    return reports.attainment_overall(district.growth_cells)
+
+
+# Whole-district jobs.
+
+
+def _job(job, spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return job(
+        spark,
+        table_path(tables_dir, "assessment_export"),
+        table_path(tables_dir, "status_norms"),
+        table_path(tables_dir, "growth_norms"),
+        table_path(tables_dir, "multipliers"),
+        new_work_dir(spark, name),
+    )
+
+
+def growth_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _job(jobs.growth_report_job, spark, tables_dir, "growth_report_job")
+
+
+def exit_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _job(jobs.exit_status_job, spark, tables_dir, "exit_status_job")
+
+
+def district_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _job(jobs.district_report_refresh, spark, tables_dir, "district_report_refresh")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.sources.memo import remembered
+
 # Key and value columns of each lookup, in the order they are stored.
 LOOKUP_KEYS = {
     "status_norms": ("Grade", "Subject", "RIT", "Season"),
@@ -93,7 +95,10 @@ class Norms:
             "growth_norms": typed_lookup(growth, "growth_norms"),
             "multipliers": typed_lookup(multipliers, "multipliers"),
         }
-        checks = check_lookups(frames)
+        return cls.from_checked(frames, check_lookups(frames), validate)
+
+    @classmethod
+    def from_checked(cls, frames: dict[str, DataFrame], checks: list[tuple], validate: bool) -> Norms:
         rows = {c[0]: c[1] for c in checks}
         if validate:
             bad = [c for c in checks if not c[4]]
@@ -112,13 +117,18 @@ class Norms:
         fmt: str = "parquet",
         validate: bool = True,
     ) -> Norms:
-        """Read the three lookups from Parquet or CSV files and validate them."""
-        return cls.from_frames(
-            read_lookup(spark, status_path, fmt),
-            read_lookup(spark, growth_path, fmt),
-            read_lookup(spark, multipliers_path, fmt),
-            validate=validate,
-        )
+        """Read the three lookups from Parquet or CSV files and validate them.
+
+        The check runs once per session while the files stay unchanged.
+        """
+        frames = {
+            "status_norms": typed_lookup(read_lookup(spark, status_path, fmt), "status_norms"),
+            "growth_norms": typed_lookup(read_lookup(spark, growth_path, fmt), "growth_norms"),
+            "multipliers": typed_lookup(read_lookup(spark, multipliers_path, fmt), "multipliers"),
+        }
+        paths = (status_path, growth_path, multipliers_path)
+        checks = remembered(spark, f"lookup-checks-{fmt}", paths, lambda: check_lookups(frames))
+        return cls.from_checked(frames, checks, validate)
 
     def check_frame(self, spark: SparkSession) -> DataFrame:
         """The validation result as a table: lookup, rows, repeated_keys, null_keys, valid."""

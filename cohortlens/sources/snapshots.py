@@ -1,0 +1,60 @@
+"""A table kept as numbered Parquet snapshots, so every write is atomic and repeatable.
+
+Snapshot ``n`` lives in ``<table>/snapshot=<n>`` and counts once Spark has written its
+``_SUCCESS`` marker; readers take the highest complete snapshot. Writing snapshot ``n``
+again (a retried batch or job) replaces it with the same rows, so retries never double
+anything, and a half-written snapshot is never read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortlens.sources.sinks import write_table
+
+_PREFIX = "snapshot="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
+
+
+def snapshots(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the complete snapshots of ``table``, ascending."""
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(_PREFIX) :]))
+    return sorted(found)
+
+
+def snapshot_path(table: str, number: int) -> str:
+    return f"{table.rstrip('/')}/{_PREFIX}{number}"
+
+
+def latest_before(spark: SparkSession, table: str, number: int) -> int | None:
+    """The highest complete snapshot below ``number``, if any."""
+    earlier = [n for n in snapshots(spark, table) if n < number]
+    return earlier[-1] if earlier else None
+
+
+def read_snapshot(spark: SparkSession, table: str, number: int | None = None) -> DataFrame | None:
+    """Snapshot ``number`` (the latest complete one by default), or None if there is none."""
+    if number is None:
+        found = snapshots(spark, table)
+        if not found:
+            return None
+        number = found[-1]
+    return spark.read.parquet(snapshot_path(table, number))
+
+
+def write_snapshot(df: DataFrame, table: str, number: int) -> str:
+    """Write ``df`` as snapshot ``number`` of ``table``, replacing an earlier attempt at it."""
+    return write_table(df, snapshot_path(table, number))

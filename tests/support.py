@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from collections import Counter
@@ -28,6 +29,8 @@ def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
