@@ -25,14 +25,29 @@ GROWTH_CELL = (*COHORT, "start_q", "end_q", "end_season")
 FLAGS = (("met_typical", "typical"), ("met_tiered", "tiered"), ("typ_not_tiered", "typnot"))
 
 
+def gate_totals(cells: DataFrame, gate_keys, rows: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """District-wide row count (``n_tested``) of every gate group with at least ``min_n`` rows."""
+    return (
+        cells.groupBy(*gate_keys).agg(F.sum(rows).alias("n_tested")).where(F.col("n_tested") >= policy.min_n)
+    )
+
+
+def apply_gate(
+    df: DataFrame, totals: DataFrame, gate_keys, group_bound: int | None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Keep the rows (or cells) of ``df`` whose gate group is in ``totals``, adding ``n_tested``.
+
+    ``totals`` has one row per gate group, at most ``group_bound`` of them, so it is
+    broadcast and ``df`` is not shuffled.
+    """
+    return null_safe_join(df, bounded_broadcast(totals, group_bound, policy), gate_keys, "inner")
+
+
 def gate_cells(
     cells: DataFrame, gate_keys, rows: str, group_bound: int | None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Keep cells whose gate group holds at least ``min_n`` rows, adding ``n_tested``."""
-    totals = (
-        cells.groupBy(*gate_keys).agg(F.sum(rows).alias("n_tested")).where(F.col("n_tested") >= policy.min_n)
-    )
-    return null_safe_join(cells, bounded_broadcast(totals, group_bound, policy), gate_keys, "inner")
+    return apply_gate(cells, gate_totals(cells, gate_keys, rows, policy), gate_keys, group_bound, policy)
 
 
 def status_cells(status_rows: DataFrame) -> DataFrame:
@@ -40,11 +55,6 @@ def status_cells(status_rows: DataFrame) -> DataFrame:
     return status_rows.groupBy(*STATUS_CELL).agg(F.count(F.lit(1)).alias("n"))
 
 
-def gated_status_cells(status_rows: DataFrame, group_bound: int | None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Status cells of gate groups with at least ``min_n`` scores district-wide."""
-    return gate_cells(status_cells(status_rows), STATUS_GATE, "n", group_bound, policy)
-
-
 def growth_cells(growth_rows: DataFrame) -> DataFrame:
     """Growth rows per cell: ``rows`` and, per flag, how many are known and how many are 1."""
     measures = [F.count(F.lit(1)).alias("rows")]
@@ -52,8 +62,3 @@ def growth_cells(growth_rows: DataFrame) -> DataFrame:
         measures.append(F.count(F.col(column)).alias(f"{short}_known"))
         measures.append(F.count(F.when(F.col(column) == 1, 1)).alias(f"{short}_ones"))
     return growth_rows.groupBy(*GROWTH_CELL).agg(*measures)
-
-
-def gated_growth_cells(growth_rows: DataFrame, group_bound: int | None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Growth cells of gate groups with at least ``min_n`` growth rows district-wide."""
-    return gate_cells(growth_cells(growth_rows), GROWTH_GATE, "rows", group_bound, policy)

@@ -104,12 +104,16 @@ def multi_school_students(export: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
-def suppression_report(status_rows: DataFrame, growth_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every size-gate group of the status and growth tables, its size and whether it passed."""
-    status = status_rows.groupBy(*STATUS_GATE).agg(F.count(F.lit(1)).alias("n")).select(
+def suppression_report(status_cells: DataFrame, growth_cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every size-gate group of the status and growth tables, its size and whether it passed.
+
+    Reads the ungated cells (status cells with ``n``, growth cells with ``rows``), whose
+    counts sum to the gate groups' sizes.
+    """
+    status = status_cells.groupBy(*STATUS_GATE).agg(F.sum("n").alias("n")).select(
         F.lit("status").alias("stage"), "grade", "subject", F.col("season").alias("period"), "n"
     )
-    growth = growth_rows.groupBy(*GROWTH_GATE).agg(F.count(F.lit(1)).alias("n")).select(
+    growth = growth_cells.groupBy(*GROWTH_GATE).agg(F.sum("rows").alias("n")).select(
         F.lit("growth").alias("stage"), "grade", "subject", F.col("growth_season").alias("period"), "n"
     )
     return status.unionByName(growth).withColumn("passed", F.col("n") >= policy.min_n)

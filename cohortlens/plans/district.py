@@ -1,8 +1,11 @@
 """A district's scoring run: one export, validated norms and a policy, with every table derived lazily.
 
 Row-level tables (season scores, test status, student growth) are plans over the export.
-Reports never go back to row level: they read the small per-cell aggregates
-(:mod:`cohortlens.operators.cells`), which are built with one partial aggregation each.
+Reports never go back to row level: they read per-cell aggregates
+(:mod:`cohortlens.operators.cells`). The ungated cells are computed once and
+checkpointed to the session's shared checkpoint folder; the district size gates, the
+gated cells and the row-level gates all read them, so any number of reports costs one
+pass over the rows, and a lost executor recomputes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_POLICY, Policy
 from cohortlens.operators import cells, scores
-from cohortlens.sources.export import read_export
+from cohortlens.plans.workspace import checkpointed
+from cohortlens.sources.export import read_export, spread
 from cohortlens.sources.memo import remembered
 from cohortlens.sources.norms import Norms
 
@@ -22,15 +26,25 @@ _PERIODS = 4
 
 
 class District:
-    """Scoring tables for one export; each property is a lazily planned DataFrame."""
+    """Scoring tables for one export; each property is a lazily planned DataFrame.
+
+    ``season_scores`` may be given (for instance a table a job has already written), in
+    which case everything downstream is computed from it instead of from the export.
+    """
 
     def __init__(
-        self, export: DataFrame, norms: Norms, policy: Policy = DEFAULT_POLICY, export_paths: tuple[str, ...] = ()
+        self,
+        export: DataFrame,
+        norms: Norms,
+        policy: Policy = DEFAULT_POLICY,
+        export_paths: tuple[str, ...] = (),
+        season_scores: DataFrame | None = None,
     ):
-        self.export = export
+        self.export = spread(export)
         self.norms = norms
         self.policy = policy
         self.export_paths = export_paths
+        self._given_scores = season_scores
 
     @classmethod
     def load(
@@ -67,15 +81,19 @@ class District:
 
     @cached_property
     def season_scores(self) -> DataFrame:
+        if self._given_scores is not None:
+            return self._given_scores
         return scores.season_scores(self.export, self.norms, self.policy)
 
     @cached_property
     def status_rows(self) -> DataFrame:
+        """Season rows with the current grade, 'Prior Spring' and the quartile, before the gate."""
         return scores.status_rows(self.season_scores)
 
     @cached_property
     def test_status(self) -> DataFrame:
-        return scores.test_status(self.season_scores, self.gate_bound, self.policy)
+        gated = cells.apply_gate(self.status_rows, self.status_totals, scores.STATUS_GATE, self.gate_bound, self.policy)
+        return gated.select(*scores.STATUS_COLUMNS)
 
     @cached_property
     def growth_rows(self) -> DataFrame:
@@ -84,7 +102,7 @@ class District:
 
     @cached_property
     def student_growth(self) -> DataFrame:
-        return scores.gate_growth(self.growth_rows, self.gate_bound, self.policy)
+        return self._gate_growth(self.growth_rows, self.growth_totals)
 
     @cached_property
     def own_record_growth_rows(self) -> DataFrame:
@@ -92,30 +110,46 @@ class District:
 
     @cached_property
     def student_growth_own_record(self) -> DataFrame:
-        return scores.gate_growth(self.own_record_growth_rows, self.gate_bound, self.policy)
+        own_cells = checkpointed(cells.growth_cells(self.own_record_growth_rows))
+        totals = cells.gate_totals(own_cells, scores.GROWTH_GATE, "rows", self.policy)
+        return self._gate_growth(self.own_record_growth_rows, totals)
+
+    def _gate_growth(self, rows: DataFrame, totals: DataFrame) -> DataFrame:
+        gated = cells.apply_gate(rows, totals, scores.GROWTH_GATE, self.gate_bound, self.policy)
+        return gated.select(*scores.GROWTH_COLUMNS)
+
+    # Cells that every report reads.
 
-    # Aggregated cells that every report reads.
+    @cached_property
+    def raw_status_cells(self) -> DataFrame:
+        """Status counts per (subject, school, grade, season, quartile), before the gate."""
+        return checkpointed(cells.status_cells(self.status_rows))
+
+    @cached_property
+    def status_totals(self) -> DataFrame:
+        """Scores per passing (grade, subject, season) gate group, district-wide."""
+        return cells.gate_totals(self.raw_status_cells, scores.STATUS_GATE, "n", self.policy)
 
     @cached_property
     def status_cells(self) -> DataFrame:
         """Gated status counts per (subject, school, grade, season, quartile)."""
-        return cells.gated_status_cells(self.status_rows, self.gate_bound, self.policy)
+        return cells.apply_gate(
+            self.raw_status_cells, self.status_totals, scores.STATUS_GATE, self.gate_bound, self.policy
+        )
 
     @cached_property
-    def growth_cells(self) -> DataFrame:
-        """Gated growth counts and flag sums per (cohort, start_q, end_q, end_season)."""
-        return cells.gated_growth_cells(self.growth_rows, self.gate_bound, self.policy)
+    def raw_growth_cells(self) -> DataFrame:
+        """Growth counts and flag sums per (cohort, start_q, end_q, end_season), before the gate."""
+        return checkpointed(cells.growth_cells(self.growth_rows))
 
-    def persist_cells(self) -> District:
-        """Keep the small cell tables in memory for jobs that derive several reports from them."""
-        self.status_cells.persist()
-        self.growth_cells.persist()
-        return self
-
-    def test_status_of(self, season_scores: DataFrame) -> DataFrame:
-        """Test status from a given season-score table (for instance one already written)."""
-        return scores.test_status(season_scores, self.gate_bound, self.policy)
+    @cached_property
+    def growth_totals(self) -> DataFrame:
+        """Growth rows per passing (grade, subject, growth_season) gate group, district-wide."""
+        return cells.gate_totals(self.raw_growth_cells, scores.GROWTH_GATE, "rows", self.policy)
 
-    def student_growth_of(self, season_scores: DataFrame) -> DataFrame:
-        """Gated student growth from a given season-score table."""
-        return scores.gate_growth(scores.growth_rows(season_scores, self.norms), self.gate_bound, self.policy)
+    @cached_property
+    def growth_cells(self) -> DataFrame:
+        """Gated growth counts and flag sums per (cohort, start_q, end_q, end_season)."""
+        return cells.apply_gate(
+            self.raw_growth_cells, self.growth_totals, scores.GROWTH_GATE, self.gate_bound, self.policy
+        )

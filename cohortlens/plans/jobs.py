@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from cohortlens.config import DEFAULT_POLICY, Policy
 from cohortlens.operators import cells, exports, reports, views
 from cohortlens.plans.district import District
+from cohortlens.plans.workspace import checkpointed
 from cohortlens.sources.export import read_export
 from cohortlens.sources.norms import Norms
 from cohortlens.sources.sinks import write_csv, written
@@ -80,18 +81,26 @@ class DistrictJob:
     def season_scores(self) -> DataFrame:
         return self._table("season_scores", lambda: self.district.season_scores)
 
+    @property
+    def scored(self) -> District:
+        """The district recomputed from the written season scores."""
+        if "scored" not in self.__dict__:
+            d = self.district
+            self.__dict__["scored"] = District(d.export, d.norms, d.policy, d.export_paths, self.season_scores())
+        return self.__dict__["scored"]
+
     def test_status(self) -> DataFrame:
-        return self._table("test_status", lambda: self.district.test_status_of(self.season_scores()))
+        return self._table("test_status", lambda: self.scored.test_status)
 
     def student_growth(self) -> DataFrame:
-        return self._table("student_growth", lambda: self.district.student_growth_of(self.season_scores()))
+        return self._table("student_growth", lambda: self.scored.student_growth)
 
     def growth_cells(self) -> DataFrame:
-        """Cells of the written, already gated growth rows; small, so kept in memory."""
-        return cells.growth_cells(self.student_growth()).persist()
+        """Cells of the written, already gated growth rows, checkpointed for the five reports."""
+        return checkpointed(cells.growth_cells(self.student_growth()))
 
     def status_cells(self) -> DataFrame:
-        return cells.status_cells(self.test_status()).persist()
+        return checkpointed(cells.status_cells(self.test_status()))
 
 
 def growth_report_job(

@@ -208,7 +208,7 @@ def multi_school_students(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suppression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     district = load_district(spark, tables_dir)
-    return checks.suppression_report(district.status_rows, district.growth_rows)
+    return checks.suppression_report(district.raw_status_cells, district.raw_growth_cells)
 
 
 def growth_pairing_check(spark: SparkSession, tables_dir: str) -> DataFrame:

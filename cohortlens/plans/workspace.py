@@ -11,15 +11,18 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, set to a temporary folder only in local mode."""
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
         return sc.getCheckpointDir()
@@ -29,3 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder name no earlier run has used, under the checkpoint directory."""
     return f"{checkpoint_root(spark).rstrip('/')}/cohortlens/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the checkpoint directory, its lineage cut.
+
+    Used for the small aggregated tables that several plans read, so the rows behind
+    them are not recomputed per reader and a lost executor does not redo the scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -110,6 +110,18 @@ def read_export(spark: SparkSession, paths: str | Sequence[str], fmt: str = "par
     return select_export(raw)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it reads fewer splits than the session can run at once.
+
+    A large export reads as many splits and is left as it is; a small one stored as a
+    single row group would otherwise leave all scoring before the first shuffle to one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def blank_to_null(text: Column) -> Column:
     """Empty text and the text 'NA' become NULL; everything else is kept exactly."""
     return F.when((text != "") & (text != "NA"), text)
