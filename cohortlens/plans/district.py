@@ -102,7 +102,13 @@ class District:
 
     @cached_property
     def student_growth(self) -> DataFrame:
-        return self._gate_growth(self.growth_rows, self.growth_totals)
+        """Gated growth rows. The ungated rows are checkpointed first, so the student pairing
+        (a shuffle join) runs once for both the gate counts and the rows themselves."""
+        if "raw_growth_cells" in self.__dict__:
+            return self._gate_growth(self.growth_rows, self.growth_totals)
+        rows = checkpointed(self.growth_rows)
+        totals = cells.gate_totals(cells.growth_cells(rows), scores.GROWTH_GATE, "rows", self.policy)
+        return self._gate_growth(rows, totals)
 
     @cached_property
     def own_record_growth_rows(self) -> DataFrame:
