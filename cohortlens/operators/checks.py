@@ -17,11 +17,15 @@ from cohortlens.operators.gate import null_safe_join
 from cohortlens.operators.scores import GROWTH_GATE, STATUS_GATE, growth_starts, kept_tests
 from cohortlens.sources.norms import Norms
 
-_RECORD = (
-    F.col("Discipline").alias("subject"),
-    F.col("SchoolName").alias("school"),
-    F.col("StudentID").alias("student_id"),
-)
+
+
+def _record():
+    """A student record's key: subject, school and student id, as exported."""
+    return (
+        F.col("Discipline").alias("subject"),
+        F.col("SchoolName").alias("school"),
+        F.col("StudentID").alias("student_id"),
+    )
 
 
 def filter_reason(policy: Policy = DEFAULT_POLICY):
@@ -66,7 +70,7 @@ def repeated_record_check(export: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     """Students with two or more kept rows for one subject and school, and the growth rows they give."""
     return (
         kept_tests(export, policy)
-        .groupBy(*_RECORD)
+        .groupBy(*_record())
         .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("TestID").alias("distinct_tests"))
         .where(F.col("records") >= 2)
         .withColumn("growth_rows", F.col("records") * F.col("records"))
@@ -79,7 +83,7 @@ def grade_conflict_check(export: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     Rows are first counted per (student record, grade), so a hot key shrinks to one row per
     grade before the window that looks at the next grade.
     """
-    per_grade = kept_tests(export, policy).groupBy(*_RECORD, "grade").agg(F.count(F.lit(1)).alias("rows"))
+    per_grade = kept_tests(export, policy).groupBy(*_record(), "grade").agg(F.count(F.lit(1)).alias("rows"))
     nxt = Window.partitionBy("subject", "school", "student_id").orderBy("grade")
     paired = per_grade.select(
         "subject",
