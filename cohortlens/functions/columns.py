@@ -8,23 +8,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A grade is readable when it is 'K' or only digits once outer white space is trimmed.
-_DIGITS = r"^\s*([0-9]+)\s*$"
+# White space trimmed from both ends of a grade: space, tab, newline, vertical tab, form feed, return.
+_WHITE_SPACE = " \t\n\u000b\f\r"
+
+
+def _trimmed(grade: Column) -> Column:
+    return F.btrim(grade, F.lit(_WHITE_SPACE))
 
 
 def grade_is_readable(grade: Column) -> Column:
     """True when the grade text is 'K' or digits only (after trimming outer white space)."""
-    return (grade == "K") | grade.rlike(_DIGITS)
+    trimmed = _trimmed(grade)
+    return (grade == "K") | ((F.length(trimmed) > 0) & (F.translate(trimmed, "0123456789", "") == ""))
 
 
 def parse_grade(grade: Column) -> Column:
     """Grade text as an int: 'K' is 0, '03' and ' 4' are 3 and 4, anything else is NULL.
 
     Digit strings too long for an int are also NULL; callers that need to tell them
-    apart from unreadable text use :func:`grade_is_readable`.
+    apart from unreadable text use :func:`grade_is_readable`. No regular expression is
+    run: trimming and a character translation decide, which is cheaper per row.
     """
-    digits = F.regexp_extract(grade, _DIGITS, 1)
-    return F.when(grade == "K", F.lit(0)).when(digits != "", digits.try_cast("int"))
+    trimmed = _trimmed(grade)
+    digits_only = (F.length(trimmed) > 0) & (F.translate(trimmed, "0123456789", "") == "")
+    return F.when(grade == "K", F.lit(0)).when(digits_only, trimmed.try_cast("int"))
 
 
 def quartile(npr: Column) -> Column:

@@ -42,6 +42,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, condition, how).drop(*[prefix + k for k in keys])
 
 
+def hashed_null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`null_safe_join` that shuffles and sorts on one 64-bit hash of ``keys``.
+
+    Long text keys (school names, student ids) make a sort on the full key slow; both sides
+    are instead partitioned and sorted by ``xxhash64(keys)``, and exact NULL-safe equality
+    of every key is checked on the hash matches, so hash collisions never pair rows.
+    """
+    keys = list(keys)
+    prefix = "_r_"
+    digest = F.xxhash64(*[F.col(k) for k in keys])
+    hashed_left = left.withColumn("_key_hash", digest)
+    renamed = right.select(
+        digest.alias(prefix + "_key_hash"),
+        *[F.col(k).alias(prefix + k) for k in keys],
+        *[F.col(c) for c in right.columns if c not in keys],
+    )
+    exact = _all([F.coalesce(F.col(k) == F.col(prefix + k), F.col(k).isNull() & F.col(prefix + k).isNull()) for k in keys])
+    condition = (F.col("_key_hash") == F.col(prefix + "_key_hash")) & exact
+    joined = hashed_left.join(renamed, condition, how)
+    return joined.drop("_key_hash", prefix + "_key_hash", *[prefix + k for k in keys])
+
+
 def group_counts(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     """Rows per group (NULL keys are their own group); a partial aggregation before the shuffle."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

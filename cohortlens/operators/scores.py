@@ -21,7 +21,7 @@ from cohortlens.config import (
     Policy,
 )
 from cohortlens.functions.columns import flag, parse_grade, quartile, shift_grade
-from cohortlens.operators.gate import bounded_broadcast, null_safe_join, size_gate
+from cohortlens.operators.gate import bounded_broadcast, hashed_null_safe_join, size_gate
 from cohortlens.sources.norms import Norms
 
 SCORE_COLUMNS = (
@@ -265,10 +265,11 @@ def growth_rows(scores: DataFrame, norms: Norms) -> DataFrame:
     """Student growth before the size gate: every start row paired with every spring row
     of the same subject, school, current grade and student (NULL matching NULL).
 
-    The pairing is a left outer sort-merge join on the student key; a start row with no
-    spring row keeps NULL end fields. Adaptive execution splits a hot key on the start side.
+    The pairing is a left outer sort-merge join on a hash of the student key, checked
+    against the exact key; a start row with no spring row keeps NULL end fields. Adaptive
+    execution splits a hot key on the start side.
     """
-    pairs = null_safe_join(growth_starts(scores, norms), spring_ends(scores), STUDENT_KEY, "left")
+    pairs = hashed_null_safe_join(growth_starts(scores, norms), spring_ends(scores), STUDENT_KEY, "left")
     return score_growth(pairs, norms)
 
 
