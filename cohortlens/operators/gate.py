@@ -51,7 +51,9 @@ def hashed_null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]
     """
     keys = list(keys)
     prefix = "_r_"
-    digest = F.xxhash64(*[F.col(k) for k in keys])
+    # A NULL is skipped by the hash, so each key's NULL flag goes in first: keys with NULLs
+    # in different places then hash apart instead of landing in one partition.
+    digest = F.xxhash64(*[c for k in keys for c in (F.col(k).isNull(), F.col(k))])
     hashed_left = left.withColumn("_key_hash", digest)
     renamed = right.select(
         digest.alias(prefix + "_key_hash"),

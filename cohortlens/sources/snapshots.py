@@ -1,18 +1,28 @@
-"""A table kept as numbered Parquet snapshots, so every write is atomic and repeatable.
+"""A keyed table kept as a compacted base plus per-batch deltas, merged when read.
 
-Snapshot ``n`` lives in ``<table>/snapshot=<n>`` and counts once Spark has written its
-``_SUCCESS`` marker; readers take the highest complete snapshot. Writing snapshot ``n``
-again (a retried batch or job) replaces it with the same rows, so retries never double
-anything, and a half-written snapshot is never read.
+Layout under ``<table>``:
+
+* ``base=<n>``  - the whole table as of batch ``n`` (written by compaction);
+* ``delta=<n>`` - the rows of batch ``n`` alone, one row per key.
+
+A folder counts once Spark has written its ``_SUCCESS`` marker, so a half-written batch is
+never read. Writing batch ``n`` again (a replayed micro-batch or a retried job) replaces
+its delta with the same rows, so retries never double anything. A batch costs a write of
+its own rows only; readers merge the latest base with the newer deltas by keeping the
+latest version of each key, and :func:`compact` folds the deltas into a new base so reads
+stay cheap. Nothing is deleted: older folders are simply no longer read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources.sinks import write_table
 
-_PREFIX = "snapshot="
+BASE = "base="
+DELTA = "delta="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,40 +31,62 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
 
 
-def snapshots(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the complete snapshots of ``table``, ascending."""
+def versions(spark: SparkSession, table: str, kind: str) -> list[int]:
+    """Numbers of the complete ``kind`` folders (BASE or DELTA) of ``table``, ascending."""
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
+        if status.isDirectory() and name.startswith(kind):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(_PREFIX) :]))
+                found.append(int(name[len(kind) :]))
     return sorted(found)
 
 
-def snapshot_path(table: str, number: int) -> str:
-    return f"{table.rstrip('/')}/{_PREFIX}{number}"
+def folder(table: str, kind: str, number: int) -> str:
+    return f"{table.rstrip('/')}/{kind}{number}"
+
+
+def write_delta(df: DataFrame, table: str, number: int) -> str:
+    """Write batch ``number``'s rows, replacing an earlier attempt at the same batch."""
+    return write_table(df, folder(table, DELTA, number))
+
+
+def write_base(df: DataFrame, table: str, number: int) -> str:
+    """Write the whole table as of batch ``number``."""
+    return write_table(df, folder(table, BASE, number))
+
 
+def read_merged(
+    spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFrame], upto: int | None = None
+) -> DataFrame | None:
+    """The table as of batch ``upto`` (default: the latest): newest base plus later deltas, merged.
 
-def latest_before(spark: SparkSession, table: str, number: int) -> int | None:
-    """The highest complete snapshot below ``number``, if any."""
-    earlier = [n for n in snapshots(spark, table) if n < number]
-    return earlier[-1] if earlier else None
+    ``merge`` keeps one row per key from the union (for exports, the latest ExportedAt).
+    Returns None when nothing has been written.
+    """
+    bases = [n for n in versions(spark, table, BASE) if upto is None or n <= upto]
+    base = bases[-1] if bases else None
+    deltas = [
+        n for n in versions(spark, table, DELTA) if (base is None or n > base) and (upto is None or n <= upto)
+    ]
+    parts = ([folder(table, BASE, base)] if base is not None else []) + [folder(table, DELTA, n) for n in deltas]
+    if not parts:
+        return None
+    frame = spark.read.parquet(*parts)
+    return frame if deltas == [] else merge(frame)
 
 
-def read_snapshot(spark: SparkSession, table: str, number: int | None = None) -> DataFrame | None:
-    """Snapshot ``number`` (the latest complete one by default), or None if there is none."""
-    if number is None:
-        found = snapshots(spark, table)
-        if not found:
-            return None
-        number = found[-1]
-    return spark.read.parquet(snapshot_path(table, number))
+def compact(spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFrame], number: int) -> None:
+    """Fold every delta up to ``number`` into a new base, so reads scan one folder again."""
+    merged = read_merged(spark, table, merge, number)
+    if merged is not None:
+        write_base(merged, table, number)
 
 
-def write_snapshot(df: DataFrame, table: str, number: int) -> str:
-    """Write ``df`` as snapshot ``number`` of ``table``, replacing an earlier attempt at it."""
-    return write_table(df, snapshot_path(table, number))
+def latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete table written by :func:`write_base` alone (for report tables)."""
+    found = versions(spark, table, BASE)
+    return spark.read.parquet(folder(table, BASE, found[-1])) if found else None

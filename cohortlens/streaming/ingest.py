@@ -1,13 +1,16 @@
 """Structured Streaming ingest of export files into the current export table.
 
 Export files land in a folder in any order, late corrections included. Each micro-batch
-is upserted by TestID into a new snapshot of the current table (latest ExportedAt wins),
-named by the batch id, so a batch replayed after a failure rewrites the same snapshot
-from the same inputs. The stream's checkpoint records which files are done, so a
-stopped stream resumes without losing or repeating rows. Nothing is dropped for being
+is upserted by TestID into the current table: the batch's own rows (latest ExportedAt per
+TestID) are written as the delta named by the batch id, and readers merge deltas with the
+last compacted base, the latest ExportedAt winning. A batch therefore writes only its own
+rows, and a batch replayed after a failure rewrites the same delta from the same inputs.
+Every ``compact_every`` batches the deltas are folded into a new base. The stream's
+checkpoint records which files are done, so a stopped stream resumes without losing or
+repeating rows. Nothing is dropped for being
 late: there is no watermark, because a correction weeks later must still replace its test.
 
-Reports that follow the stream are recomputed from each new snapshot, since district-wide
+Reports that follow the stream are recomputed from the current table after each batch, since district-wide
 size gates can change any school's result when one row arrives.
 """
 
@@ -19,19 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.sources.export import EXPORT_SCHEMA, select_export
-from cohortlens.sources.snapshots import latest_before, read_snapshot, write_snapshot
+from cohortlens.sources.snapshots import compact, latest, read_merged, write_base, write_delta
 
 BatchHook = Callable[[SparkSession, DataFrame, int], None]
 
+# Deltas are folded into a new base after this many batches.
+COMPACT_EVERY = 8
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, number: int) -> DataFrame:
-    """Merge ``batch`` into the snapshot before ``number`` and write the result as snapshot ``number``."""
-    rows = select_export(batch)
-    previous = latest_before(spark, table, number)
-    if previous is not None:
-        rows = read_snapshot(spark, table, previous).unionByName(rows)
-    write_snapshot(latest_versions(rows), table, number)
-    return read_snapshot(spark, table, number)
+
+def current_export(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame | None:
+    """The current export table (as of batch ``upto``): one row per TestID, latest ExportedAt."""
+    return read_merged(spark, table, latest_versions, upto)
+
+
+def upsert_batch(
+    spark: SparkSession, batch: DataFrame, table: str, number: int, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """Upsert ``batch`` by TestID into ``table`` as batch ``number``; returns the current table."""
+    write_delta(latest_versions(select_export(batch)), table, number)
+    if compact_every and (number + 1) % compact_every == 0:
+        compact(spark, table, latest_versions, number)
+    return current_export(spark, table, number)
 
 
 def stream_exports(
@@ -66,13 +77,18 @@ def stream_exports(
         .start()
     )
     query.awaitTermination()
-    return read_snapshot(spark, table)
+    return current_export(spark, table)
 
 
 def report_after_batch(build: Callable[[DataFrame], DataFrame], result_table: str) -> BatchHook:
-    """A batch hook that rewrites ``result_table`` (as snapshot n) from the current export."""
+    """A batch hook that rewrites ``result_table`` (as base n) from the current export."""
 
     def hook(spark: SparkSession, current: DataFrame, number: int) -> None:
-        write_snapshot(build(current), result_table, number)
+        write_base(build(current), result_table, number)
 
     return hook
+
+
+def current_report(spark: SparkSession, result_table: str) -> DataFrame | None:
+    """The newest report table written by :func:`report_after_batch`."""
+    return latest(spark, result_table)

@@ -14,8 +14,8 @@ from cohortlens.operators import approx, exports_sql, reports
 from cohortlens.operators.scores_sql import STATUS_ROWS_SQL, STUDENT_GROWTH_SQL
 from cohortlens.plans import queries as q
 from cohortlens.sources.export import EXPORT_SCHEMA
-from cohortlens.sources.snapshots import read_snapshot, snapshots
-from cohortlens.streaming.ingest import stream_exports, upsert_batch
+from cohortlens.sources.snapshots import DELTA, versions
+from cohortlens.streaming.ingest import current_export, stream_exports, upsert_batch
 
 
 def _within(value, ordered: list, q_: float) -> bool:
@@ -88,16 +88,16 @@ def test_stream_with_restart_equals_the_upsert(spark, small_dir):
         for i in phase:
             export.where(arrival == i).write.parquet(os.path.join(work, "landing", f"arrival-{i}"))
         stream_exports(spark, os.path.join(work, "landing", "*"), table, checkpoint, files_per_batch=1)
-    assert len(snapshots(spark, table)) >= 2
-    current = read_snapshot(spark, table)
+    assert len(versions(spark, table, DELTA)) >= 2
+    current = current_export(spark, table)
     assert current.columns == [f.name for f in EXPORT_SCHEMA.fields]
     support.assert_same_rows(current, exports_sql.EXPORT_UPSERT_SQL, small_dir)
     # A restart with nothing new changes nothing.
     stream_exports(spark, os.path.join(work, "landing", "*"), table, checkpoint, files_per_batch=1)
-    support.assert_same_rows(read_snapshot(spark, table), exports_sql.EXPORT_UPSERT_SQL, small_dir)
+    support.assert_same_rows(current_export(spark, table), exports_sql.EXPORT_UPSERT_SQL, small_dir)
 
 
-def test_replayed_batch_rewrites_the_same_snapshot(spark, small_dir):
+def test_replayed_batch_rewrites_the_same_delta(spark, small_dir):
     table = os.path.join(tempfile.mkdtemp(prefix="run-upsert-"), "current")
     export = spark.read.parquet(os.path.join(small_dir, "assessment_export.parquet"))
     first = upsert_batch(spark, export, table, 0).count()
@@ -106,6 +106,16 @@ def test_replayed_batch_rewrites_the_same_snapshot(spark, small_dir):
     assert first == again == merged_twice == export.select("TestID").distinct().count()
 
 
+def test_compaction_keeps_the_merged_table(spark, small_dir):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-compact-"), "current")
+    export = spark.read.parquet(os.path.join(small_dir, "assessment_export.parquet"))
+    arrival = F.pmod(F.xxhash64("TestID", "ExportedAt"), F.lit(3))
+    for number in range(3):
+        upsert_batch(spark, export.where(arrival == number), table, number, compact_every=2)
+    assert versions(spark, table, "base=") == [1]
+    support.assert_same_rows(current_export(spark, table), exports_sql.EXPORT_UPSERT_SQL, small_dir)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
