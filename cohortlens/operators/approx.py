@@ -49,18 +49,26 @@ def distinct_students_approx(export: DataFrame, policy: Policy = DEFAULT_POLICY)
     )
 
 
-def growth_median_approx(
-    growth_rows: DataFrame, group_bound: int | None, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Approximate median gain and mean typical goal per reported cohort, over rows with a gain."""
+def cohort_growth_summary(growth_rows: DataFrame) -> DataFrame:
+    """Per cohort, before the gate: all rows, rows with a gain, approximate median gain and
+    mean typical goal of the rows with a gain."""
     known = F.col("growth").isNotNull()
-    per_cohort = growth_rows.groupBy(*COHORT).agg(
+    return growth_rows.groupBy(*COHORT).agg(
         F.count(F.lit(1)).alias("all_rows"),
         F.count("growth").alias("n"),
         F.percentile_approx("growth", 0.5, QUANTILE_ACCURACY).alias("median_growth"),
         F.avg(F.when(known, F.col("typical_goal"))).alias("mean_typical_goal"),
     )
-    gated = gate_cells(per_cohort, GROWTH_GATE, "all_rows", group_bound, policy)
+
+
+def growth_median_approx(
+    cohort_summary: DataFrame, group_bound: int | None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Approximate median gain and mean typical goal per reported cohort, over rows with a gain.
+
+    Reads :func:`cohort_growth_summary`; the district gate counts every growth row.
+    """
+    gated = gate_cells(cohort_summary, GROWTH_GATE, "all_rows", group_bound, policy)
     return gated.where(F.col("n") > 0).select(
         "school", "subject", "grade", "growth_season", "n", "median_growth", "mean_typical_goal"
     )

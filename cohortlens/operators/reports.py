@@ -75,15 +75,18 @@ def attainment(
     keys: Sequence[str],
     policy: Policy = DEFAULT_POLICY,
     skip_missing: bool = False,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Tiered and typical-only attainment per ``keys``: two rows per group, groups of at least ``min_n``.
 
-    label_loc stacks the tiered bar below the typical-only one.
+    label_loc stacks the tiered bar below the typical-only one. ``extra`` aggregates are
+    computed in the same pass and kept on both rows.
     """
     keys = list(keys)
     sums = growth_cells.groupBy(*keys).agg(
         F.sum("rows").alias("n"),
         *[F.sum(c).alias(c) for c in ("tiered_ones", "tiered_known", "typnot_ones", "typnot_known")],
+        *extra,
     )
     sums = sums.where(F.col("n") >= policy.min_n)
     rates = {}
@@ -109,7 +112,8 @@ def attainment(
             (tiered + typnot / F.lit(2)).alias("label_loc"),
         ),
     )
-    return sums.select(*keys, "n", F.inline(two_rows))
+    extra_names = [sums.columns[len(keys) + 5 + i] for i in range(len(extra))]
+    return sums.select(*keys, "n", *extra_names, F.inline(two_rows))
 
 
 def attainment_overall(growth_cells: DataFrame, policy: Policy = DEFAULT_POLICY, skip_missing: bool = False) -> DataFrame:
@@ -129,11 +133,8 @@ def attainment_by_grade(growth_cells: DataFrame, policy: Policy = DEFAULT_POLICY
 def district_attainment(growth_cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Attainment per subject over every school under the main-season rule, with the school count."""
     kept = growth_cells.where(overall_rule(policy))
-    schools = kept.groupBy("subject").agg(F.countDistinct("school").alias("schools"))
-    rates = attainment(kept, ("subject",), policy)
-    return rates.join(schools, rates["subject"].eqNullSafe(schools["subject"]), "inner").select(
-        rates["subject"], "n", "schools", "growth", "total"
-    )
+    rates = attainment(kept, ("subject",), policy, extra=[F.countDistinct("school").alias("schools")])
+    return rates.select("subject", "n", "schools", "growth", "total")
 
 
 def attainment_by_quartile(growth_cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -17,7 +17,7 @@ from cohortlens.operators import checks, exports, reports, views
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import jobs
 from cohortlens.plans.district import District
-from cohortlens.plans.workspace import new_work_dir
+from cohortlens.plans.workspace import checkpointed, new_work_dir
 from cohortlens.sources.export import ingest_export, read_export
 from cohortlens.sources.norms import Norms
 from cohortlens.sources.sinks import read_csv_table, write_csv, written
@@ -229,7 +229,8 @@ def distinct_students_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def growth_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     district = load_district(spark, tables_dir)
-    return approx_ops.growth_median_approx(district.growth_rows, district.gate_bound)
+    summary = checkpointed(approx_ops.cohort_growth_summary(district.growth_rows))
+    return approx_ops.growth_median_approx(summary, district.gate_bound)
 
 
 # Loading, downloads and the current export table.
