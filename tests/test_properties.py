@@ -50,3 +50,16 @@ def test_growth_equals_observed_gain_for_unique_records(spark):
     gains = {r["StudentID"]: r["FallToSpringObservedGrowth"] for r in rows}
     for row in district.student_growth.where(F.col("growth_season") == "Fall-to-Spring").collect():
         assert row["growth"] == gains[row["student_id"]]
+
+
+def test_standalone_row_gates_match_the_district_tables(spark, small_dir):
+    from cohortlens.operators import scores
+
+    district = q.load_district(spark, small_dir)
+    status = scores.test_status(district.season_scores, district.gate_bound)
+    growth = scores.student_growth(district.season_scores, district.norms, district.gate_bound)
+    for standalone, planned in ((status, district.test_status), (growth, district.student_growth)):
+        assert standalone.columns == planned.columns
+        assert support.normalise(tuple(r) for r in standalone.collect()) == support.normalise(
+            tuple(r) for r in planned.collect()
+        )
