@@ -25,10 +25,6 @@ SUMMARY_COLUMNS = (*SUMMARY_KEY, "ps_rit", "ps_npr", "f_rit", "f_npr", "s_rit",
 SUMMARY_SEASONS = (("ps", PRIOR_SPRING), ("f", FALL), ("s", SPRING))
 
 
-class RepeatedSeasonError(RuntimeError):
-    """A student has two rows for one season, so the wide summary cannot pick one."""
-
-
 def test_export(test_status: DataFrame) -> DataFrame:
     """Every gated season score with names, percentile and quartile; repeats kept."""
     return test_status.select(*TEST_EXPORT_COLUMNS)

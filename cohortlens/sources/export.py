@@ -37,21 +37,6 @@ EXPORT_SCHEMA = T.StructType(
     ]
 )
 
-# The columns season scoring reads.
-SCORING_COLUMNS = (
-    "TestType",
-    "TestRITScore",
-    "FallToSpringObservedGrowth",
-    "FallToWinterObservedGrowth",
-    "SpringToSpringObservedGrowth",
-    "Discipline",
-    "SchoolName",
-    "Grade",
-    "StudentID",
-    "StudentFirstName",
-    "StudentLastName",
-)
-
 # Typed export table: (output name, export column).
 INGEST_COLUMNS = (
     ("test_id", "TestID"),

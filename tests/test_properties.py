@@ -63,3 +63,44 @@ def test_standalone_row_gates_match_the_district_tables(spark, small_dir):
         assert support.normalise(tuple(r) for r in standalone.collect()) == support.normalise(
             tuple(r) for r in planned.collect()
         )
+
+
+def _grade_rule(text):
+    """The grade rule stated plainly: 'K' is 0; digits only after trimming white space is that number."""
+    if text is None:
+        return None
+    if text == "K":
+        return 0
+    trimmed = text.strip(" \t\n\x0b\f\r")
+    if trimmed and all(ch in "0123456789" for ch in trimmed):
+        value = int(trimmed)
+        return value if value < 2**31 else None
+    return None
+
+
+def test_grade_parsing_matches_the_rule_on_random_text(spark):
+    import random
+
+    from cohortlens.functions.columns import parse_grade
+
+    rng = random.Random(11)
+    alphabet = ["0", "1", "3", "8", "9", "K", "k", " ", "\t", ".", "-", "+", "P", "G", "٣"]
+    texts = [None, "", "K", "99999999999"] + [
+        "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 5))) for _ in range(600)
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, g string")
+    got = dict(df.select("i", parse_grade(F.col("g")).alias("p")).collect())
+    assert got == {i: _grade_rule(t) for i, t in enumerate(texts)}
+
+
+def test_half_even_percent_matches_exact_rounding(spark):
+    import random
+    from fractions import Fraction
+
+    from cohortlens.functions.columns import half_even_percent
+
+    rng = random.Random(5)
+    pairs = [(k, n) for n in range(1, 200) for k in (0, n, rng.randint(0, n), rng.randint(0, n))]
+    df = spark.createDataFrame(pairs, "k long, n long")
+    got = {(r["k"], r["n"]): r["p"] for r in df.select("k", "n", half_even_percent(F.col("k"), F.col("n")).alias("p")).collect()}
+    assert got == {(k, n): round(Fraction(100 * k, n)) for k, n in pairs}
