@@ -104,3 +104,20 @@ def test_half_even_percent_matches_exact_rounding(spark):
     df = spark.createDataFrame(pairs, "k long, n long")
     got = {(r["k"], r["n"]): r["p"] for r in df.select("k", "n", half_even_percent(F.col("k"), F.col("n")).alias("p")).collect()}
     assert got == {(k, n): round(Fraction(100 * k, n)) for k, n in pairs}
+
+
+def test_views_for_one_slice_equal_the_all_school_view_filtered(spark, small_dir):
+    from cohortlens.operators import views
+
+    district = q.load_district(spark, small_dir)
+    overall = reports.attainment_overall(district.growth_cells)
+    transitions = reports.quartile_transitions(district.growth_cells)
+    school = sorted(r["school"] for r in views.school_list(district.growth_cells).collect())[0]
+    one = views.growth_summary(overall, school)
+    every = views.growth_summary(overall).where(F.col("school") == school)
+    assert support.normalise(tuple(r) for r in one.collect()) == support.normalise(tuple(r) for r in every.collect())
+    edges = views.transition_edges(transitions, school=school)
+    assert {r["school"] for r in edges.collect()} <= {school}
+    assert edges.count() == views.transition_edges(transitions).where(F.col("school") == school).count()
+    growth_rows = views.school_growth(district.student_growth, school)
+    assert growth_rows.count() == district.student_growth.where(F.col("school") == school).count()
