@@ -33,8 +33,39 @@ CSV_READ_OPTIONS = {
 }
 
 
+# A partitioned download is split into files of about this many rows.
+ROWS_PER_FILE = 1_000_000
+# Partition values counted up to this many are broadcast when files are balanced.
+BROADCAST_VALUES = 1_000_000
+
+
+def balanced_by(df: DataFrame, partition_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Repartition so each output folder is written by ceil(rows / rows_per_file) tasks.
+
+    Without it every task writes a file into every folder it has rows for; hashing on the
+    folder value alone would send a school holding a third of the rows to one task. Each
+    value gets as many salt buckets as its size needs, rows are spread over them by a
+    per-row id (stable when a task is retried over the same input), and the rows are
+    shuffled by (value, bucket). The per-value counts are one small aggregation.
+    """
+    keys = list(partition_by)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = sizes.withColumn("_buckets", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))))
+    # One summary row: how many folder values there are and how many buckets in all.
+    values, total = sizes.agg(F.count(F.lit(1)), F.sum("_buckets")).first()
+    small = F.broadcast(sizes) if values <= BROADCAST_VALUES else sizes
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    salted = df.join(small.drop("_rows"), keys, "left").withColumn(
+        "_bucket", F.pmod(F.monotonically_increasing_id(), buckets)
+    )
+    spread_out = salted.repartition(int(min(total or 1, 100_000)), *[F.col(k) for k in keys], F.col("_bucket"))
+    return spread_out.select(*df.columns)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a CSV folder (one folder per value of ``partition_by``), replacing ``path``."""
+    if partition_by:
+        df = balanced_by(df, partition_by)
     writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
