@@ -41,10 +41,12 @@ def load_district(spark: SparkSession, tables_dir: str) -> District:
 
 
 def load_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw export of a district folder, columns typed by name."""
     return read_export(spark, table_path(tables_dir, "assessment_export"))
 
 
 def load_norms(spark: SparkSession, tables_dir: str, validate: bool = True) -> Norms:
+    """The three lookups of a district folder, refused if invalid unless ``validate`` is off."""
     return Norms.load(
         spark,
         table_path(tables_dir, "status_norms"),
@@ -58,30 +60,37 @@ def load_norms(spark: SparkSession, tables_dir: str, validate: bool = True) -> N
 
 
 def season_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fall, winter, spring and prior-spring score of every kept test, with its national percentile."""
     return load_district(spark, tables_dir).season_scores
 
 
 def test_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season scores with quartile, in grade/subject/season groups of at least 15 scores district-wide."""
     return load_district(spark, tables_dir).test_status
 
 
 def student_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start scores paired with every spring score of the student record, goals and met flags, gated."""
     return load_district(spark, tables_dir).student_growth
 
 
 def student_growth_own_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start scores paired only with their own row's spring score, goals and met flags, gated."""
     return load_district(spark, tables_dir).student_growth_own_record
 
 
 def test_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long per-test download: every gated season score with names, percentile and quartile."""
     return exports.test_export(load_district(spark, tables_dir).test_status)
 
 
 def student_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide per-student download; fails when a student has two rows for one season."""
     return exports.student_summary(load_district(spark, tables_dir).test_status)
 
 
 def school_growth(spark: SparkSession, tables_dir: str, school: str | None = None) -> DataFrame:
+    """Growth rows of one school (every school when none is given), after the district gate."""
     return views.school_growth(load_district(spark, tables_dir).student_growth, school)
 
 
@@ -89,46 +98,57 @@ def school_growth(spark: SparkSession, tables_dir: str, school: str | None = Non
 
 
 def exit_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Third- and top-quartile shares of each school's oldest reported grade, per subject."""
     return reports.exit_status(load_district(spark, tables_dir).status_cells)
 
 
 def status_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Third- and top-quartile shares of every reported grade, per school and subject."""
     return reports.status_by_grade(load_district(spark, tables_dir).status_cells)
 
 
 def attainment_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiered and typical-only goal attainment per school and subject under the main-season rule."""
     return reports.attainment_overall(load_district(spark, tables_dir).growth_cells)
 
 
 def attainment_overall_skip_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall attainment counting only students whose goal could be judged."""
     return reports.attainment_overall(load_district(spark, tables_dir).growth_cells, skip_missing=True)
 
 
 def attainment_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiered and typical-only attainment per school, subject, grade and growth season."""
     return reports.attainment_by_grade(load_district(spark, tables_dir).growth_cells)
 
 
 def attainment_by_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical-goal rate per cohort and starting quartile, cohorts of at least 15."""
     return reports.attainment_by_quartile(load_district(spark, tables_dir).growth_cells)
 
 
 def district_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attainment per subject pooling every school, with the number of schools."""
     return reports.district_attainment(load_district(spark, tables_dir).growth_cells)
 
 
 def quartile_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartile shares of each cohort at its start and end point, lower quartiles negative."""
     return reports.quartile_shift(load_district(spark, tables_dir).growth_cells)
 
 
 def quartile_shift_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartile shift of cohorts with at least 15 growth rows only."""
     return reports.quartile_shift(load_district(spark, tables_dir).growth_cells, gated=True)
 
 
 def quartile_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start-to-end quartile counts per cohort of at least 15, in chart order."""
     return reports.quartile_transitions(load_district(spark, tables_dir).growth_cells)
 
 
 def multiplier_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier multipliers of grades 3 and 4 side by side per starting quartile."""
     return reports.multiplier_matrix(load_norms(spark, tables_dir).multipliers)
 
 
@@ -136,50 +156,62 @@ def multiplier_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def growth_summary(spark: SparkSession, tables_dir: str, school: str | None = None) -> DataFrame:
+    """Overall-growth chart data: typical-only and tiered rates and their stacked total."""
     return views.growth_summary(attainment_overall(spark, tables_dir), school)
 
 
 def exit_summary(spark: SparkSession, tables_dir: str, school: str | None = None) -> DataFrame:
+    """Exit-status chart data: college-ready and third-quartile shares and their total."""
     return views.exit_summary(exit_status(spark, tables_dir), school)
 
 
 def exit_grades(spark: SparkSession, tables_dir: str, school: str | None = None) -> DataFrame:
+    """The exit grade(s) reported for each school."""
     return views.exit_grades(exit_status(spark, tables_dir), school)
 
 
 def grade_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth-by-grade chart data with 'Subject<br>grade' categories."""
     return views.grade_summary(attainment_by_grade(spark, tables_dir))
 
 
 def quartile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth-by-starting-quartile chart data, one column per quartile."""
     return views.quartile_summary(attainment_by_quartile(spark, tables_dir))
 
 
 def shift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartile-shift chart data in chart order."""
     return views.shift_summary(quartile_shift(spark, tables_dir))
 
 
 def transition_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted edge list of the quartile flow chart."""
     return views.transition_edges(quartile_transitions(spark, tables_dir))
 
 
 def school_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schools with growth results."""
     return views.school_list(load_district(spark, tables_dir).growth_cells)
 
 
 def subject_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects with growth results per school."""
     return views.subject_list(load_district(spark, tables_dir).growth_cells)
 
 
 def growth_season_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth seasons present per school."""
     return views.growth_season_list(load_district(spark, tables_dir).growth_cells)
 
 
 def test_season_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test seasons present after the status gate."""
     return views.test_season_list(load_district(spark, tables_dir).status_cells)
 
 
 def transition_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grades that passed the transition gate per school, subject and growth season."""
     return views.transition_grades(quartile_transitions(spark, tables_dir))
 
 
@@ -187,31 +219,38 @@ def transition_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows per school by the reason season scoring drops them (or 'kept')."""
     return checks.export_filter_audit(load_export(spark, tables_dir))
 
 
 def missing_norm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score groups with scores that found no national percentile."""
     return checks.missing_norm_report(load_district(spark, tables_dir).season_scores)
 
 
 def repeated_record_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students with several kept rows for one subject and school."""
     return checks.repeated_record_check(load_export(spark, tables_dir))
 
 
 def grade_conflict_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students with kept rows in two consecutive grades of one school and subject."""
     return checks.grade_conflict_check(load_export(spark, tables_dir))
 
 
 def multi_school_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students tested in more than one school in one subject."""
     return checks.multi_school_students(load_export(spark, tables_dir))
 
 
 def suppression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every size-gate group of the status and growth tables and whether it passed."""
     district = load_district(spark, tables_dir)
     return checks.suppression_report(district.raw_status_cells, district.raw_growth_cells)
 
 
 def growth_pairing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth rows per cohort against its start scores, exposing multiplied records."""
     district = load_district(spark, tables_dir)
     return checks.growth_pairing_check(district.growth_cells, district.season_scores, district.norms)
 
@@ -220,14 +259,17 @@ def growth_pairing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def local_quartile_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate district quartile cut scores per subject, grade and season."""
     return approx_ops.local_quartile_cuts(load_district(spark, tables_dir).status_rows)
 
 
 def distinct_students_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct students and exact kept rows per school and subject."""
     return approx_ops.distinct_students_approx(load_export(spark, tables_dir))
 
 
 def growth_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median gain and mean typical goal per reported cohort."""
     district = load_district(spark, tables_dir)
     summary = checkpointed(approx_ops.cohort_growth_summary(district.growth_rows))
     return approx_ops.growth_median_approx(summary, district.gate_bound)
@@ -249,15 +291,18 @@ def norms_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _csv_round_trip(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:
+    """Write ``df`` as a CSV download under a fresh work folder and read it back by column name."""
     out = write_csv(df, f"{new_work_dir(spark, name)}/{name}", partition_by)
     return read_csv_table(spark, out, df.schema, partition_by)
 
 
 def student_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide student summary as a CSV download, read back (fails like the summary itself)."""
     return _csv_round_trip(spark, student_summary(spark, tables_dir), "student_summary")
 
 
 def test_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long per-test table as a CSV download, read back."""
     return _csv_round_trip(spark, test_export(spark, tables_dir), "test_export")
 
 
@@ -288,6 +333,7 @@ def attainment_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _job(job, spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Run a whole-district job on the folder's tables, writing under a fresh work folder."""
     return job(
         spark,
         table_path(tables_dir, "assessment_export"),
@@ -299,12 +345,15 @@ def _job(job, spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def growth_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole growth job: scores, growth and the five growth reports written; returns overall attainment."""
     return _job(jobs.growth_report_job, spark, tables_dir, "growth_report_job")
 
 
 def exit_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole exit status job: test status and exit status written; returns the exit summary."""
     return _job(jobs.exit_status_job, spark, tables_dir, "exit_status_job")
 
 
 def district_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrites every report and download of the district; returns each output's row count."""
     return _job(jobs.district_report_refresh, spark, tables_dir, "district_report_refresh")
