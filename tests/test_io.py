@@ -90,3 +90,19 @@ def test_read_export_selects_only_export_columns(spark, small_dir):
     export = read_export(spark, os.path.join(small_dir, "assessment_export.parquet"))
     assert export.count() == spark.read.parquet(os.path.join(small_dir, "assessment_export.parquet")).count()
     assert export.where(F.col("TestID").isNull()).count() == 0
+
+
+def test_district_from_csv_files_equals_parquet(spark, small_dir):
+    from cohortlens.plans import queries as q
+    from cohortlens.plans.district import District
+
+    folder = tempfile.mkdtemp(prefix="run-csv-district-")
+    paths = {}
+    for name in ("assessment_export", "status_norms", "growth_norms", "multipliers"):
+        paths[name] = write_csv(spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")), os.path.join(folder, name))
+    from_csv = District.load(
+        spark, paths["assessment_export"], paths["status_norms"], paths["growth_norms"], paths["multipliers"], fmt="csv"
+    )
+    from_parquet = q.load_district(spark, small_dir)
+    for a, b in ((from_csv.season_scores, from_parquet.season_scores), (from_csv.student_growth, from_parquet.student_growth)):
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
