@@ -40,6 +40,7 @@ class District:
         export_paths: tuple[str, ...] = (),
         season_scores: DataFrame | None = None,
     ):
+        self._scanned = export
         self.export = spread(export)
         self.norms = norms
         self.policy = policy
@@ -66,7 +67,7 @@ class District:
         """Distinct subject texts in the export: one column scanned, a proven bound on gate groups."""
 
         def count() -> int:
-            return self.export.select("Discipline").distinct().count()
+            return self._scanned.select("Discipline").distinct().count()
 
         if not self.export_paths:
             return count()
