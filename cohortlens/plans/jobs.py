@@ -3,11 +3,17 @@
 Each stage is written as a Parquet table and read back before the next, so a lost
 executor recomputes from the last written table rather than from the raw export, and
 reports are built from the small cell aggregates of the written row tables.
+
+A run writes into its own folder ``<out_dir>/run=<stamp>`` and finishes by writing its
+``manifest`` (one row per output with its row count). The newest run with a manifest is
+the district's current set of outputs (:func:`latest_run`), so a new export replaces the
+previous outputs as a whole, and nothing written earlier is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +25,11 @@ from cohortlens.plans.district import District
 from cohortlens.plans.workspace import checkpointed
 from cohortlens.sources.export import read_export
 from cohortlens.sources.norms import Norms
-from cohortlens.sources.sinks import write_csv, written
+from cohortlens.sources.sinks import write_csv, write_table, written
+
+RUN_PREFIX = "run="
+MANIFEST = "manifest"
+REFRESH_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
 
 GROWTH_REPORTS = ("attainment_overall", "attainment_by_grade", "attainment_by_quartile", "quartile_shift", "quartile_transitions")
 REFRESH_REPORTS = (
@@ -49,9 +59,17 @@ class DistrictJob:
     def __init__(self, spark: SparkSession, district: District, out_dir: str):
         self.spark = spark
         self.district = district
-        self.out_dir = out_dir.rstrip("/")
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+        self.out_dir = f"{out_dir.rstrip('/')}/{RUN_PREFIX}{stamp}"
         self.tables: dict[str, DataFrame] = {}
 
+    def finish(self, names: tuple[str, ...]) -> DataFrame:
+        """Write the manifest (output, rows) that marks this run complete, and return it."""
+        counts = [(name, self.tables[name].count()) for name in names]
+        manifest = self.spark.createDataFrame(counts, REFRESH_SCHEMA)
+        write_table(manifest.coalesce(1), self.path(MANIFEST))
+        return self.spark.read.parquet(self.path(MANIFEST)).orderBy(F.col("report"))
+
     @classmethod
     def start(
         cls,
@@ -118,8 +136,11 @@ def growth_report_job(
     """
     job = DistrictJob.start(spark, export_path, status_path, growth_path, multipliers_path, out_dir, policy)
     job.season_scores()
-    tables = {name: job.write(name, df) for name, df in growth_reports(job.growth_cells(), policy).items()}
-    return tables["attainment_overall"]
+    job.student_growth()
+    for name, df in growth_reports(job.growth_cells(), policy).items():
+        job.tables[name] = job.write(name, df)
+    job.finish(("season_scores", "student_growth", *GROWTH_REPORTS))
+    return job.tables["attainment_overall"]
 
 
 def exit_status_job(
@@ -133,11 +154,9 @@ def exit_status_job(
 ) -> DataFrame:
     """Test status and exit status for every school; returns the exit summary chart data."""
     job = DistrictJob.start(spark, export_path, status_path, growth_path, multipliers_path, out_dir, policy)
-    exit_table = job.write("exit_status", reports.exit_status(job.status_cells(), policy))
-    return views.exit_summary(exit_table)
-
-
-REFRESH_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
+    job.tables["exit_status"] = job.write("exit_status", reports.exit_status(job.status_cells(), policy))
+    job.finish(("test_status", "exit_status"))
+    return views.exit_summary(job.tables["exit_status"])
 
 
 def district_report_refresh(
@@ -152,7 +171,7 @@ def district_report_refresh(
     """Replace every report table and download of a district from one export.
 
     Writes the row tables, the exit and growth reports, the test export (Parquet and CSV)
-    and one growth CSV folder per school under ``out_dir``, overwriting an earlier run.
+    and one growth CSV folder per school, as a new run under ``out_dir`` that supersedes earlier runs.
     Returns (report, rows) for each table, counted from what was written.
     """
     job = DistrictJob.start(spark, export_path, status_path, growth_path, multipliers_path, out_dir, policy)
@@ -165,7 +184,23 @@ def district_report_refresh(
     for name, df in growth_reports(job.growth_cells(), policy).items():
         tables[name] = job.write(name, df)
     tables["test_export"] = job.write("test_export", exports.test_export(tables["test_status"]))
-    write_csv(tables["test_export"], os.path.join(out_dir, "downloads", "test_export"))
-    write_csv(tables["student_growth"], os.path.join(out_dir, "downloads", "school_growth"), ["school"])
-    counts = [(name, tables[name].count()) for name in REFRESH_REPORTS]
-    return spark.createDataFrame(counts, REFRESH_SCHEMA).orderBy(F.col("report"))
+    write_csv(tables["test_export"], job.path("downloads/test_export"))
+    write_csv(tables["student_growth"], job.path("downloads/school_growth"), ["school"])
+    job.tables.update(tables)
+    return job.finish(REFRESH_REPORTS)
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest complete run folder (one with a manifest) under ``out_dir``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    runs = [
+        s.getPath().getName()
+        for s in fs.listStatus(root)
+        if s.isDirectory() and s.getPath().getName().startswith(RUN_PREFIX)
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), f"{MANIFEST}/_SUCCESS"))
+    ]
+    return f"{out_dir.rstrip('/')}/{sorted(runs)[-1]}" if runs else None

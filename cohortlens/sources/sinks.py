@@ -63,10 +63,10 @@ def balanced_by(df: DataFrame, partition_by: Sequence[str], rows_per_file: int =
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a CSV folder (one folder per value of ``partition_by``), replacing ``path``."""
+    """Write ``df`` as a CSV folder (one folder per value of ``partition_by``) at a new ``path``."""
     if partition_by:
         df = balanced_by(df, partition_by)
-    writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    writer = df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -91,8 +91,8 @@ def read_csv_table(
 
 
 def write_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a Parquet table, replacing ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a Parquet table at ``path``, which must not exist yet (nothing is replaced)."""
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -6,15 +6,17 @@ Layout under ``<table>``:
 * ``delta=<n>`` - the rows of batch ``n`` alone, one row per key.
 
 A folder counts once Spark has written its ``_SUCCESS`` marker, so a half-written batch is
-never read. Writing batch ``n`` again (a replayed micro-batch or a retried job) replaces
-its delta with the same rows, so retries never double anything. A batch costs a write of
-its own rows only; readers merge the latest base with the newer deltas by keeping the
-latest version of each key, and :func:`compact` folds the deltas into a new base so reads
-stay cheap. Nothing is deleted: older folders are simply no longer read.
+never read. Writing batch ``n`` again (a replayed micro-batch or a retried job) is skipped
+when a complete folder for it exists; after a crash mid-write the batch goes to a fresh
+sibling folder ``delta=<n>.<id>``. Nothing is overwritten or deleted, so retries never
+double anything. A batch costs a write of its own rows only; readers merge the latest
+base with the newer deltas by keeping the latest version of each key, and :func:`compact`
+folds the deltas into a new base so reads stay cheap; older folders are no longer read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,32 +33,48 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
 
 
-def versions(spark: SparkSession, table: str, kind: str) -> list[int]:
-    """Numbers of the complete ``kind`` folders (BASE or DELTA) of ``table``, ascending."""
+def _folders(spark: SparkSession, table: str, kind: str) -> dict[int, tuple[list[str], list[str]]]:
+    """Per number: (complete folder names, incomplete folder names) of ``kind``."""
     fs, root, jvm = _fs(spark, table)
+    found: dict[int, tuple[list[str], list[str]]] = {}
     if not fs.exists(root):
-        return []
-    found = []
+        return found
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(kind):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(kind) :]))
-    return sorted(found)
+            number = int(name[len(kind) :].split(".")[0])
+            complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.setdefault(number, ([], []))[0 if complete else 1].append(name)
+    return found
+
+
+def versions(spark: SparkSession, table: str, kind: str) -> list[int]:
+    """Numbers with a complete ``kind`` folder (BASE or DELTA) in ``table``, ascending."""
+    return sorted(n for n, (complete, _) in _folders(spark, table, kind).items() if complete)
 
 
-def folder(table: str, kind: str, number: int) -> str:
-    return f"{table.rstrip('/')}/{kind}{number}"
+def folder_of(spark: SparkSession, table: str, kind: str, number: int) -> str:
+    """The complete folder of ``kind`` and ``number`` (the first one, if a retry wrote two)."""
+    complete, _ = _folders(spark, table, kind)[number]
+    return f"{table.rstrip('/')}/{sorted(complete)[0]}"
 
 
-def write_delta(df: DataFrame, table: str, number: int) -> str:
-    """Write batch ``number``'s rows, replacing an earlier attempt at the same batch."""
-    return write_table(df, folder(table, DELTA, number))
+def _write_once(spark: SparkSession, df: DataFrame, table: str, kind: str, number: int) -> None:
+    complete, partial = _folders(spark, table, kind).get(number, ([], []))
+    if complete:
+        return
+    name = f"{kind}{number}" if not partial else f"{kind}{number}.{uuid.uuid4().hex}"
+    write_table(df, f"{table.rstrip('/')}/{name}")
 
 
-def write_base(df: DataFrame, table: str, number: int) -> str:
-    """Write the whole table as of batch ``number``."""
-    return write_table(df, folder(table, BASE, number))
+def write_delta(spark: SparkSession, df: DataFrame, table: str, number: int) -> None:
+    """Write batch ``number``'s rows unless that batch is already in the table."""
+    _write_once(spark, df, table, DELTA, number)
+
+
+def write_base(spark: SparkSession, df: DataFrame, table: str, number: int) -> None:
+    """Write the whole table as of batch ``number`` unless that base already exists."""
+    _write_once(spark, df, table, BASE, number)
 
 
 def read_merged(
@@ -72,7 +90,9 @@ def read_merged(
     deltas = [
         n for n in versions(spark, table, DELTA) if (base is None or n > base) and (upto is None or n <= upto)
     ]
-    parts = ([folder(table, BASE, base)] if base is not None else []) + [folder(table, DELTA, n) for n in deltas]
+    parts = ([folder_of(spark, table, BASE, base)] if base is not None else []) + [
+        folder_of(spark, table, DELTA, n) for n in deltas
+    ]
     if not parts:
         return None
     frame = spark.read.parquet(*parts)
@@ -83,10 +103,10 @@ def compact(spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFr
     """Fold every delta up to ``number`` into a new base, so reads scan one folder again."""
     merged = read_merged(spark, table, merge, number)
     if merged is not None:
-        write_base(merged, table, number)
+        write_base(spark, merged, table, number)
 
 
 def latest(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete table written by :func:`write_base` alone (for report tables)."""
     found = versions(spark, table, BASE)
-    return spark.read.parquet(folder(table, BASE, found[-1])) if found else None
+    return spark.read.parquet(folder_of(spark, table, BASE, found[-1])) if found else None

@@ -4,7 +4,7 @@ Export files land in a folder in any order, late corrections included. Each micr
 is upserted by TestID into the current table: the batch's own rows (latest ExportedAt per
 TestID) are written as the delta named by the batch id, and readers merge deltas with the
 last compacted base, the latest ExportedAt winning. A batch therefore writes only its own
-rows, and a batch replayed after a failure rewrites the same delta from the same inputs.
+rows, and a batch replayed after a failure finds its delta already written and skips it.
 Every ``compact_every`` batches the deltas are folded into a new base. The stream's
 checkpoint records which files are done, so a stopped stream resumes without losing or
 repeating rows. Nothing is dropped for being
@@ -39,7 +39,7 @@ def upsert_batch(
     spark: SparkSession, batch: DataFrame, table: str, number: int, compact_every: int = COMPACT_EVERY
 ) -> DataFrame:
     """Upsert ``batch`` by TestID into ``table`` as batch ``number``; returns the current table."""
-    write_delta(latest_versions(select_export(batch)), table, number)
+    write_delta(spark, latest_versions(select_export(batch)), table, number)
     if compact_every and (number + 1) % compact_every == 0:
         compact(spark, table, latest_versions, number)
     return current_export(spark, table, number)
@@ -84,7 +84,7 @@ def report_after_batch(build: Callable[[DataFrame], DataFrame], result_table: st
     """A batch hook that rewrites ``result_table`` (as base n) from the current export."""
 
     def hook(spark: SparkSession, current: DataFrame, number: int) -> None:
-        write_base(build(current), result_table, number)
+        write_base(spark, build(current), result_table, number)
 
     return hook
 

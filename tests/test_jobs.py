@@ -21,6 +21,7 @@ def _paths(tables_dir: str):
 def test_growth_job_writes_its_side_tables(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-job-")
     jobs.growth_report_job(spark, *_paths(small_dir), out)
+    out = jobs.latest_run(spark, out)
     written = set(os.listdir(out))
     assert {"season_scores", "student_growth", *jobs.GROWTH_REPORTS} <= written
     support.assert_same_rows(spark.read.parquet(f"{out}/season_scores"), scores_sql.SEASON_SCORES_SQL, small_dir)
@@ -33,8 +34,11 @@ def test_growth_job_writes_its_side_tables(spark, small_dir):
 def test_refresh_twice_gives_the_same_outputs(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-refresh-")
     first = sorted(tuple(r) for r in jobs.district_report_refresh(spark, *_paths(small_dir), out).collect())
+    first_run = jobs.latest_run(spark, out)
     second = sorted(tuple(r) for r in jobs.district_report_refresh(spark, *_paths(small_dir), out).collect())
     assert first == second
+    assert jobs.latest_run(spark, out) != first_run
+    out = jobs.latest_run(spark, out)
     assert {name for name, _ in first} == set(jobs.REFRESH_REPORTS)
     schools = [d for d in os.listdir(f"{out}/downloads/school_growth") if d.startswith("school=")]
     assert schools and os.path.exists(f"{out}/downloads/test_export/_SUCCESS")
