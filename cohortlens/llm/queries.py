@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.llm import exact_dedup as exact
+from cohortlens.llm import personal_data as personal
 from cohortlens.llm import quality
 
 
@@ -20,3 +22,19 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics and the quality verdict of every document."""
     return quality.quality_report(documents(spark, folder)).drop("lost_words", "clean_text")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document, with counts and a digest of the standard kinds."""
+    found = personal.personal_data(documents(spark, folder))
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal.BASE_KINDS))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in personal.BASE_KINDS),
+        F.sha2(personal.described(base).cast("binary"), 256).alias("base_sha256"),
+        personal.described(F.col("spans")).alias("spans"),
+    )
