@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cohortlens.llm import exact_dedup as exact
 from cohortlens.llm import personal_data as personal
 from cohortlens.llm import quality
+from cohortlens.llm import token_files as files
+from cohortlens.llm.tokenizing import tokenizer_json
+from cohortlens.plans.workspace import new_work_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +41,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal.described(base).cast("binary"), 256).alias("base_sha256"),
         personal.described(F.col("spans")).alias("spans"),
     )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every document's token ids as compressed files and lists what is read back."""
+    path = new_work_dir(spark, "token-files")
+    files.write_token_files(documents(spark, folder), path, tokenizer_json("word_bpe_49k.json"), end_id=1)
+    back = files.read_token_files(spark, path)
+    return back.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
