@@ -40,17 +40,15 @@ def _word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[^{SPACE}]+"))
 
 
-def line_fails(line: Column) -> Column:
-    """Whether a line that has words breaks a rule on punctuation, navigation or boilerplate."""
-    words = _word_count(line)
+def line_fails(line: Column, words: Column) -> Column:
+    """Whether a line of so many words breaks a rule on punctuation, navigation or boilerplate."""
     symbol_words = F.regexp_count(line, F.lit(r"[#*$%&|<>]+"))
     separators = F.regexp_count(line, F.lit(r"[\x20\x09][|>»·•][\x20\x09]"))
     phrases = "|".join(p.replace("|", r"\|") for p in BOILERPLATE)
     ends = line.rlike(r"[.!?:;…。！？][\"'”’»)\]]*[\x20\x09-\x0D]*$")
     return (
-        (symbol_words > words * MAX_SYMBOL_WORDS)
+        (line.rlike(r"[#*$%&|<>»·•]") & ((symbol_words > words * MAX_SYMBOL_WORDS) | ((separators >= MIN_SEPARATORS) & (separators * 4 > words))))
         | ((words < MIN_OPEN_WORDS) & ~ends)
-        | ((separators >= MIN_SEPARATORS) & (separators * 4 > words))
         | ((words <= BOILERPLATE_MAX_WORDS) & line.rlike(f"(?i){phrases}"))
     )
 
@@ -93,7 +91,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id",
         text.alias("text"),
         F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), F.lit(0)).alias("words"),
-        F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACE}]")).alias("lines"),
+        F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), _word_count(x).alias("words"))).alias("lines"),
     )
     rows = rows.select(
         "id", "text", "lines",
@@ -112,16 +110,19 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "text", "n_words",
         F.length(F.translate("text", " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.filter("lines", lambda x: x["words"] > 0).alias("lines"),
         _repeated_words().alias("n_repeat_words"),
-        F.array_join(F.filter(F.split("text", "\n"), lambda x: ~x.rlike(f"[^{SPACE}]") | ~line_fails(x)), "\n").alias("clean_text"),
+        F.filter("lines", lambda x: (x["words"] == 0) | ~line_fails(x["line"], x["words"])).alias("clean"),
     )
-    lost = F.when(F.length("clean_text") == F.length("text"), F.lit(0)).otherwise(F.col("n_words") - _word_count(F.col("clean_text")))
+    kept_words = F.aggregate("clean", F.lit(0), lambda n, x: n + x["words"])
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    rows = rows.select("*", lost.cast("long").alias("lost_words"), base_failed.alias("base_failed"))
+    rows = rows.select("*", (F.col("n_words") - kept_words).alias("lost_words"), base_failed.alias("base_failed"))
     return rows.select(
         F.col("id").alias(id_col),
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "n_words", "word_chars", "n_symbols",
+        (F.size("lines") - F.size(F.array_distinct("lines.line"))).cast("long").alias("n_dup_lines"),
+        "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("lost_words") <= MAX_LOST * F.col("n_words"))).alias("kept"),
-        "lost_words", "clean_text",
+        "lost_words",
+        F.array_join("clean.line", "\n").alias("clean_text"),
     )
