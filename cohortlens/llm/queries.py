@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import exact_dedup as exact
+from cohortlens.llm import near_dedup as near
 from cohortlens.llm import personal_data as personal
 from cohortlens.llm import quality
 from cohortlens.llm import token_files as files
@@ -49,3 +50,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     files.write_token_files(documents(spark, folder), path, tokenizer_json("word_bpe_49k.json"), end_id=1)
     back = files.read_token_files(spark, path)
     return back.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are at least 80 % alike."""
+    return near.near_duplicates(documents(spark, folder), similarity=0.8, words=2)
