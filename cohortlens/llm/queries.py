@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import exact_dedup as exact
+from cohortlens.llm import mixing
 from cohortlens.llm import near_dedup as near
+from cohortlens.llm import packing
 from cohortlens.llm import personal_data as personal
 from cohortlens.llm import quality
 from cohortlens.llm import token_files as files
@@ -18,6 +20,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def source_tree() -> list[Column]:
+    """Domain, language and source; the domain is the letters that a source's name begins with."""
+    return [F.regexp_extract("source", "^[^0-9_.-]*", 0), F.col("lang"), F.col("source")]
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy of each text stays, for every document."""
     return exact.exact_duplicates(documents(spark, folder))
@@ -55,3 +62,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are at least 80 % alike."""
     return near.near_duplicates(documents(spark, folder), similarity=0.8, words=2)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is used in a mixture as large as the corpus that weighs languages, and the sources in each, alike."""
+    return mixing.mix_sources(documents(spark, folder), source_tree(), max_epochs=4)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids stand in training sequences of 1,024 ids."""
+    return packing.pack(documents(spark, folder), tokenizer_json("byte_bpe_50k.json"), end_id=0, window=1024, with_ids=False)
