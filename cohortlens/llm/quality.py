@@ -86,28 +86,43 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A null text counts as one without words: its counts are 0 and it isn't kept. Rows with
     equal ids or texts are judged each for itself. Only the two named columns are read.
     """
+    report = _judged(docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).alias("text")))
+    return report.select(F.col("row.id").alias(id_col), *(c for c in report.columns if c != "row"))
+
+
+def clean_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``quality_report`` keeps, with the lines that fail taken out.
+
+    All columns stay as they are but for the text.
+    """
+    report = _judged(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text")))
+    return report.where("kept").select(*((F.col("clean_text") if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """Statistics and verdict of ``text``, next to ``row``, which is handed through."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
-        "id",
+    rows = docs.select(
+        "row",
         text.alias("text"),
         F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), F.lit(0)).alias("words"),
         F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), _word_count(x).alias("words"))).alias("lines"),
     )
     rows = rows.select(
-        "id", "text", "lines",
+        "row", "text", "lines",
         F.size("words").cast("long").alias("n_words"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
     steps = ", ".join(f"hashes[i + {k}]" for k in range(WINDOW))
     rows = rows.select(
-        "id", "text", "lines", "n_words",
+        "row", "text", "lines", "n_words",
         F.expr(f"case when n_words < {WINDOW} then array() else transform(sequence(0, int(n_words) - {WINDOW}), i -> xxhash64({steps})) end").alias("windows"),
     )
     slots = F.pow(F.lit(2), F.ceil(F.log2(F.size("windows") + 2))).cast("long")
     rows = rows.select("*", slots.alias("slots"))
     rows = rows.select("*", F.sort_array(F.transform("windows", lambda w, i: w.bitwiseAND(-F.col("slots")).bitwiseOR(i.cast("long")))).alias("sorted"))
     rows = rows.select(
-        "id", "text", "n_words",
+        "row", "text", "n_words",
         F.length(F.translate("text", " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.filter("lines", lambda x: x["words"] > 0).alias("lines"),
@@ -118,8 +133,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = rows.select("*", (F.col("n_words") - kept_words).alias("lost_words"), base_failed.alias("base_failed"))
     return rows.select(
-        F.col("id").alias(id_col),
-        "n_words", "word_chars", "n_symbols",
+        "row", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines.line"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("lost_words") <= MAX_LOST * F.col("n_words"))).alias("kept"),
