@@ -132,11 +132,14 @@ def _judged(docs: DataFrame) -> DataFrame:
     kept_words = F.aggregate("clean", F.lit(0), lambda n, x: n + x["words"])
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = rows.select("*", (F.col("n_words") - kept_words).alias("lost_words"), base_failed.alias("base_failed"))
+    # Always true. Since it isn't deterministic, Spark computes the verdict before it filters by it;
+    # else it would put all the steps above, many times over, into one condition on the scan.
+    once = F.spark_partition_id() >= 0
     return rows.select(
         "row", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines.line"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("lost_words") <= MAX_LOST * F.col("n_words"))).alias("kept"),
+        (~F.col("base_failed") & (F.col("lost_words") <= MAX_LOST * F.col("n_words")) & once).alias("kept"),
         "lost_words",
         F.array_join("clean.line", "\n").alias("clean_text"),
     )
