@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import exact_dedup as exact
-from cohortlens.llm import mixing
+from cohortlens.llm import licenses, mixing
 from cohortlens.llm import near_dedup as near
 from cohortlens.llm import packing
 from cohortlens.llm import personal_data as personal
@@ -72,3 +72,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's ids stand in training sequences of 1,024 ids."""
     return packing.pack(documents(spark, folder), tokenizer_json("byte_bpe_50k.json"), end_id=0, window=1024, with_ids=False)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states."""
+    return licenses.license_spans(documents(spark, folder))
