@@ -11,6 +11,7 @@ from cohortlens.llm import near_dedup as near
 from cohortlens.llm import packing
 from cohortlens.llm import personal_data as personal
 from cohortlens.llm import quality
+from cohortlens.llm import token_counts as counts
 from cohortlens.llm import token_files as files
 from cohortlens.llm.tokenizing import tokenizer_json
 from cohortlens.plans.workspace import new_work_dir
@@ -77,3 +78,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document states."""
     return licenses.license_spans(documents(spark, folder))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document."""
+    return counts.token_counts(documents(spark, folder), tokenizer_json("byte_bpe_50k.json"))

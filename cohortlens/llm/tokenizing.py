@@ -37,26 +37,20 @@ def encoder(definition: str) -> "Encoder":
     return Encoder(definition)
 
 
-class Encoder(dict):
-    """Maps a piece to its number; ``ids``, ``begin`` and ``size`` hold each number's token ids.
+class Pieces(dict):
+    """Maps a piece of text to its number; ``fresh`` lists the pieces not learned yet.
 
     Keys are pieces without their leading space. A piece that really begins without one (at the
-    start of a text) has a NUL before it; texts that hold NUL are encoded whole.
+    start of a text) has a NUL before it, so texts that hold NUL aren't cut.
     """
 
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_str(definition)
-        self._reset()
+    def __init__(self):
+        self.reset()
 
-    def _reset(self) -> None:
+    def reset(self) -> None:
         self.clear()
         self.fresh: list[str] = []
-        self.irregular: set[int] = set()
-        self.ids = np.empty(0, np.uint32)
-        self.begin = self.size = np.empty(0, np.int64)
+        self._irregular: set[int] = set()
 
     def __missing__(self, piece: str) -> int:
         number = self[piece] = len(self)
@@ -68,9 +62,40 @@ class Encoder(dict):
             self.fresh.append(" " + piece)
         word = piece.removeprefix("\n")
         if piece[:1] != "\0" and (not word or word[0].isspace() or word[-1].isspace()):
-            self.irregular.add(number)
+            self._irregular.add(number)
         return number
 
+    def numbers(self, text: str | None) -> np.ndarray:
+        """The numbers of a text's pieces; null counts as empty."""
+        if not text:
+            return np.empty(0, np.int64)
+        if "\0" in text:
+            return np.array([self["\0" + text]])
+        pieces = text.replace("\n", " \n").split(" ")
+        pieces[0] = "\0" + pieces[0]
+        numbers = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
+        if self._irregular and not self._irregular.isdisjoint(numbers.tolist()):
+            # White space beside white space: cut only where a single one stands.
+            pieces = ["\0" + x for x in _CUT.split(text)]
+            numbers = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
+        return numbers
+
+
+class Encoder(Pieces):
+    """Token ids of texts; ``begin`` and ``size`` say where a piece's ids stand in ``ids``."""
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(definition)
+        super().__init__()
+
+    def reset(self) -> None:
+        super().reset()
+        self.ids = np.empty(0, np.uint32)
+        self.begin = self.size = np.empty(0, np.int64)
+
     def _learn(self) -> None:
         found = [x.ids for x in self.library.encode_batch_fast(self.fresh, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
@@ -80,41 +105,19 @@ class Encoder(dict):
         self.ids = np.concatenate([self.ids, more])
         self.fresh = []
 
-    def _numbers(self, text: str) -> np.ndarray:
-        pieces = text.replace("\n", " \n").split(" ")
-        pieces[0] = "\0" + pieces[0]
-        numbers = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
-        if self.irregular and not self.irregular.isdisjoint(numbers.tolist()):
-            # White space beside white space: cut only where a single one stands.
-            pieces = ["\0" + x for x in _CUT.split(text)]
-            numbers = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
-        return numbers
-
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and how many each text has; null counts as empty."""
+        """All ids in a row, and how many each text has."""
         if len(self) > KEPT_PIECES:
-            self._reset()
-        numbers, whole = [], {}
-        for i, text in enumerate(texts):
-            if text and "\0" in text:
-                whole[i] = np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-            numbers.append(self._numbers(text) if text and i not in whole else np.empty(0, np.int64))
+            self.reset()
+        numbers = [self.numbers(text) for text in texts]
         if self.fresh:
             self._learn()
         every = np.concatenate([*numbers, np.empty(0, np.int64)])
         sizes = self.size[every]
         ends = np.cumsum(sizes)
         at = np.arange(int(sizes.sum())) + np.repeat(self.begin[every] - ends + sizes, sizes)
-        ids = self.ids[at]
         pieces = np.cumsum([0, *map(len, numbers)])
-        bounds = np.concatenate([[0], ends])[pieces]
-        counts = np.diff(bounds)
-        if whole:
-            parts = np.split(ids, bounds[1:-1])
-            for i, own in whole.items():
-                parts[i] = own
-            ids, counts = np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
-        return ids, counts
+        return self.ids[at], np.diff(np.concatenate([[0], ends])[pieces])
 
 
 def text_groups(texts: list[str | None], chars: int = 1 << 20):
