@@ -21,9 +21,8 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        larger = edges.join(saved(lowest, "lowest"), F.col("b") == F.col("id")).select("a", F.col("low").alias("b"))
-        larger = saved(larger.where("a != b").distinct(), "larger")
-        lowest = saved(larger.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low")), "lowest")
+        larger = saved(edges.join(lowest, F.col("b") == F.col("id")).select("a", F.col("low").alias("b")).where("a != b").distinct(), "larger")
+        lowest = larger.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, F.col("a") == F.col("id")).select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = saved(smaller.union(lowest.select("id", "low")).where("a != b").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

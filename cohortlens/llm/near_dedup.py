@@ -5,10 +5,10 @@ their signatures are candidates. A pair's signatures are compared batch by batch
 dropped as soon as the posterior probability that it is similar enough falls under the miss
 probability; pairs that last are compared on their full sets.
 
-The result is the components of the links, so pairs inside a component needn't be tested. Every
-round tests the members of a band against one of them only, and bands whose members are all
-connected leave. After a few rounds the pairs left are those that do not belong together but for
-chance, and they are tested one by one.
+The result is the components of the links, so pairs inside a component needn't be tested. The
+first rounds test the members of a band against a few of them only, which connects large groups
+of copies without all their pairs; bands whose members are all connected leave. The last round
+tests every pair that is still open.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ BANDS, BAND = 32, 4
 HASHES = BANDS * BAND
 BATCH = 32
 MISS = 1e-9
-#: Rounds of one test per member go on while the bands hold more open pairs than members.
-MAX_ROUNDS = 8
+#: Members of a band that the others are tested against, round by round, while the bands hold more
+#: open pairs than members. The last round tests all open pairs.
+PIVOTS = (2, 16, 128)
 
 _RANDOM = np.random.default_rng(8)
 _TIMES = _RANDOM.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -146,8 +147,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
     0.01). component_id is the smallest id reachable over links, kept tells whether it is the row's.
 
     Null, empty and blank texts have an empty set and no links. Rows with a null id keep to
-    themselves, with a null component, and stay. Rows that repeat an id count as one document with
-    the links of all their texts. An empty table gives an empty result.
+    themselves, with a null component, and stay. Rows that repeat an id get one component, the
+    smallest that a text of theirs leads to. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = saved(texts.mapInArrow(_describe(words), "id long, n_shingles long, set binary, signature binary, bands array<long>"), "signatures")
@@ -164,40 +165,41 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
     size = members.count()
 
     signatures = heads.select("id", "signature")
-    found, labels = None, None
-    for turn in range(MAX_ROUNDS + 1):
+    labels = None
+    for share in (*PIVOTS, None):
         placed = members.withColumn("component", F.col("id"))
         if labels is not None:
-            placed = members.join(labels.withColumnRenamed("id", "labelled"), F.col("id") == F.col("labelled"), "left")
-            placed = saved(placed.select("id", "band", F.coalesce("component", "id").alias("component")), "placed")
-        sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id")).alias("first"))
+            known_labels = labels.withColumnRenamed("id", "labelled")
+            placed = members.join(known_labels, F.col("id") == F.col("labelled"), "left").select("id", "band", F.coalesce("component", "id").alias("component"))
+        placed = saved(placed, "placed")
+        sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
         bands = sizes.groupBy(F.col("band").alias("open")).agg(
-            F.count("*").alias("parts"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), F.min(F.struct("first", "component")).alias("head")
-        ).where("parts > 1")
-        bands = saved(bands.select("open", "pairs", F.col("head.first.id").alias("head"), F.col("head.component").alias("head_component")), "open-bands")
-        pairs_left = bands.agg(F.sum("pairs")).first()[0] or 0
+            F.sum("n").alias("size"), F.count("*").alias("parts"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
+        )
+        bands = saved(bands.where("parts > 1"), "open-bands")
+        pairs_left = bands.agg(F.sum("pairs")).first()[0]
         if not pairs_left:
             break
-        last = turn == MAX_ROUNDS or pairs_left <= size
-        if last:
-            open_members = saved(placed.join(bands.select("open"), F.col("band") == F.col("open")).select("id", "band", "component"), "open-members")
-            other = open_members.select(F.col("id").alias("b"), F.col("band").alias("other_band"), F.col("component").alias("other"))
-            pairs = open_members.join(other, (F.col("band") == F.col("other_band")) & (F.col("id") < F.col("b")) & (F.col("component") != F.col("other"))).select(F.col("id").alias("a"), "b")
-        else:
-            pairs = placed.join(bands, (F.col("band") == F.col("open")) & (F.col("component") != F.col("head_component")))
-            pairs = pairs.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
-        links = _confirmed(pairs.distinct(), signatures, texts, similarity, words)
-        found = links if found is None else found.union(links)
-        labels = components(found if labels is None else links.union(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+        still_open = saved(placed.join(bands, F.col("band") == F.col("open")).select("id", "band", "component", "size"), "open-members")
+        others = still_open.select(F.col("id").alias("other"), F.col("band").alias("other_band"), F.col("component").alias("other_component"), "size")
+        last = share is None or pairs_left <= members.count()
+        if not last:
+            # About ``share`` members of each band, the same ones in all their bands.
+            others = others.where(F.pmod(F.xxhash64("other"), F.greatest(F.lit(1), F.floor(F.col("size") / share))) == 0)
+        pairs = still_open.drop("size").join(others, (F.col("band") == F.col("other_band")) & (F.col("component") != F.col("other_component")))
+        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        links = _confirmed(pairs, signatures, texts, similarity, words)
+        labels = components(links if labels is None else links.union(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
         if last:
             break
 
-    links = copies if found is None else copies.union(found)
-    labels = components(links).withColumnRenamed("id", "linked")
-    component = F.coalesce("component", "id")
-    return described.join(labels, F.col("id") == F.col("linked"), "left").select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
-    )
+    head = F.coalesce("copy_of", "id")
+    placed = described.join(copies.groupBy(F.col("a").alias("copy")).agg(F.min("b").alias("copy_of")), F.col("id") == F.col("copy"), "left")
+    placed = placed.select("id", "n_shingles", head.alias("component_id"))
+    if labels is not None:
+        linked = labels.select(F.col("id").alias("linked"), "component")
+        placed = placed.join(linked, F.col("component_id") == F.col("linked"), "left").withColumn("component_id", F.coalesce("component", "component_id"))
+    return placed.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
