@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import exact_dedup as exact
+from cohortlens.llm import language_model as model
 from cohortlens.llm import licenses, mixing
 from cohortlens.llm import near_dedup as near
 from cohortlens.llm import packing
@@ -83,3 +84,9 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return counts.token_counts(documents(spark, folder), tokenizer_json("byte_bpe_50k.json"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document under a model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return model.score_texts(documents(spark, folder), train=~held_out)
