@@ -32,8 +32,11 @@ HASHES = BANDS * BAND
 BATCH = 32
 MISS = 1e-9
 #: Members of a band that the others are tested against, round by round, while the bands hold more
-#: open pairs than members. The last round tests all open pairs.
-PIVOTS = (2, 16, 128)
+#: than a quarter as many open pairs as members. The last round tests all open pairs.
+PIVOTS = (1, 8)
+
+#: Columns with the last and the second last bit of every hash, 64 hashes in each.
+BITS = ("last_1", "last_2", "second_1", "second_2")
 
 _RANDOM = np.random.default_rng(8)
 _TIMES = _RANDOM.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -58,6 +61,20 @@ def fewest_matches(similarity: float, miss: float = MISS, hashes: int = HASHES,
     return out
 
 
+def most_differences(similarity: float, miss: float = MISS, hashes: int = HASHES) -> int:
+    """How many of the hashes may differ in their last two bits for a pair that is similar enough.
+
+    Different hashes differ there three times in four. A pair of this similarity has more such
+    differences with a probability under ``miss``.
+    """
+    p, tail = 0.75 * (1 - similarity), 0.0
+    for k in range(hashes, -1, -1):
+        tail += comb(hashes, k) * p**k * (1 - p) ** (hashes - k)
+        if tail >= miss:
+            return k
+    return 0
+
+
 def _signature(distinct: np.ndarray) -> np.ndarray:
     low = np.full(HASHES, 2**32 - 1, np.uint32)
     short = (distinct >> np.uint64(32)).astype(np.uint32)
@@ -74,13 +91,14 @@ def _describe(words: int):
         for batch in batches:
             for part in slices(batch.column(1)):
                 hashes, begin = shingles(part.hashes, part.first, words)
-                counts, sets, signatures, bands = [], [], [], []
+                counts, sets, signatures, bits, bands = [], [], [], [], []
                 for i in range(len(part.rows)):
                     own = np.unique(hashes[begin[i] : begin[i + 1]])
                     counts.append(len(own))
                     sets.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
                     low = _signature(own)
                     signatures.append((low & np.uint32(0xFFFF)).astype("<u2").tobytes())
+                    bits.append(np.packbits(np.stack([low & 1, low >> 1 & 1]).astype(np.uint8), axis=1).view("<i8").ravel())
                     bands.append(mix((low.reshape(BANDS, BAND).astype(np.uint64) * _BAND_TIMES).sum(1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -88,9 +106,10 @@ def _describe(words: int):
                         pa.array(counts, pa.int64()),
                         pa.array(sets, pa.binary()),
                         pa.array(signatures, pa.binary()),
+                        *(pa.array(x) for x in np.array(bits).T),
                         pa.ListArray.from_arrays(pa.array(np.arange(0, len(bands) * BANDS + 1, BANDS), pa.int32()), pa.array(np.concatenate(bands))),
                     ],
-                    ["id", "n_shingles", "set", "signature", "bands"],
+                    ["id", "n_shingles", "set", "signature", *BITS, "bands"],
                 )
 
     return run
@@ -151,7 +170,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
     smallest that a text of theirs leads to. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = saved(texts.mapInArrow(_describe(words), "id long, n_shingles long, set binary, signature binary, bands array<long>"), "signatures")
+    described = saved(texts.mapInArrow(_describe(words), f"id long, n_shingles long, set binary, signature binary, {' long, '.join(BITS)} long, bands array<long>"), "signatures")
     known = described.where("id is not null and set is not null")
 
     # Equal sets are linked to their smallest id, which alone goes on.
@@ -161,7 +180,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
 
     members = heads.select("id", F.explode("bands").alias("band"))
     shared = saved(members.groupBy(F.col("band").alias("shared")).count().where("count > 1").select("shared"), "shared-bands")
-    members = saved(members.join(shared, F.col("band") == F.col("shared")).select("id", "band"), "members")
+    members = members.join(shared, F.col("band") == F.col("shared")).select("id", "band")
+    members = saved(members.join(heads.select("id", "n_shingles", *BITS), "id"), "members")
+    own = ["id", "band", "n_shingles", *BITS]
+    most = most_differences(similarity)
     size = members.count()
 
     signatures = heads.select("id", "signature")
@@ -170,7 +192,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
         placed = members.withColumn("component", F.col("id"))
         if labels is not None:
             known_labels = labels.withColumnRenamed("id", "labelled")
-            placed = members.join(known_labels, F.col("id") == F.col("labelled"), "left").select("id", "band", F.coalesce("component", "id").alias("component"))
+            placed = members.join(known_labels, F.col("id") == F.col("labelled"), "left").select(*own, F.coalesce("component", "id").alias("component"))
         placed = saved(placed, "placed")
         sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
         bands = sizes.groupBy(F.col("band").alias("open")).agg(
@@ -180,14 +202,27 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
         pairs_left = bands.agg(F.sum("pairs")).first()[0]
         if not pairs_left:
             break
-        still_open = saved(placed.join(bands, F.col("band") == F.col("open")).select("id", "band", "component", "size"), "open-members")
-        others = still_open.select(F.col("id").alias("other"), F.col("band").alias("other_band"), F.col("component").alias("other_component"), "size")
-        last = share is None or pairs_left <= members.count()
+        still_open = saved(placed.join(bands, F.col("band") == F.col("open")).select(*own, "component", "size"), "open-members")
+        last = share is None or pairs_left <= members.count() // 4
+        if last:
+            alone = _alone(texts, still_open.select("id").distinct(), words).withColumnRenamed("id", "described")
+            still_open = still_open.join(small(alone), F.col("id") == F.col("described"), "left")
+        still_open = still_open.withColumn("common", F.col("n_shingles") - (F.coalesce("alone", F.lit(0)) if last else F.lit(0)))
+        others = still_open.select("size", *(F.col(c).alias(f"other_{c}") for c in (*own, "component", "common")))
         if not last:
-            # About ``share`` members of each band, the same ones in all their bands.
-            others = others.where(F.pmod(F.xxhash64("other"), F.greatest(F.lit(1), F.floor(F.col("size") / share))) == 0)
-        pairs = still_open.drop("size").join(others, (F.col("band") == F.col("other_band")) & (F.col("component") != F.col("other_component")))
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+            # About ``share`` members of each band. Those of a large band are also chosen in small
+            # ones, so that the bands of one group of copies don't all choose others.
+            one_in = F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.lit(1), F.col("size") / share)))).cast("long")
+            others = others.where(F.pmod(F.xxhash64("other_id"), one_in) == 0)
+        # The first test is part of the join: what two sets can have in common, and the last bits.
+        differences = F.lit(0)
+        for k in (1, 2):
+            last_bits, second = (F.col(f"{x}_{k}").bitwiseXOR(F.col(f"other_{x}_{k}")) for x in ("last", "second"))
+            differences += F.bit_count(last_bits.bitwiseOR(second))
+        common = F.least("common", "other_common")
+        alike = (100 * common >= round(100 * similarity) * (F.col("n_shingles") + F.col("other_n_shingles") - common)) & (differences <= most)
+        pairs = still_open.drop("size").join(others, (F.col("band") == F.col("other_band")) & (F.col("component") != F.col("other_component")) & alike)
+        pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         links = _confirmed(pairs, signatures, texts, similarity, words)
         labels = components(links if labels is None else links.union(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
         if last:
@@ -202,6 +237,27 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
     return placed.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def _alone(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """How many shingles of each of these documents none of the others has.
+
+    They can't be common to a pair, which rules out most pairs of copies that were each edited a
+    little too much, however many there are.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                hashes, begin = shingles(part.hashes, part.first, words)
+                rows = batch.column(0).to_numpy()[part.rows.start : part.rows.stop]
+                sets = [np.unique(hashes[a:b]) for a, b in zip(begin[:-1], begin[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(rows, [len(x) for x in sets])), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+
+    wanted = saved(ids.withColumnRenamed("id", "wanted"), "open-ids")
+    every = texts.join(small(wanted), F.col("id") == F.col("wanted"), "left_semi").mapInArrow(listed, "id long, shingle long")
+    single = every.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    return saved(single.groupBy("id").agg(F.count("*").alias("alone")), "alone")
+
+
 def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
     """The pairs (a, b) that are linked, written."""
     a = signatures.select(F.col("id").alias("a"), F.col("signature").alias("signature_a"))
