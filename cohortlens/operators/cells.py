@@ -50,9 +50,9 @@ def gate_cells(
     return apply_gate(cells, gate_totals(cells, gate_keys, rows, policy), gate_keys, group_bound, policy)
 
 
-def status_cells(status_rows: DataFrame) -> DataFrame:
-    """Status rows counted per cell (``n``), before the gate."""
-    return status_rows.groupBy(*STATUS_CELL).agg(F.count(F.lit(1)).alias("n"))
+def status_cells(status_rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Status rows counted per cell (``n``), and per value of ``extra`` columns."""
+    return status_rows.groupBy(*extra, *STATUS_CELL).agg(F.count(F.lit(1)).alias("n"))
 
 
 def growth_cells(growth_rows: DataFrame) -> DataFrame:
@@ -61,4 +61,8 @@ def growth_cells(growth_rows: DataFrame) -> DataFrame:
     for column, short in FLAGS:
         measures.append(F.count(F.col(column)).alias(f"{short}_known"))
         measures.append(F.count(F.when(F.col(column) == 1, 1)).alias(f"{short}_ones"))
+    # Rows where both goals could be judged, and those of them that met at least one.
+    judged = F.col("met_typical").isNotNull() & F.col("met_tiered").isNotNull()
+    measures.append(F.count(F.when(judged, 1)).alias("judged"))
+    measures.append(F.count(F.when(judged & ((F.col("met_typical") == 1) | (F.col("met_tiered") == 1)), 1)).alias("met_any"))
     return growth_rows.groupBy(*GROWTH_CELL).agg(*measures)

@@ -30,26 +30,17 @@ def test_export(test_status: DataFrame) -> DataFrame:
     return test_status.select(*TEST_EXPORT_COLUMNS)
 
 
-def student_summary(test_status: DataFrame) -> DataFrame:
+def student_summary(dated_status: DataFrame) -> DataFrame:
     """One row per student record with prior-spring, fall and spring score and percentile.
 
-    Winter and quartiles are left out; a season the gate removed is NULL. If a record
-    has two rows for one season the query fails (the check is a filter, so it runs
-    whatever columns are read).
+    Winter and quartiles are left out; a season the gate removed is NULL. ``dated_status`` is
+    test status with ``taken`` (see :func:`cohortlens.operators.scores.test_recency`): of several
+    rows for one season the one of the latest test counts, score and percentile together.
     """
-    measures, counts = [], []
-    for prefix, season in SUMMARY_SEASONS:
-        here = F.col("season") == season
-        measures.append(F.max(F.when(here, F.col("rit"))).alias(f"{prefix}_rit"))
-        measures.append(F.max(F.when(here, F.col("npr"))).alias(f"{prefix}_npr"))
-        counts.append(F.count(F.when(here, 1)).alias(f"_{prefix}_rows"))
-    wide = test_status.groupBy(*SUMMARY_KEY).agg(*measures, *counts)
-    repeated = F.greatest(*[F.col(f"_{p}_rows") for p, _ in SUMMARY_SEASONS]) > 1
-    message = F.concat(
-        F.lit("student summary: two rows for one season of student "),
-        F.coalesce(F.col("student_id"), F.lit("NULL")),
-        F.lit(" in "),
-        F.coalesce(F.col("school"), F.lit("NULL")),
-    )
-    checked = wide.where(F.when(repeated, F.raise_error(message)).otherwise(F.lit(True)))
-    return checked.select(*SUMMARY_COLUMNS)
+    latest = [
+        F.max(F.when(F.col("season") == season, F.struct("taken", "rit", "npr"))).alias(prefix)
+        for prefix, season in SUMMARY_SEASONS
+    ]
+    wide = dated_status.groupBy(*SUMMARY_KEY).agg(*latest)
+    values = [F.col(f"{prefix}.{value}").alias(f"{prefix}_{value}") for prefix, _ in SUMMARY_SEASONS for value in ("rit", "npr")]
+    return wide.select(*SUMMARY_KEY, *values)

@@ -3,12 +3,14 @@
 from cohortlens.operators.reports_sql import (
     ATTAINMENT_BY_GRADE_SQL,
     ATTAINMENT_BY_QUARTILE_SQL,
+    ATTAINMENT_OVERALL_SKIP_MISSING_SQL,
     ATTAINMENT_OVERALL_SQL,
     EXIT_STATUS_SQL,
+    OVERALL_RULE_SQL,
     QUARTILE_SHIFT_SQL,
     QUARTILE_TRANSITIONS_SQL,
 )
-from cohortlens.operators.scores_sql import SEASON_SCORES_SQL, STUDENT_GROWTH_SQL, TEST_STATUS_SQL
+from cohortlens.operators.scores_sql import SEASON_SCORES_SQL, STUDENT_GROWTH_SQL, TEST_STATUS_SQL, season_scores_sql, test_status_sql
 from cohortlens.operators.views_sql import EXIT_SUMMARY_SQL
 
 TEST_EXPORT_SQL = f"""
@@ -16,22 +18,22 @@ SELECT school, grade, subject, student_id, first_name, last_name, season, rit, n
 FROM ({TEST_STATUS_SQL}) t
 """
 
+_KEY = "school, grade, subject, student_id, first_name, last_name"
+_LATEST = "ORDER BY TestStartDate DESC NULLS LAST, ExportedAt DESC, TestID DESC"
+
 STUDENT_SUMMARY_SQL = f"""
-WITH w AS (
-    SELECT school, grade, subject, student_id, first_name, last_name,
-           max(CASE WHEN season = 'Prior Spring' THEN rit END) AS ps_rit,
-           max(CASE WHEN season = 'Prior Spring' THEN npr END) AS ps_npr,
-           max(CASE WHEN season = 'Fall' THEN rit END) AS f_rit,
-           max(CASE WHEN season = 'Fall' THEN npr END) AS f_npr,
-           max(CASE WHEN season = 'Spring' THEN rit END) AS s_rit,
-           max(CASE WHEN season = 'Spring' THEN npr END) AS s_npr,
-           greatest(count(*) FILTER (WHERE season = 'Prior Spring'), count(*) FILTER (WHERE season = 'Fall'),
-                    count(*) FILTER (WHERE season = 'Spring')) AS most
-    FROM ({TEST_STATUS_SQL}) t
-    GROUP BY school, grade, subject, student_id, first_name, last_name
+WITH latest AS (
+    SELECT *, row_number() OVER (PARTITION BY {_KEY}, season {_LATEST}) AS place
+    FROM ({test_status_sql(", TestStartDate, ExportedAt, TestID")}) t
 )
-SELECT school, grade, subject, student_id, first_name, last_name, ps_rit, ps_npr, f_rit, f_npr, s_rit, s_npr
-FROM w WHERE CASE WHEN most > 1 THEN error('two rows for one season of one student') ELSE TRUE END
+SELECT {_KEY},
+       max(CASE WHEN season = 'Prior Spring' AND place = 1 THEN rit END) AS ps_rit,
+       max(CASE WHEN season = 'Prior Spring' AND place = 1 THEN npr END) AS ps_npr,
+       max(CASE WHEN season = 'Fall' AND place = 1 THEN rit END) AS f_rit,
+       max(CASE WHEN season = 'Fall' AND place = 1 THEN npr END) AS f_npr,
+       max(CASE WHEN season = 'Spring' AND place = 1 THEN rit END) AS s_rit,
+       max(CASE WHEN season = 'Spring' AND place = 1 THEN npr END) AS s_npr
+FROM latest GROUP BY {_KEY}
 """
 
 
@@ -85,6 +87,70 @@ def on_current_export(sql: str) -> str:
 
 ATTAINMENT_CURRENT_SQL = on_current_export(ATTAINMENT_OVERALL_SQL)
 EXIT_STATUS_CURRENT_SQL = on_current_export(EXIT_STATUS_SQL)
+STUDENT_SUMMARY_CURRENT_SQL = on_current_export(STUDENT_SUMMARY_SQL)
+
+NEXT_SPRING_GOALS_SQL = on_current_export(
+    f"""
+WITH latest AS (
+    SELECT *, row_number() OVER (PARTITION BY {_KEY} {_LATEST}) AS place
+    FROM ({season_scores_sql(", TestStartDate, ExportedAt, TestID")}) s WHERE season = 'Spring' AND prior_spring = 0
+), goals AS (
+    SELECT l.school, l.grade, l.subject, l.student_id, l.first_name, l.last_name, l.rit,
+           CAST(ceil(l.npr / 25.0) AS INTEGER) AS start_q, l.grade + 1 AS next_grade, g.Growth_Goal AS typical_goal
+    FROM latest l LEFT JOIN growth_norms g
+      ON g.Start_Season = 'Spring' AND g.End_Season = 'Spring' AND g.Subject = l.subject AND g.Grade = l.grade AND g.RIT = l.rit
+    WHERE l.place = 1
+)
+SELECT {_KEY}, rit, start_q, next_grade, typical_goal, ceil(typical_goal * multiplier) AS tiered_goal,
+       rit + CAST(ceil(typical_goal) AS BIGINT) AS typical_target,
+       rit + CAST(ceil(typical_goal * multiplier) AS BIGINT) AS tiered_target
+FROM goals LEFT JOIN (SELECT Grade AS m_grade, Start_Q AS m_q, multiplier FROM multipliers) m ON m_grade = next_grade AND m_q = start_q
+"""
+)
+
+SCHOOL_SUCCESS_CHECK_SQL = on_current_export(
+    f"""
+WITH g AS (
+    SELECT school, subject, count(*) AS n, count(*) FILTER (WHERE met_typical IS NOT NULL AND met_tiered IS NOT NULL) AS judged,
+           count(*) FILTER (WHERE met_typical IS NOT NULL AND met_tiered IS NOT NULL AND (met_typical = 1 OR met_tiered = 1)) AS met
+    FROM ({STUDENT_GROWTH_SQL}) x WHERE {OVERALL_RULE_SQL} GROUP BY school, subject
+), shares AS (
+    SELECT school, subject, 'growth' AS measure, CASE WHEN judged > 0 THEN met / judged END AS share FROM g WHERE n >= 15
+    UNION ALL
+    SELECT school, subject, 'ready', coalesce(max(CASE WHEN quartile = 4 THEN percent END), 0)
+    FROM ({EXIT_STATUS_SQL}) e GROUP BY school, subject
+), w AS (
+    SELECT school,
+           max(share) FILTER (WHERE subject = 'Mathematics' AND measure = 'growth') AS math_growth,
+           max(share) FILTER (WHERE subject = 'Reading' AND measure = 'growth') AS reading_growth,
+           max(share) FILTER (WHERE subject = 'Mathematics' AND measure = 'ready') AS math_ready,
+           max(share) FILTER (WHERE subject = 'Reading' AND measure = 'ready') AS reading_ready
+    FROM shares GROUP BY school
+)
+SELECT *, math_growth > 0.5 AND reading_growth > 0.5 AND math_ready > 0.5 AND reading_ready > 0.5 AS on_track
+FROM w WHERE coalesce(math_growth, reading_growth, math_ready, reading_ready) IS NOT NULL
+"""
+)
+
+_RESULTS_SQL = f"""
+SELECT school, subject, 'growth' AS measure, CAST(NULL AS INTEGER) AS grade, n, total AS value
+FROM ({ATTAINMENT_OVERALL_SKIP_MISSING_SQL}) a WHERE growth = 'Tiered'
+UNION ALL
+SELECT school, subject, 'exit', max(grade), max(total), max(CASE WHEN quartile = 4 THEN percent END)
+FROM ({EXIT_STATUS_SQL}) e GROUP BY school, subject
+"""
+
+
+def restatement_report_sql(published: str = "2026-06-20 00:00:00+00") -> str:
+    """Results of the exports before ``published`` next to those of all exports."""
+    before = EXPORT_UPSERT_SQL.replace("FROM assessment_export", f"FROM assessment_export WHERE ExportedAt < TIMESTAMPTZ '{published}'")
+    first = f"WITH first_export AS ({before}) SELECT * FROM ({_RESULTS_SQL.replace('FROM assessment_export', 'FROM first_export')}) q"
+    both = f"SELECT 'first' AS set, * FROM ({first}) f UNION ALL SELECT 'now', * FROM ({on_current_export(_RESULTS_SQL)}) n"
+    values = ", ".join(f"max({c}) FILTER (WHERE set = '{s}') AS {s}_{c}" for c in ("grade", "n", "value") for s in ("first", "now"))
+    return f"SELECT *, now_value - first_value AS change FROM (SELECT school, subject, measure, {values} FROM ({both}) b GROUP BY school, subject, measure) w"
+
+
+RESTATEMENT_REPORT_SQL = restatement_report_sql()
 
 GROWTH_REPORT_JOB_SQL = ATTAINMENT_OVERALL_SQL
 EXIT_STATUS_JOB_SQL = EXIT_SUMMARY_SQL

@@ -23,14 +23,17 @@ TIERED = "Tiered"
 TYPICAL_ONLY = "Typ_not"
 
 
-def status_by_grade(status_cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def status_by_grade(
+    status_cells: DataFrame, policy: Policy = DEFAULT_POLICY, school: Sequence[str] = ("school",)
+) -> DataFrame:
     """Third- and top-quartile shares of every spring (subject, school, grade) with at least ``min_n`` scores.
 
     total counts every quartile, NULL included. label_loc stacks quartile 3 below 4:
     q3 share / 2 for quartile 3, q3 share (0 if absent) + q4 share / 2 for quartile 4.
+    The columns ``school`` tell schools apart.
     """
-    group = Window.partitionBy("subject", "school", "grade")
-    spring = status_cells.where(F.col("season") == SPRING).select("subject", "school", "grade", "quartile", "n")
+    group = Window.partitionBy("subject", *school, "grade")
+    spring = status_cells.where(F.col("season") == SPRING).select("subject", *school, "grade", "quartile", "n")
     upper = (
         spring.withColumn("total", F.sum("n").over(group))
         .where((F.col("total") >= policy.min_n) & F.col("quartile").isin(3, 4))
@@ -40,7 +43,7 @@ def status_by_grade(status_cells: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     half = F.col("percent") / F.lit(2)
     return upper.select(
         "subject",
-        "school",
+        *school,
         "grade",
         "quartile",
         "n",
@@ -51,11 +54,20 @@ def status_by_grade(status_cells: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
-def exit_status(status_cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def exit_status(
+    status_cells: DataFrame, policy: Policy = DEFAULT_POLICY, school: Sequence[str] = ("school",)
+) -> DataFrame:
     """:func:`status_by_grade` for the highest grade each (subject, school) still reports."""
-    by_grade = status_by_grade(status_cells, policy)
-    top = F.max("grade").over(Window.partitionBy("subject", "school"))
-    return by_grade.withColumn("_top", top).where(F.col("grade") == F.col("_top")).select(*EXIT_COLUMNS)
+    by_grade = status_by_grade(status_cells, policy, school)
+    top = F.max("grade").over(Window.partitionBy("subject", *school))
+    own = [c for c in school if c not in EXIT_COLUMNS]
+    return by_grade.withColumn("_top", top).where(F.col("grade") == F.col("_top")).select(*own, *EXIT_COLUMNS)
+
+
+def exit_status_by_district(status_cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`exit_status` with schools told apart by district, from cells that have a ``district``."""
+    shares = exit_status(status_cells, policy, ("district", "school"))
+    return shares.select("district", "school", "subject", *[c for c in EXIT_COLUMNS if c not in ("school", "subject")])
 
 
 def overall_rule(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -137,18 +149,24 @@ def district_attainment(growth_cells: DataFrame, policy: Policy = DEFAULT_POLICY
     return rates.select("subject", "n", "schools", "growth", "total")
 
 
-def attainment_by_quartile(growth_cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def attainment_by_quartile(
+    growth_cells: DataFrame, policy: Policy = DEFAULT_POLICY, skip_missing: bool = False
+) -> DataFrame:
     """Typical-goal rate per cohort and starting quartile (NULL quartile its own group).
 
-    n is the whole cohort's row count and gates it; label_loc = value + 0.05.
+    n is the whole cohort's row count and gates it; label_loc = value + 0.05. With
+    ``skip_missing`` only students whose goal could be judged count in the rate.
     """
     cohort = Window.partitionBy(*COHORT)
     groups = growth_cells.groupBy(*COHORT, "start_q").agg(
         F.sum("rows").alias("m"), F.sum("typical_ones").alias("ones"), F.sum("typical_known").alias("known")
     )
     groups = groups.withColumn("n", F.sum("m").over(cohort)).where(F.col("n") >= policy.min_n)
-    value = strict_rate(F.col("ones"), F.col("known"), F.col("m"))
-    label = F.when(value >= 0.1, percent_text(F.col("ones"), F.col("m"))).when(value.isNotNull(), F.lit(""))
+    if skip_missing:
+        value, of = known_rate(F.col("ones"), F.col("known")), F.col("known")
+    else:
+        value, of = strict_rate(F.col("ones"), F.col("known"), F.col("m")), F.col("m")
+    label = F.when(value >= 0.1, percent_text(F.col("ones"), of)).when(value.isNotNull(), F.lit(""))
     return groups.select(
         *COHORT,
         "start_q",

@@ -1,37 +1,50 @@
 """Reference SQL (DuckDB dialect) for the exit-status and growth reports, used to test the Spark plans."""
 
-from cohortlens.operators.scores_sql import STUDENT_GROWTH_SQL, TEST_STATUS_SQL
+from cohortlens.operators.scores_sql import STUDENT_GROWTH_SQL, TEST_STATUS_SQL, test_status_sql
 
 
 def _percent(ones: str, denominator: str, sep: str = "") -> str:
     return f"CAST(CAST(round_even(100 * {ones} / {denominator}, 0) AS INTEGER) AS VARCHAR) || '{sep}%'"
 
 
-STATUS_BY_GRADE_SQL = f"""
+def status_by_grade_sql(school: str = "school", status_sql: str = TEST_STATUS_SQL) -> str:
+    """Upper-quartile shares of every reported grade; ``school`` lists the columns that tell schools apart."""
+    return f"""
 WITH sp AS (
-    SELECT subject, school, grade, quartile, count(*) AS n
-    FROM ({TEST_STATUS_SQL}) ts WHERE season = 'Spring'
-    GROUP BY subject, school, grade, quartile
+    SELECT subject, {school}, grade, quartile, count(*) AS n
+    FROM ({status_sql}) ts WHERE season = 'Spring'
+    GROUP BY subject, {school}, grade, quartile
 ), t AS (
-    SELECT *, CAST(sum(n) OVER (PARTITION BY subject, school, grade) AS BIGINT) AS total FROM sp
+    SELECT *, CAST(sum(n) OVER (PARTITION BY subject, {school}, grade) AS BIGINT) AS total FROM sp
 ), u AS (
-    SELECT subject, school, grade, quartile, n, total, n / total AS percent
+    SELECT subject, {school}, grade, quartile, n, total, n / total AS percent
     FROM t WHERE total >= 15 AND quartile IN (3, 4)
 )
-SELECT subject, school, grade, quartile, n, total, percent,
+SELECT subject, {school}, grade, quartile, n, total, percent,
        CASE WHEN quartile = 3 THEN percent / 2
             ELSE coalesce(max(CASE WHEN quartile = 3 THEN percent END)
-                          OVER (PARTITION BY subject, school, grade), 0) + percent / 2 END AS label_loc,
+                          OVER (PARTITION BY subject, {school}, grade), 0) + percent / 2 END AS label_loc,
        {_percent("n", "total")} AS label
 FROM u
 """
 
-EXIT_STATUS_SQL = f"""
-SELECT subject, school, grade, quartile, n, total, percent, label_loc, label
-FROM (SELECT *, max(grade) OVER (PARTITION BY subject, school) AS top FROM ({STATUS_BY_GRADE_SQL}) x) y
+
+def exit_status_sql(school: str = "school", status_sql: str = TEST_STATUS_SQL) -> str:
+    return f"""
+SELECT subject, {school}, grade, quartile, n, total, percent, label_loc, label
+FROM (SELECT *, max(grade) OVER (PARTITION BY subject, {school}) AS top FROM ({status_by_grade_sql(school, status_sql)}) x) y
 WHERE grade = top
 """
 
+
+STATUS_BY_GRADE_SQL = status_by_grade_sql()
+EXIT_STATUS_SQL = exit_status_sql()
+
+EXIT_STATUS_BY_DISTRICT_SQL = f"""
+SELECT DistrictName AS district, school, subject, grade, quartile, n, total, percent, label_loc, label
+FROM ({exit_status_sql("DistrictName, school", test_status_sql(", DistrictName"))}) e
+"""
+
 OVERALL_RULE_SQL = (
     "((grade IN (0, 1, 2, 5) AND growth_season = 'Fall-to-Spring') "
     "OR (grade IN (3, 4, 6, 7, 8) AND growth_season = 'Spring-to-Spring'))"
@@ -77,7 +90,9 @@ SELECT a.subject, a.n, s.schools, a.growth, a.total
 FROM a JOIN s ON a.subject IS NOT DISTINCT FROM s.subject
 """
 
-ATTAINMENT_BY_QUARTILE_SQL = f"""
+def attainment_by_quartile_sql(skip_missing: bool = False) -> str:
+    value, of = ("CASE WHEN known > 0 THEN ones / known END", "known") if skip_missing else ("CASE WHEN known = m THEN ones / m END", "m")
+    return f"""
 WITH k AS (
     SELECT subject, school, grade, growth_season, start_q, count(*) AS m, count(met_typical) AS known,
            count(*) FILTER (WHERE met_typical = 1) AS ones
@@ -85,15 +100,19 @@ WITH k AS (
 ), c AS (
     SELECT *, CAST(sum(m) OVER (PARTITION BY subject, school, grade, growth_season) AS BIGINT) AS n FROM k
 ), v AS (
-    SELECT *, CASE WHEN known = m THEN ones / m END AS value FROM c WHERE n >= 15
+    SELECT *, {value} AS value FROM c WHERE n >= 15
 )
 SELECT subject, school, grade, growth_season, start_q, n, 'Typical' AS growth_type, value,
        value + CAST(0.05 AS DOUBLE) AS label_loc,
-       CASE WHEN value >= 0.1 THEN {_percent("ones", "m")} WHEN value IS NOT NULL THEN '' END AS label
+       CASE WHEN value >= 0.1 THEN {_percent("ones", of)} WHEN value IS NOT NULL THEN '' END AS label
 FROM v
 """
 
 
+ATTAINMENT_BY_QUARTILE_SQL = attainment_by_quartile_sql()
+ATTAINMENT_BY_QUARTILE_SKIP_MISSING_SQL = attainment_by_quartile_sql(skip_missing=True)
+
+
 def quartile_shift_sql(gated: bool = False) -> str:
     gate = "WHERE total >= 15" if gated else ""
     shares = ",\n       ".join(

@@ -7,7 +7,9 @@ the caller's norms by exact score; nothing is interpolated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import (
@@ -76,8 +78,13 @@ def kept_tests(export: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
-def score_records(export: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per kept export row with its four rebuilt season scores.
+def test_recency() -> Column:
+    """``taken``: orders the tests of a student by start date (NULL first), then export time, then test id."""
+    return F.struct("TestStartDate", "ExportedAt", "TestID").alias("taken")
+
+
+def score_records(export: DataFrame, policy: Policy = DEFAULT_POLICY, extra: Sequence[Column] = ()) -> DataFrame:
+    """One row per kept export row with its four rebuilt season scores, and ``extra`` export columns.
 
     fall = spring - fall-to-spring gain, winter = fall + fall-to-winter gain,
     prior = spring - spring-to-spring gain; a NULL (or overflowing) operand gives NULL.
@@ -95,6 +102,7 @@ def score_records(export: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
         F.try_add(fall, F.col("FallToWinterObservedGrowth")).alias("winter"),
         spring.alias("spring"),
         F.try_subtract(spring, F.col("SpringToSpringObservedGrowth")).alias("prior"),
+        *extra,
     )
 
 
@@ -136,16 +144,22 @@ def _season_row(season: str, score: str, prior: int):
     )
 
 
-def season_scores(export: DataFrame, norms: Norms, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def season_scores(
+    export: DataFrame, norms: Norms, policy: Policy = DEFAULT_POLICY, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Each kept export row as up to four season rows with the national percentile.
 
+    Columns ``extra`` of the export row go along with each of its season rows.
+
     Prior-spring rows get season 'Spring', prior_spring 1 and last year's grade, so they
     are looked up in last year's norms. Repeated export rows all count.
     """
+    records = score_records(export, policy, extra)
+    carried = [c for c in records.columns if c not in (*_IDS, "fall", "winter", "spring", "prior")]
     rows = (
-        score_records(export, policy)
-        .select(
+        records.select(
             *_IDS,
+            *carried,
             F.inline(
                 F.array(
                     _season_row(FALL, "fall", 0),
@@ -159,11 +173,14 @@ def season_scores(export: DataFrame, norms: Norms, policy: Policy = DEFAULT_POLI
         .withColumn("grade", shift_grade(F.col("grade"), F.col("prior_spring"), -1))
     )
     scored = rows.join(status_lookup(norms), ["grade", "subject", "rit", "season"], "left")
-    return scored.select(*SCORE_COLUMNS)
+    return scored.select(*SCORE_COLUMNS, *carried)
 
 
 def status_rows(scores: DataFrame) -> DataFrame:
-    """Season rows with the current grade restored, 'Prior Spring' named, and the quartile."""
+    """Season rows with the current grade restored, 'Prior Spring' named, and the quartile.
+
+    Columns beyond the scores' own are kept.
+    """
     prior = F.col("prior_spring") == 1
     return scores.select(
         "subject",
@@ -177,6 +194,7 @@ def status_rows(scores: DataFrame) -> DataFrame:
         "prior_spring",
         "npr",
         quartile(F.col("npr")).alias("quartile"),
+        *[c for c in scores.columns if c not in SCORE_COLUMNS],
     )
 
 

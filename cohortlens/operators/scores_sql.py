@@ -4,12 +4,14 @@ Each constant is a complete query over tables registered under their own names:
 assessment_export, status_norms, growth_norms and multipliers.
 """
 
-SEASON_SCORES_SQL = r"""
+def season_scores_sql(extra: str = "") -> str:
+    """Season scores; ``extra`` names more export columns to keep, each after a comma."""
+    return rf"""
 WITH rec AS (
     SELECT Discipline AS subject, SchoolName AS school,
            CASE WHEN Grade = 'K' THEN 0
                 ELSE TRY_CAST(NULLIF(regexp_extract(Grade, '^\s*([0-9]+)\s*$', 1), '') AS INTEGER) END AS grade,
-           StudentID AS student_id, StudentFirstName AS first_name, StudentLastName AS last_name,
+           StudentID AS student_id, StudentFirstName AS first_name, StudentLastName AS last_name{extra},
            TestRITScore - FallToSpringObservedGrowth AS fall,
            TestRITScore - FallToSpringObservedGrowth + FallToWinterObservedGrowth AS winter,
            TestRITScore AS spring,
@@ -19,38 +21,51 @@ WITH rec AS (
 ), kept AS (
     SELECT * FROM rec WHERE grade <= 8
 ), long AS (
-    SELECT subject, school, grade, student_id, first_name, last_name, 'Fall' AS season, fall AS rit, 0 AS prior_spring
+    SELECT subject, school, grade, student_id, first_name, last_name{extra}, 'Fall' AS season, fall AS rit, 0 AS prior_spring
     FROM kept WHERE fall IS NOT NULL
     UNION ALL
-    SELECT subject, school, grade, student_id, first_name, last_name, 'Winter', winter, 0 FROM kept WHERE winter IS NOT NULL
+    SELECT subject, school, grade, student_id, first_name, last_name{extra}, 'Winter', winter, 0 FROM kept WHERE winter IS NOT NULL
     UNION ALL
-    SELECT subject, school, grade, student_id, first_name, last_name, 'Spring', spring, 0 FROM kept WHERE spring IS NOT NULL
+    SELECT subject, school, grade, student_id, first_name, last_name{extra}, 'Spring', spring, 0 FROM kept WHERE spring IS NOT NULL
     UNION ALL
-    SELECT subject, school, grade - 1, student_id, first_name, last_name, 'Spring', prior, 1 FROM kept WHERE prior IS NOT NULL
+    SELECT subject, school, grade - 1, student_id, first_name, last_name{extra}, 'Spring', prior, 1 FROM kept WHERE prior IS NOT NULL
 )
 SELECT l.subject, l.school, l.grade, l.student_id, l.first_name, l.last_name, l.season, l.rit, l.prior_spring,
-       n.NPR AS npr
+       n.NPR AS npr{extra}
 FROM long l
 LEFT JOIN status_norms n ON n.Grade = l.grade AND n.Subject = l.subject AND n.RIT = l.rit AND n.Season = l.season
 """
 
-STATUS_ROWS_SQL = f"""
+
+SEASON_SCORES_SQL = season_scores_sql()
+
+
+def status_rows_sql(extra: str = "") -> str:
+    return f"""
 SELECT subject, school, CASE WHEN prior_spring = 1 THEN grade + 1 ELSE grade END AS grade,
        student_id, first_name, last_name,
        CASE WHEN prior_spring = 1 THEN 'Prior Spring' ELSE season END AS season,
-       rit, prior_spring, npr, CAST(ceil(npr / 25.0) AS INTEGER) AS quartile
-FROM ({SEASON_SCORES_SQL}) ss
+       rit, prior_spring, npr, CAST(ceil(npr / 25.0) AS INTEGER) AS quartile{extra}
+FROM ({season_scores_sql(extra)}) ss
 """
 
-TEST_STATUS_SQL = f"""
-WITH s AS ({STATUS_ROWS_SQL}),
+
+STATUS_ROWS_SQL = status_rows_sql()
+
+
+def test_status_sql(extra: str = "") -> str:
+    return f"""
+WITH s AS ({status_rows_sql(extra)}),
 g AS (SELECT grade, subject, season, count(*) AS n_tested FROM s GROUP BY grade, subject, season)
 SELECT s.subject, s.school, s.grade, s.student_id, s.first_name, s.last_name, s.season, s.rit, s.prior_spring,
-       s.npr, s.quartile, g.n_tested
+       s.npr, s.quartile, g.n_tested{extra}
 FROM s JOIN g ON s.grade = g.grade AND s.subject IS NOT DISTINCT FROM g.subject AND s.season = g.season
 WHERE g.n_tested >= 15
 """
 
+
+TEST_STATUS_SQL = test_status_sql()
+
 GROWTH_STARTS_SQL = f"""
 SELECT s.subject, s.school, CASE WHEN s.prior_spring = 1 THEN s.grade + 1 ELSE s.grade END AS grade, s.student_id,
        CASE WHEN s.season = 'Fall' THEN 'Fall-to-Spring' WHEN s.season = 'Spring' THEN 'Spring-to-Spring' END

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_POLICY, Policy
 from cohortlens.operators import cells, scores
@@ -96,6 +96,16 @@ class District:
         gated = cells.apply_gate(self.status_rows, self.status_totals, scores.STATUS_GATE, self.gate_bound, self.policy)
         return gated.select(*scores.STATUS_COLUMNS)
 
+    @cached_property
+    def dated_test_status(self) -> DataFrame:
+        """Test status with ``taken``, which tells the latest of a student's tests."""
+        return self.status_with(scores.test_recency())
+
+    def status_with(self, *extra: Column) -> DataFrame:
+        """Test status with columns of the export row that each score comes from."""
+        rows = scores.status_rows(scores.season_scores(self.export, self.norms, self.policy, extra))
+        return cells.apply_gate(rows, self.status_totals, scores.STATUS_GATE, self.gate_bound, self.policy)
+
     @cached_property
     def growth_rows(self) -> DataFrame:
         """Student growth before the size gate."""

@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators import approx as approx_ops
-from cohortlens.operators import checks, exports, reports, views
+from cohortlens.operators import cells, checks, exports, outlook, reports, views
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import jobs
 from cohortlens.plans.district import District
@@ -85,8 +86,8 @@ def test_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide per-student download; fails when a student has two rows for one season."""
-    return exports.student_summary(load_district(spark, tables_dir).test_status)
+    """Wide per-student download; of repeated tests the latest counts."""
+    return exports.student_summary(load_district(spark, tables_dir).dated_test_status)
 
 
 def school_growth(spark: SparkSession, tables_dir: str, school: str | None = None) -> DataFrame:
@@ -102,6 +103,13 @@ def exit_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.exit_status(load_district(spark, tables_dir).status_cells)
 
 
+def exit_status_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exit status with schools of the same name in two districts kept apart."""
+    district = load_district(spark, tables_dir)
+    rows = district.status_with(F.col("DistrictName").alias("district"))
+    return reports.exit_status_by_district(cells.status_cells(rows, ("district",)))
+
+
 def status_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Third- and top-quartile shares of every reported grade, per school and subject."""
     return reports.status_by_grade(load_district(spark, tables_dir).status_cells)
@@ -127,6 +135,11 @@ def attainment_by_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.attainment_by_quartile(load_district(spark, tables_dir).growth_cells)
 
 
+def attainment_by_quartile_skip_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical-goal rate per starting quartile, counting only students whose goal could be judged."""
+    return reports.attainment_by_quartile(load_district(spark, tables_dir).growth_cells, skip_missing=True)
+
+
 def district_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attainment per subject pooling every school, with the number of schools."""
     return reports.district_attainment(load_district(spark, tables_dir).growth_cells)
@@ -297,7 +310,7 @@ def _csv_round_trip(spark: SparkSession, df: DataFrame, name: str, partition_by=
 
 
 def student_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide student summary as a CSV download, read back (fails like the summary itself)."""
+    """The wide student summary as a CSV download, read back."""
     return _csv_round_trip(spark, student_summary(spark, tables_dir), "student_summary")
 
 
@@ -322,11 +335,45 @@ def export_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_batch(spark, export, table, 1)
 
 
+def current_district(spark: SparkSession, tables_dir: str, before: str | None = None) -> District:
+    """A district scored on the latest version of each test, as far as exported before a time."""
+    export = load_export(spark, tables_dir)
+    if before:
+        export = export.where(F.col("ExportedAt") < F.to_timestamp(F.lit(before)))
+    return District(checkpointed(latest_versions(export)), load_norms(spark, tables_dir))
+
+
 def attainment_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall attainment on the latest version of each test."""
-    current = latest_versions(load_export(spark, tables_dir))
-    district = District(current, load_norms(spark, tables_dir))
-    return reports.attainment_overall(district.growth_cells)
+    return reports.attainment_overall(current_district(spark, tables_dir).growth_cells)
+
+
+def student_summary_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide student summary on the latest version of each test, as a CSV download, read back."""
+    summary = exports.student_summary(current_district(spark, tables_dir).dated_test_status)
+    return _csv_round_trip(spark, summary, "student_summary_current")
+
+
+def next_spring_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's typical and tiered target score for next spring."""
+    district = current_district(spark, tables_dir)
+    return outlook.next_spring_goals(district.export, district.norms)
+
+
+def school_success_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schools on track in growth and exit status, in both mathematics and reading."""
+    district = current_district(spark, tables_dir)
+    return outlook.school_success(district.growth_cells, reports.exit_status(district.status_cells))
+
+
+def restatement_report(spark: SparkSession, tables_dir: str, published: str = "2026-06-20T00:00:00Z") -> DataFrame:
+    """How exports since the publication time changed each school's growth and exit results."""
+    results = []
+    for before in (published, None):
+        district = current_district(spark, tables_dir, before)
+        growth = reports.attainment_overall(district.growth_cells, skip_missing=True)
+        results.append(outlook.published_results(growth, reports.exit_status(district.status_cells)))
+    return outlook.restatement_report(*results)
 
 
 # Whole-district jobs.

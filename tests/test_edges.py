@@ -56,7 +56,7 @@ def test_null_student_id_finds_its_spring_score(spark):
     assert [(r["start_rit"], r["end_rit"]) for r in lone] == [(170, 190)]
 
 
-def test_repeated_record_multiplies_growth_and_fails_the_summary(spark):
+def test_repeated_record_multiplies_growth_but_not_the_summary(spark):
     def repeat(rows):
         rows.append(dict(rows[0]))
 
@@ -64,8 +64,7 @@ def test_repeated_record_multiplies_growth_and_fails_the_summary(spark):
     assert d.student_growth.count() == 23
     assert d.student_growth.where(F.col("student_id") == "0001").count() == 4
     assert d.student_growth_own_record.count() == 21
-    with pytest.raises(Exception, match="two rows for one season"):
-        exports.student_summary(d.test_status).collect()
+    assert exports.student_summary(d.dated_test_status).where(F.col("student_id") == "0001").count() == 1
 
 
 def test_consecutive_grades_cross_match_prior_springs(spark):

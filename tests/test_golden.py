@@ -99,6 +99,6 @@ def test_quartile_transitions_in_order(golden_district):
 
 
 def test_student_summary(golden_district):
-    summary = exports.student_summary(golden_district.test_status)
+    summary = exports.student_summary(golden_district.dated_test_status)
     assert summary.count() == 20
     assert summary.where("ps_rit IS NOT NULL OR ps_npr IS NOT NULL").count() == 0

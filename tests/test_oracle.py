@@ -15,6 +15,17 @@ CASES = {
     "student_growth": (q.student_growth, scores_sql.STUDENT_GROWTH_SQL),
     "student_growth_own_record": (q.student_growth_own_record, scores_sql.STUDENT_GROWTH_OWN_RECORD_SQL),
     "test_export": (q.test_export, exports_sql.TEST_EXPORT_SQL),
+    "student_summary": (q.student_summary, exports_sql.STUDENT_SUMMARY_SQL),
+    "student_summary_csv": (q.student_summary_csv, exports_sql.STUDENT_SUMMARY_SQL),
+    "student_summary_current": (q.student_summary_current, exports_sql.STUDENT_SUMMARY_CURRENT_SQL),
+    "next_spring_goals": (q.next_spring_goals, exports_sql.NEXT_SPRING_GOALS_SQL),
+    "school_success_check": (q.school_success_check, exports_sql.SCHOOL_SUCCESS_CHECK_SQL),
+    "restatement_report": (q.restatement_report, exports_sql.RESTATEMENT_REPORT_SQL),
+    "exit_status_by_district": (q.exit_status_by_district, reports_sql.EXIT_STATUS_BY_DISTRICT_SQL),
+    "attainment_by_quartile_skip_missing": (
+        q.attainment_by_quartile_skip_missing,
+        reports_sql.ATTAINMENT_BY_QUARTILE_SKIP_MISSING_SQL,
+    ),
     "school_growth": (q.school_growth, views_sql.SCHOOL_GROWTH_SQL),
     "exit_status": (q.exit_status, reports_sql.EXIT_STATUS_SQL),
     "status_by_grade": (q.status_by_grade, reports_sql.STATUS_BY_GRADE_SQL),
@@ -66,6 +77,13 @@ ODD_CASES = [
     "test_status",
     "student_growth",
     "student_growth_own_record",
+    "student_summary",
+    "student_summary_current",
+    "next_spring_goals",
+    "school_success_check",
+    "restatement_report",
+    "exit_status_by_district",
+    "attainment_by_quartile_skip_missing",
     "exit_status",
     "attainment_overall",
     "attainment_overall_skip_missing",
@@ -94,8 +112,3 @@ def test_matches_reference_sql(spark, small_dir, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     query, sql = CASES[name]
     support.assert_same_rows(query(spark, odd_dir), sql, odd_dir)
-
-
-def test_student_summary_fails_on_repeated_records(spark, small_dir):
-    with pytest.raises(Exception, match="two rows for one season"):
-        q.student_summary(spark, small_dir).collect()
