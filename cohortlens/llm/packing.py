@@ -23,6 +23,8 @@ from cohortlens.llm.words import slices
 
 #: Characters of text in a shard; a longer document makes a shard by itself or with others.
 SHARD_CHARS = 8 << 20
+#: Pieces of text whose ids a worker keeps, some 300 MB. Asking for ids is most of the work.
+KEPT_PIECES = 1_500_000
 K1, B = 1.2, 0.75
 #: A word that more than this share of a shard's documents hold tells them apart no more.
 MAX_DOCUMENT_SHARE = 0.1
@@ -122,7 +124,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, w
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer)
+        tokens = encoder(tokenizer, KEPT_PIECES)
         base = TaskContext.get().partitionId() << 33
         for batch in batches:
             doc_ids, texts = (column.to_pylist() for column in batch.columns)

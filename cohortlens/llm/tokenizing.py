@@ -15,7 +15,7 @@ from itertools import chain
 
 import numpy as np
 
-#: Pieces whose ids a Python worker keeps, some 150 bytes each.
+#: Pieces whose ids a Python worker keeps unless told otherwise, some 200 bytes each.
 KEPT_PIECES = 600_000
 
 #: Places where a text can be cut: the space stays with the word after it.
@@ -32,9 +32,9 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> "Encoder":
+def encoder(definition: str, kept: int = KEPT_PIECES) -> "Encoder":
     """The worker's encoder for this tokenizer; tasks that follow one another share it."""
-    return Encoder(definition)
+    return Encoder(definition, kept)
 
 
 class Pieces(dict):
@@ -84,7 +84,8 @@ class Pieces(dict):
 class Encoder(Pieces):
     """Token ids of texts; ``begin`` and ``size`` say where a piece's ids stand in ``ids``."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept: int = KEPT_PIECES):
+        self.kept = kept
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
@@ -107,7 +108,7 @@ class Encoder(Pieces):
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
-        if len(self) > KEPT_PIECES:
+        if len(self) > self.kept:
             self.reset()
         numbers = [self.numbers(text) for text in texts]
         if self.fresh:
