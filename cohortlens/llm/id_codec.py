@@ -37,7 +37,7 @@ def _shares() -> tuple[np.ndarray, np.ndarray]:
 class _Model:
     second, first = _shares()
 
-    def __init__(self, lanes: int, vocabulary: int):
+    def __init__(self, lanes: int, vocabulary: int, reading: bool):
         self.lanes, self.width = lanes, vocabulary + 1
         lane = np.arange(lanes, dtype=np.int64)
         self.by_id, self.by_slot, self.by_hash = lane * self.width, lane << _SLOTS, lane << _HASH
@@ -45,7 +45,8 @@ class _Model:
         #: Of each id in each lane: begin << 16 | size of its slots; 0 if it is new.
         self.table = np.zeros(lanes * self.width, np.uint32)
         self.table[self.by_id + vocabulary] = 1 << _SLOTS
-        self.slots = np.full(lanes << _SLOTS, vocabulary, np.uint32)
+        #: The other way round, which only reading needs: the id of each slot.
+        self.slots = np.full(lanes << _SLOTS, vocabulary, np.uint32) if reading else None
         self.order1 = np.zeros(lanes << _HASH, np.int64)
         self.order2 = np.zeros(lanes << _HASH, np.int64)
         self.last = self.before = np.zeros(lanes, np.int64)
@@ -91,7 +92,9 @@ class _Model:
         before = np.cumsum(total) - total
         self.table[used] = (ends - sizes - before[lane]) << 16 | sizes
         self.table[self.by_id + self.width - 1] = total << 16 | ((1 << _SLOTS) - total)
-        # Each slot's id; the escape has the slots left over at the end of a lane.
+        if self.slots is None:
+            return
+        # The escape has the slots left over at the end of a lane.
         owners = np.concatenate([used - self.by_id[lane], np.full(self.lanes, self.width - 1)])
         order = np.argsort(np.concatenate([lane, np.arange(self.lanes)]), kind="stable")
         self.slots = np.repeat(owners[order].astype(np.uint32), np.concatenate([sizes, (1 << _SLOTS) - total])[order])
@@ -115,7 +118,7 @@ def compress(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     rows = np.zeros(lanes * steps, np.int64)
     rows[: len(ids)] = ids
     rows = np.ascontiguousarray(rows.reshape(lanes, steps).T)
-    model, counted, recount = _Model(lanes, vocabulary), 0, _recount_at(steps)
+    model, counted, recount = _Model(lanes, vocabulary, reading=False), 0, _recount_at(steps)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48, np.int64)
     words, sent = [], []
     each = (1 << _TOTAL) // vocabulary
@@ -170,7 +173,7 @@ def restore(blocks: list[bytes], n: int, vocabulary: int) -> np.ndarray:
     code = words[at] << 32 | words[at + 1] << 16 | words[at + 2]
     at = at + 3
     last_word = len(words) - 1
-    model, counted, recount = _Model(lanes, vocabulary), 0, _recount_at(steps)
+    model, counted, recount = _Model(lanes, vocabulary, reading=True), 0, _recount_at(steps)
     span = np.full(lanes, 1 << 48, np.int64)
     rows = np.empty((steps, lanes), np.int64)
     each = (1 << _TOTAL) // vocabulary
