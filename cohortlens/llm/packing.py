@@ -1,6 +1,7 @@
 """Packs documents into training sequences so that neighbours in a sequence share their topic.
 
-Each task splits its documents into shards and builds a BM25 index of every shard. A document
+Documents on related topics are first brought together over the whole corpus. Each task splits
+those it gets into shards and builds a BM25 index of every shard. A document
 fills windows until its last part leaves room; the index then returns the documents most like it
 that aren't used yet, and they fill the window in that order. A document that doesn't fit is cut,
 and its rest begins the next window. So windows are full, and what is left at the end of a shard
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tokenizing import encoder, text_groups
+from cohortlens.llm.topics import gathered
 from cohortlens.llm.words import slices
 
 #: Characters of text in a shard; a longer document makes a shard by itself or with others.
@@ -109,6 +111,19 @@ def fill(index: Bm25, sizes: np.ndarray, window: int) -> Iterator[tuple[int, int
                 sequence, offset, size = sequence + 1, 0, 1 << left.bit_length() >> 1
 
 
+def _shard_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are large enough for a shard, where there are so many."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SHARD_CHARS:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, with_ids: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``window`` ids.
 
@@ -120,13 +135,13 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, w
     of two (for a window that is one itself).
 
     Rows with equal or null ids are packed each for itself. An empty table gives an empty result.
-    Sequence ids depend on how Spark splits the input, but not on which executor runs a task.
+    Sequence ids depend on how Spark deals out the documents, but not on which executor runs a task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer, KEPT_PIECES)
         base = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in _shard_batches(batches):
             doc_ids, texts = (column.to_pylist() for column in batch.columns)
             for begin, end in text_groups(texts, SHARD_CHARS):
                 ids, sizes = [], []
@@ -151,4 +166,5 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, w
                 base += int(sequence.max()) + 1
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, PIECES + ", ids binary" * with_ids)
+    # Ranges of keys differ in size, so most parts are to be a little smaller than a shard.
+    return gathered(texts, SHARD_CHARS * 3 // 4).mapInArrow(run, PIECES + ", ids binary" * with_ids)
