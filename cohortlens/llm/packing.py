@@ -28,14 +28,18 @@ SHARD_CHARS = 8 << 20
 #: Pieces of text whose ids a worker keeps, some 300 MB. Asking for ids is most of the work.
 KEPT_PIECES = 1_500_000
 K1, B = 1.2, 0.75
-#: A word that more than this share of a shard's documents hold tells them apart no more.
-MAX_DOCUMENT_SHARE = 0.1
+#: Words that more than this share of a shard's documents hold have a row of weights for all of them.
+MAX_LISTED_SHARE = 0.1
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class Bm25:
-    """An inverted index of a shard: the documents of each word, with their weights."""
+    """An index of a shard: the documents of each word, with their weights.
+
+    Most words list their documents. Frequent ones have a weight for every document instead, which
+    is faster to add up; without them, nothing would link the documents of a large group.
+    """
 
     def __init__(self, texts: pa.Array):
         hashes, counts = [], []
@@ -48,16 +52,25 @@ class Bm25:
         pairs, times = np.unique(inverse * n + np.repeat(np.arange(n), lengths), return_counts=True)
         word, doc = pairs // n, pairs % n
         held_by = np.bincount(word, minlength=len(words))
-        telling = held_by[word] <= max(2, MAX_DOCUMENT_SHARE * n)
-        telling &= held_by[word] > 1
-        word, doc, times = word[telling], doc[telling], times[telling]
         rarity = np.log(1 + (n - held_by + 0.5) / (held_by + 0.5))
         length = 1 - B + B * lengths / max(lengths.mean(), 1)
-        self.n, self.docs = n, doc
-        self.weights = rarity[word] * times * (K1 + 1) / (times + K1 * length[doc])
+        weights = rarity[word] * times * (K1 + 1) / (times + K1 * length[doc])
+        frequent = held_by > max(2, MAX_LISTED_SHARE * n)
+        # A word of one document links it to no other.
+        listed, full = ~frequent[word] & (held_by[word] > 1), frequent[word]
+        row = np.cumsum(frequent) - 1
+        self.rows = np.zeros((int(frequent.sum()), n), np.float32)
+        self.rows[row[word[full]], doc[full]] = weights[full]
+        self.rows_of = self._by_document(row[word[full]], doc[full], n)
+        word, doc = word[listed], doc[listed]
+        self.n, self.docs, self.weights = n, doc, weights[listed]
         self.begin = np.searchsorted(word, np.arange(len(words) + 1))
-        by_doc = np.argsort(doc, kind="stable")
-        self.words_of = np.split(word[by_doc], np.searchsorted(doc[by_doc], np.arange(1, n)))
+        self.words_of = self._by_document(word, doc, n)
+
+    @staticmethod
+    def _by_document(words: np.ndarray, docs: np.ndarray, n: int) -> list[np.ndarray]:
+        order = np.argsort(docs, kind="stable")
+        return np.split(words[order], np.searchsorted(docs[order], np.arange(1, n)))
 
     def scores(self, doc: int) -> np.ndarray:
         """How well each document of the shard matches the words of this one."""
@@ -65,7 +78,7 @@ class Bm25:
         begin, size = self.begin[words], self.begin[words + 1] - self.begin[words]
         ends = np.cumsum(size)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + size, size)
-        return np.bincount(self.docs[at], self.weights[at], self.n)
+        return np.bincount(self.docs[at], self.weights[at], self.n) + self.rows[self.rows_of[doc]].sum(0)
 
 
 def fill(index: Bm25, sizes: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:
