@@ -3,15 +3,18 @@
 The automaton accepts every run of words that occurs in any wording. Reading a text, it tells at
 each word how long a run that ends there is known (the matching statistics). Runs that can't be
 continued are matches; matches in the order of a wording are chained, and the share of the
-wording that a chain covers is its score.
+wording that a chain covers is its score. Licences share much of their text: where chains of
+several wordings overlap, the one that explains the text best is found.
 
-Only runs of words from the wordings can match, so a task finds those runs with array operations
-and lets the automaton read nothing else.
+A match consists of runs of MIN_MATCH words that a wording has, so a task finds those with array
+operations and lets the automaton read nothing else.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -93,19 +96,55 @@ class SuffixAutomaton:
             yield len(words), length, state
 
 
-def covered(found: Sequence[tuple[int, int, int]], places: Sequence[set[tuple[int, int]]]) -> dict[int, int]:
-    """The words of each sequence that the best chain of matches (end in the text, length, state) covers."""
-    best: dict[int, int] = {}
-    chains: dict[int, tuple[int, int, int]] = {}
-    for end, length, state in found:
+@lru_cache(maxsize=1)
+def _automaton(sequences: tuple[tuple[int, ...], ...]) -> SuffixAutomaton:
+    """The worker's automaton for these wordings; tasks that follow one another share it."""
+    return SuffixAutomaton(sequences)
+
+
+class Found(NamedTuple):
+    """A wording in a text, from word ``start`` to before word ``end``, with so many of its words."""
+
+    number: int
+    start: int
+    end: int
+    covered: int
+
+
+def chained(matches: Sequence[tuple[int, int, int]], places: Sequence[set[tuple[int, int]]]) -> list[Found]:
+    """The best chain from each start in the text, of matches (end in the text, length, state).
+
+    A match extends a chain at one place of the wording, and no word of either counts twice.
+    """
+    best: dict[tuple[int, int], Found] = {}
+    chains: dict[int, list[tuple[int, int, int, int]]] = {}
+    for end, length, state in matches:
+        longer: dict[int, list[tuple[int, int, int, int]]] = {}
         for number, place in sorted(places[state]):
-            text_end, sequence_end, total = chains.get(number, (-MAX_GAP - 1, 0, 0))
-            new = min(length, place - sequence_end)
-            if new <= 0 or end - length - text_end > MAX_GAP:
-                total, new = 0, length
-            chains[number] = (end, place, total + new)
-            best[number] = max(best.get(number, 0), total + new)
-    return best
+            total, start = length, end - length
+            for text_end, sequence_end, so_far, begin in chains.get(number, ()):
+                new = min(length, place - sequence_end, end - text_end)
+                if new > 0 and so_far + new > total and end - length - text_end <= MAX_GAP:
+                    total, start = so_far + new, begin
+            longer.setdefault(number, []).append((end, place, total, start))
+            if (number, start) not in best or best[number, start].covered < total:
+                best[number, start] = Found(number, start, end, total)
+        for number, more in longer.items():
+            chains[number] = [x for x in chains.get(number, ()) if end - length - x[0] <= MAX_GAP] + more
+    return list(best.values())
+
+
+def explained(found: Sequence[Found], sizes: Sequence[int]) -> list[Found]:
+    """Wordings that are covered for the most part, none over another that has more words there and lacks fewer."""
+    kept: list[Found] = []
+    enough = (x for x in found if x.covered >= MIN_COVERED * sizes[x.number])
+    for x in sorted(enough, key=lambda x: (sizes[x.number] - 2 * x.covered, x)):
+        if all(x.end <= y.start or y.end <= x.start for y in kept):
+            kept.append(x)
+    return sorted(kept, key=lambda x: x.start)
+
+
+_SPANS = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("covered", pa.float64())]))
 
 
 def _hashes(texts: Sequence[str]) -> list[np.ndarray]:
@@ -119,7 +158,8 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Words are runs of digits, letters and characters beyond ASCII, with A to Z in lower case.
     n_base counts the places where a phrase's words stand side by side, first_word and last_word
     are the first and last of them (words are counted from 0; null without a place), base_labels
-    their labels. labels also has those of wordings that the text covers for the most part, and
+    their labels. wordings lists the wordings that the text covers for the most part: label, first
+    and last word, and covered share. labels has their labels and those of phrases outside them.
     score is the largest covered share of a wording, or PHRASE_SCORE for a phrase alone.
 
     Null and empty texts have no words and a score of 0. Only the two named columns are read; rows
@@ -130,8 +170,19 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     wanted = [np.searchsorted(known, h).tolist() for h in _hashes([p for p, _ in phrases])]
     sizes, names, phrase_names = [len(x) for x in numbered], [name for name, _ in templates], [name for _, name in phrases]
 
+    sequences = tuple(map(tuple, numbered))
+
+    def runs(words: np.ndarray) -> np.ndarray:
+        """A number for every MIN_MATCH words in a row; others may share it, which costs only time."""
+        out = np.zeros(max(len(words) - MIN_MATCH + 1, 0), np.uint64)
+        for k in range(MIN_MATCH):
+            out = out * np.uint64(len(known) + 1) + words[k : k + len(out)].astype(np.uint64)
+        return out
+
+    known_runs = np.unique(np.concatenate([runs(np.array(x)) for x in numbered]))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = SuffixAutomaton(numbered)
+        automaton = _automaton(sequences)
         for batch in batches:
             for part in slices(batch.column(1), LETTERS):
                 n, total = len(part.rows), len(part.hashes)
@@ -141,6 +192,7 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
                 count, low, high = np.zeros(n, np.int64), np.full(n, total), np.full(n, -1)
                 base: list[set[str]] = [set() for _ in range(n)]
+                named: dict[int, list[tuple[int, int, str]]] = {}
                 for phrase, name in zip(wanted, phrase_names, strict=True):
                     at = np.flatnonzero(words[: max(total - len(phrase) + 1, 0)] == phrase[0])
                     for k, word in enumerate(phrase[1:], 1):
@@ -149,27 +201,32 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     count += np.bincount(owner[at], minlength=n)
                     np.minimum.at(low, owner[at], at)
                     np.maximum.at(high, owner[at], at)
-                    for i in np.unique(owner[at]).tolist():
+                    for i, a in zip(owner[at].tolist(), at.tolist(), strict=True):
                         base[i].add(name)
+                        named.setdefault(i, []).append((a, a + len(phrase), name))
 
-                labels = [set(x) for x in base]
                 score = np.array([PHRASE_SCORE * bool(x) for x in base])
-                # Runs of known words within a document, long enough to hold a match.
-                inside = words >= 0
-                breaks = np.flatnonzero(np.diff(inside, prepend=False, append=False) | np.isin(np.arange(total + 1), part.first))
-                begin, end = breaks[:-1], breaks[1:]
-                long = inside[begin] & (end - begin >= MIN_MATCH) if total else np.empty(0, bool)
+                at = np.flatnonzero(np.isin(runs(words), known_runs)) if total else np.empty(0, np.int64)
+                at = at[(owner[at] == owner[at + MIN_MATCH - 1]) & (np.minimum.reduce([words[at + k] for k in range(MIN_MATCH)]) >= 0)]
+                breaks = np.flatnonzero((np.diff(at) > 1) | (np.diff(owner[at]) > 0)) + 1
                 found: dict[int, list[tuple[int, int, int]]] = {}
-                for a, b in zip(begin[long].tolist(), end[long].tolist(), strict=True):
-                    for at, length, state in automaton.matches(words[a:b].tolist()):
+                for run in np.split(at, breaks) if len(at) else []:
+                    a, b = int(run[0]), int(run[-1]) + MIN_MATCH
+                    for end, length, state in automaton.matches(words[a:b].tolist()):
                         if length >= MIN_MATCH:
-                            found.setdefault(int(owner[a]), []).append((a + at, length, state))
+                            found.setdefault(int(owner[a]), []).append((a + end, length, state))
+                wordings: list[list[Found]] = [[] for _ in range(n)]
                 for i, matches in found.items():
-                    for number, size in covered(matches, automaton.places).items():
-                        share = size / sizes[number]
-                        score[i] = max(score[i], min(share, 1.0))
-                        if share >= MIN_COVERED:
-                            labels[i].add(names[number])
+                    chains = chained(matches, automaton.places)
+                    score[i] = max(score[i], *(x.covered / sizes[x.number] for x in chains))
+                    wordings[i] = explained(chains, sizes)
+                labels = [{names[x.number] for x in own} for own in wordings]
+                for i, phrases_of in named.items():
+                    labels[i] |= {name for a, b, name in phrases_of if not any(x.start <= a and b <= x.end for x in wordings[i])}
+                spans = [
+                    [{"label": names[x.number], "first_word": x.start - first, "last_word": x.end - 1 - first, "covered": x.covered / sizes[x.number]} for x in own]
+                    for own, first in zip(wordings, part.first.tolist(), strict=False)
+                ]
 
                 none = pa.array(count == 0)
                 joined = [pa.array([",".join(sorted(x)) for x in y]) for y in (base, labels)]
@@ -182,11 +239,12 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         pa.array(high - part.first[:-1], mask=none.to_numpy(False)),
                         *joined,
                         pa.array(score),
+                        pa.array(spans, _SPANS),
                     ],
-                    ["id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"],
+                    ["id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "wordings"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    schema = f"id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, wordings array<struct<label string, first_word long, last_word long, covered double>>"
     return texts.mapInArrow(scan, schema).withColumnRenamed("id", id_col)

@@ -78,7 +78,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document states."""
-    return licenses.license_spans(documents(spark, folder))
+    return licenses.license_spans(documents(spark, folder)).withColumn("wordings", F.to_json("wordings"))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
