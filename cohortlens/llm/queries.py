@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm import clustering
 from cohortlens.llm import exact_dedup as exact
 from cohortlens.llm import language_model as model
 from cohortlens.llm import licenses, mixing
 from cohortlens.llm import near_dedup as near
 from cohortlens.llm import packing
 from cohortlens.llm import personal_data as personal
-from cohortlens.llm import quality
+from cohortlens.llm import quality, repeats
 from cohortlens.llm import token_counts as counts
 from cohortlens.llm import token_files as files
 from cohortlens.llm.tokenizing import tokenizer_json
@@ -90,3 +91,28 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document under a model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return model.score_texts(documents(spark, folder), train=~held_out)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings of 64 components."""
+    return clustering.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), dims=64)
+
+
+def repeat_report(docs: DataFrame) -> DataFrame:
+    """Per document its longest periodic run, and digests of all its runs and of the text without the repeats."""
+    found = repeats.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    listed = F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("")
+    found = found.withColumns({"longest": longest, "listed": listed})
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.col("listed").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+        "n_words",
+    )
