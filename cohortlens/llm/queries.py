@@ -10,7 +10,7 @@ from cohortlens.llm import exact_dedup as exact
 from cohortlens.llm import language_model as model
 from cohortlens.llm import licenses, mixing
 from cohortlens.llm import near_dedup as near
-from cohortlens.llm import packing
+from cohortlens.llm import packing, passages
 from cohortlens.llm import personal_data as personal
 from cohortlens.llm import quality, repeats
 from cohortlens.llm import token_counts as counts
@@ -93,6 +93,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return model.score_texts(documents(spark, folder), train=~held_out)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that the corpus repeats."""
+    return passages.remove_repeated_passages(documents(spark, folder), length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight clusters of the embeddings of 64 components."""
     return clustering.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), dims=64)

@@ -16,32 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.suffixes import suffix_order
 from cohortlens.llm.words import mix, shingles, slices
 
 
-def suffix_order(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Word positions in the order of the texts that start there; ``ends`` tells where each one's text ends.
-
-    Sorted by one word, then by twice as many each time; only ties are sorted again.
-    """
-    n = len(words)
-    order = np.argsort(words, kind="stable")
-    open_slots, key = np.arange(n), words[order].astype(np.int64)
-    rank, step = np.zeros(n + 1, np.int64), 1
-    while True:
-        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
-        rank[order[open_slots]] = np.maximum.accumulate(np.where(new[:-1], open_slots + 1, 0))
-        open_slots = open_slots[~(new[:-1] & new[1:])]
-        if not len(open_slots):
-            return order
-        at = order[open_slots]
-        after = at + step
-        key = rank[at] * (n + 1) + np.where(after < ends[at], rank[np.minimum(after, n)], 0)
-        by = np.argsort(key, kind="stable")
-        order[open_slots], key = at[by], key[by]
-        step *= 2
-
-
 def common_words(words: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
     """How many words each suffix shares with the one before it in order; fewer than ``least`` count as none."""
     n = len(words)
