@@ -159,7 +159,7 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     n_base counts the places where a phrase's words stand side by side, first_word and last_word
     are the first and last of them (words are counted from 0; null without a place), base_labels
     their labels. wordings lists the wordings that the text covers for the most part: label, first
-    and last word, and covered share. labels has their labels and those of phrases outside them.
+    and last word, and covered share. labels has their labels and all of base_labels.
     score is the largest covered share of a wording, or PHRASE_SCORE for a phrase alone.
 
     Null and empty texts have no words and a score of 0. Only the two named columns are read; rows
@@ -192,7 +192,6 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
                 count, low, high = np.zeros(n, np.int64), np.full(n, total), np.full(n, -1)
                 base: list[set[str]] = [set() for _ in range(n)]
-                named: dict[int, list[tuple[int, int, str]]] = {}
                 for phrase, name in zip(wanted, phrase_names, strict=True):
                     at = np.flatnonzero(words[: max(total - len(phrase) + 1, 0)] == phrase[0])
                     for k, word in enumerate(phrase[1:], 1):
@@ -201,9 +200,8 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     count += np.bincount(owner[at], minlength=n)
                     np.minimum.at(low, owner[at], at)
                     np.maximum.at(high, owner[at], at)
-                    for i, a in zip(owner[at].tolist(), at.tolist(), strict=True):
+                    for i in np.unique(owner[at]).tolist():
                         base[i].add(name)
-                        named.setdefault(i, []).append((a, a + len(phrase), name))
 
                 score = np.array([PHRASE_SCORE * bool(x) for x in base])
                 at = np.flatnonzero(np.isin(runs(words), known_runs)) if total else np.empty(0, np.int64)
@@ -220,9 +218,7 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     chains = chained(matches, automaton.places)
                     score[i] = max(score[i], *(x.covered / sizes[x.number] for x in chains))
                     wordings[i] = explained(chains, sizes)
-                labels = [{names[x.number] for x in own} for own in wordings]
-                for i, phrases_of in named.items():
-                    labels[i] |= {name for a, b, name in phrases_of if not any(x.start <= a and b <= x.end for x in wordings[i])}
+                labels = [{names[x.number] for x in own} | base[i] for i, own in enumerate(wordings)]
                 spans = [
                     [{"label": names[x.number], "first_word": x.start - first, "last_word": x.end - 1 - first, "covered": x.covered / sizes[x.number]} for x in own]
                     for own, first in zip(wordings, part.first.tolist(), strict=False)
