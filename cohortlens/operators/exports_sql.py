@@ -101,7 +101,7 @@ WITH latest AS (
       ON g.Start_Season = 'Spring' AND g.End_Season = 'Spring' AND g.Subject = l.subject AND g.Grade = l.grade AND g.RIT = l.rit
     WHERE l.place = 1
 )
-SELECT {_KEY}, rit, start_q, next_grade, typical_goal, ceil(typical_goal * multiplier) AS tiered_goal,
+SELECT {_KEY}, rit, start_q, next_grade, typical_goal, CAST(ceil(typical_goal * multiplier) AS BIGINT) AS tiered_goal,
        rit + CAST(ceil(typical_goal) AS BIGINT) AS typical_target,
        rit + CAST(ceil(typical_goal * multiplier) AS BIGINT) AS tiered_target
 FROM goals LEFT JOIN (SELECT Grade AS m_grade, Start_Q AS m_q, multiplier FROM multipliers) m ON m_grade = next_grade AND m_q = start_q

@@ -9,6 +9,7 @@ import golden
 from cohortlens.functions.columns import half_even_percent, parse_grade, percent_text, quartile
 from cohortlens.operators import exports, reports
 from cohortlens.operators.scores import SCORE_COLUMNS
+from cohortlens.plans import queries as q
 from cohortlens.sources.norms import InvalidLookupError, Norms
 
 T1, T2, T3, T4 = golden.GOLDEN[:4]
@@ -162,3 +163,8 @@ def test_percentiles_follow_the_supplied_norms(spark):
     norms = Norms.from_frames(other, golden.growth_norms(spark), golden.multipliers(spark))
     d = build(spark, golden.GOLDEN, norms=norms)
     assert {r["npr"] for r in d.season_scores.select("npr").distinct().collect()} == {10}
+
+
+def test_spring_goals_are_whole_numbers(spark, small_dir):
+    types = dict(q.next_spring_goals(spark, small_dir).dtypes)
+    assert {types[c] for c in ("tiered_goal", "typical_target", "tiered_target")} == {"bigint"}
