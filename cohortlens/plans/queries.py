@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import approx as approx_ops
-from cohortlens.operators import cells, checks, exports, outlook, reports, views
+from cohortlens.operators import cells, checks, exports, identity, outlook, reports, views
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import jobs
 from cohortlens.plans.district import District
@@ -256,6 +256,11 @@ def multi_school_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.multi_school_students(load_export(spark, tables_dir))
 
 
+def student_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student that each student record belongs to, where one student has several ids or none."""
+    return identity.student_identities(load_export(spark, tables_dir))
+
+
 def suppression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every size-gate group of the status and growth tables and whether it passed."""
     district = load_district(spark, tables_dir)
