@@ -163,3 +163,10 @@ FROM multipliers a LEFT JOIN multipliers b ON b.Grade = 4 AND b.Start_Q = a.Star
 WHERE a.Grade = 3
 ORDER BY 1
 """
+
+# A school's name with its district in front, so that the report above tells schools of one name apart.
+GROWTH_BY_DISTRICT_SQL = f"""
+WITH named AS (SELECT * REPLACE (DistrictName || chr(31) || SchoolName AS SchoolName) FROM assessment_export)
+SELECT split_part(school, chr(31), 1) AS district, split_part(school, chr(31), 2) AS school, subject, n, growth, total, total_label, label_loc
+FROM ({ATTAINMENT_OVERALL_SQL.replace("FROM assessment_export", "FROM named")}) a
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_POLICY, Policy
 from cohortlens.operators import cells, scores
@@ -78,6 +79,13 @@ class District:
         """Upper bound on (grade, subject, season) gate groups: grades -1..max x periods x subjects."""
         return (self.policy.max_grade + 2) * _PERIODS * max(self.subjects, 1)
 
+    @cached_property
+    def by_district(self) -> District:
+        """The same tables with schools of one name in two districts apart: ``school`` is a struct (district, school)."""
+        rows = scores.season_scores(self.export, self.norms, self.policy, (F.col("DistrictName").alias("district"),))
+        rows = rows.withColumn("school", F.struct("district", "school")).drop("district")
+        return District(self._scanned, self.norms, self.policy, self.export_paths, rows)
+
     # Row-level tables.
 
     @cached_property

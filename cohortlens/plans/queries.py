@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import approx as approx_ops
-from cohortlens.operators import cells, checks, exports, identity, outlook, reports, views
+from cohortlens.operators import cells, checks, effects, exports, identity, outlook, percentiles, protection, reports, views
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import jobs
 from cohortlens.plans.district import District
@@ -120,6 +120,31 @@ def attainment_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.attainment_overall(load_district(spark, tables_dir).growth_cells)
 
 
+def growth_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall attainment with schools of the same name in two districts kept apart."""
+    overall = reports.attainment_overall(load_district(spark, tables_dir).by_district.growth_cells)
+    return overall.select("school.district", "school.school", "subject", *reports.ATTAINMENT_MEASURES)
+
+
+def school_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each school's students outgrow the typical goal, beyond what chance explains."""
+    return effects.school_effects(load_district(spark, tables_dir).by_district.student_growth)
+
+
+def protected_growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth counts per school and grade with totals, without small groups and what would reveal them."""
+    return protection.protected_growth(load_district(spark, tables_dir).growth_cells)
+
+
+def growth_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The percentile lines of every cohort; each growth row is written with its growth percentile."""
+    growth = current_district(spark, tables_dir).student_growth
+    out = new_work_dir(spark, "growth_percentiles")
+    lines = written(spark, percentiles.percentile_lines(growth), f"{out}/lines")
+    percentiles.with_growth_percentile(growth, lines).write.parquet(f"{out}/growth_rows")
+    return lines
+
+
 def attainment_overall_skip_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall attainment counting only students whose goal could be judged."""
     return reports.attainment_overall(load_district(spark, tables_dir).growth_cells, skip_missing=True)

@@ -22,6 +22,7 @@ CASES = {
     "school_success_check": (q.school_success_check, exports_sql.SCHOOL_SUCCESS_CHECK_SQL),
     "restatement_report": (q.restatement_report, exports_sql.RESTATEMENT_REPORT_SQL),
     "exit_status_by_district": (q.exit_status_by_district, reports_sql.EXIT_STATUS_BY_DISTRICT_SQL),
+    "growth_by_district": (q.growth_by_district, reports_sql.GROWTH_BY_DISTRICT_SQL),
     "attainment_by_quartile_skip_missing": (
         q.attainment_by_quartile_skip_missing,
         reports_sql.ATTAINMENT_BY_QUARTILE_SKIP_MISSING_SQL,
@@ -83,6 +84,7 @@ ODD_CASES = [
     "school_success_check",
     "restatement_report",
     "exit_status_by_district",
+    "growth_by_district",
     "attainment_by_quartile_skip_missing",
     "exit_status",
     "attainment_overall",
