@@ -172,3 +172,65 @@ DISTRICT_REPORT_REFRESH_SQL = (
     + "\nUNION ALL\n".join(f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql}) t" for name, sql in _REFRESHED)
     + ") r ORDER BY report"
 )
+
+# Targets year by year from every score of a student to the highest grade.
+READINESS_OUTLOOK_SQL = f"""
+WITH RECURSIVE goals AS ({NEXT_SPRING_GOALS_SQL}), status AS (
+    SELECT Subject, Grade, RIT, CAST(ceil(NPR / 25.0) AS INTEGER) AS q FROM status_norms WHERE Season = 'Spring'
+), steps AS (
+    SELECT g.Subject, g.Grade, g.RIT, g.RIT + CAST(ceil(g.Growth_Goal) AS BIGINT) AS typical, g.RIT + CAST(ceil(g.Growth_Goal * m.multiplier) AS BIGINT) AS tiered
+    FROM growth_norms g LEFT JOIN status s ON s.Subject = g.Subject AND s.Grade = g.Grade AND s.RIT = g.RIT
+    LEFT JOIN multipliers m ON m.Grade = g.Grade + 1 AND m.Start_Q = s.q
+    WHERE g.Start_Season = 'Spring' AND g.End_Season = 'Spring'
+), ways AS (
+    SELECT DISTINCT subject, grade AS from_grade, rit AS from_rit, CAST(grade AS INTEGER) AS grade, CAST(rit AS BIGINT) AS typical, CAST(rit AS BIGINT) AS tiered FROM goals
+    UNION ALL
+    SELECT w.subject, from_grade, from_rit, w.grade + 1, a.typical, b.tiered
+    FROM ways w LEFT JOIN steps a ON a.Subject = w.subject AND a.Grade = w.grade AND a.RIT = w.typical
+    LEFT JOIN steps b ON b.Subject = w.subject AND b.Grade = w.grade AND b.RIT = w.tiered
+    WHERE w.grade < 8
+), ends AS (
+    SELECT w.subject, from_grade, from_rit, a.q = 4 AS typical, b.q = 4 AS tiered
+    FROM ways w LEFT JOIN status a ON a.Subject = w.subject AND a.Grade = 8 AND a.RIT = w.typical
+    LEFT JOIN status b ON b.Subject = w.subject AND b.Grade = 8 AND b.RIT = w.tiered
+    WHERE w.grade = 8
+)
+SELECT school, g.subject, g.grade, count(*) AS students, avg(CAST(s.q = 4 AS INTEGER)) AS ready_now,
+       avg(CAST(e.typical AS INTEGER)) AS ready_typical, avg(CAST(e.tiered AS INTEGER)) AS ready_tiered
+FROM goals g LEFT JOIN status s ON s.Subject = g.subject AND s.Grade = g.grade AND s.RIT = g.rit
+LEFT JOIN ends e ON e.subject = g.subject AND e.from_grade = g.grade AND e.from_rit = g.rit
+GROUP BY school, g.subject, g.grade HAVING count(*) >= 15
+"""
+
+
+def _alike(text: str) -> str:
+    return f"translate({_trimmed(text)}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _trimmed(text: str) -> str:
+    return f"regexp_replace({text}, '^{_WHITE}+|{_WHITE}+$', '', 'g')"
+
+
+_WHITE = r"[\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+EXPORT_REPAIR_SQL = f"""
+WITH t AS (
+    SELECT *, replace({_alike("Grade")}, 'grade ', '') AS g FROM ({EXPORT_UPSERT_SQL}) e
+    WHERE {_alike("TestType")} = 'survey with goals'
+), m AS (
+    SELECT *, CASE WHEN g = 'k' THEN 0 WHEN regexp_full_match(g, '[0-9]+([.]0+)?') THEN CAST(split_part(g, '.', 1) AS INTEGER) END AS number,
+           (SELECT min(Subject) FROM status_norms s WHERE {_alike("s.Subject")} = {_alike("t.Discipline")}) AS subject
+    FROM t
+), c AS (
+    SELECT * REPLACE ('Survey With Goals' AS TestType, coalesce(subject, Discipline) AS Discipline,
+                      CASE WHEN number = 0 THEN 'K' WHEN number IS NOT NULL THEN CAST(number AS VARCHAR) ELSE Grade END AS Grade,
+                      nullif({_trimmed("StudentID")}, '') AS StudentID, nullif({_trimmed("StudentFirstName")}, '') AS StudentFirstName,
+                      nullif({_trimmed("StudentLastName")}, '') AS StudentLastName)
+    FROM m
+)
+SELECT c.* EXCLUDE (g, number, subject),
+       CASE WHEN StudentID IS NULL THEN 'student' WHEN subject IS NULL THEN 'subject' WHEN number IS NULL OR number > 8 THEN 'grade'
+            WHEN NOT EXISTS (SELECT 1 FROM status_norms s WHERE s.Season = 'Spring' AND s.Grade = number AND s.Subject = c.subject AND s.RIT = TestRITScore) THEN 'score'
+       END AS problem
+FROM c
+"""

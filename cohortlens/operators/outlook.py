@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_POLICY, SPRING, Policy
 from cohortlens.functions.columns import known_rate, quartile
 from cohortlens.operators.exports import SUMMARY_KEY
+from cohortlens.operators.gate import null_safe_join
 from cohortlens.operators.reports import TIERED, overall_rule
-from cohortlens.operators.scores import goal_lookup, multiplier_lookup, season_scores, test_recency
+from cohortlens.operators.scores import goal_lookup, multiplier_lookup, season_scores, status_lookup, test_recency
+from cohortlens.plans.workspace import checkpointed
 from cohortlens.sources.norms import Norms
 
 SUCCESS_SUBJECTS = (("math", "Mathematics"), ("reading", "Reading"))
@@ -46,6 +50,50 @@ def next_spring_goals(current: DataFrame, norms: Norms, policy: Policy = DEFAULT
     )
 
 
+def _later_scores(norms: Norms, policy: Policy) -> DataFrame:
+    """For every grade, subject and score: whether it is in the top quartile now, and whether it will be in the
+    highest grade if all typical goals, or all tiered goals, are met until then. NULL where a norm is missing.
+    """
+    status = status_lookup(norms).where(F.col("season") == SPRING).select("subject", "grade", "rit", quartile(F.col("npr")).alias("start_q"))
+    goals = goal_lookup(norms).where(F.col("season") == SPRING).select("subject", "grade", "rit", "typical_goal")
+    steps = status.join(goals, ["subject", "grade", "rit"], "full").withColumn("next_grade", F.col("grade") + 1)
+    steps = steps.join(multiplier_lookup(norms).withColumnRenamed("grade", "next_grade"), ["next_grade", "start_q"], "left")
+    now = F.col("start_q") == 4
+    steps = checkpointed(
+        steps.select(
+            "subject", "grade", "rit", now.alias("now"), (F.col("rit") + F.ceil("typical_goal")).alias("typical"), (F.col("rit") + F.ceil(F.col("typical_goal") * F.col("multiplier"))).alias("tiered")
+        )
+    )
+    last = steps.where(F.col("grade") == policy.max_grade).select("subject", "grade", "rit", "now", F.col("now").alias("typical"), F.col("now").alias("tiered"))
+    every = [last]
+    for grade in reversed(range(policy.max_grade)):
+        found = steps.where(F.col("grade") == grade)
+        for path in ("typical", "tiered"):
+            target = last.select("subject", F.col("rit").alias(path), F.col(path).alias(f"{path}_end"))
+            found = found.join(target, ["subject", path], "left")
+        last = checkpointed(found.select("subject", "grade", "rit", "now", F.col("typical_end").alias("typical"), F.col("tiered_end").alias("tiered")))
+        every.append(last)
+    return reduce(DataFrame.union, every)
+
+
+def readiness_outlook(goals: DataFrame, norms: Norms, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Shares of students in the top quartile today and on leaving the highest grade, if they meet their goals every year.
+
+    ``goals`` are rows of :func:`next_spring_goals`. A share leaves out students for whom a norm on the way is
+    missing. Scores follow from the norms alone, so the ways are worked out per score and not per student.
+    """
+    counts = goals.groupBy("school", "subject", "grade", "rit").agg(F.count("*").alias("n"))
+    found = null_safe_join(counts, _later_scores(norms, policy), ["subject", "grade", "rit"], "left")
+
+    def share(flag: str) -> Column:
+        return F.try_divide(F.sum(F.when(F.col(flag), F.col("n")).when(~F.col(flag), 0)), F.sum(F.when(F.col(flag).isNotNull(), F.col("n"))))
+
+    shares = found.groupBy("school", "subject", "grade").agg(
+        F.sum("n").alias("students"), share("now").alias("ready_now"), share("typical").alias("ready_typical"), share("tiered").alias("ready_tiered")
+    )
+    return shares.where(F.col("students") >= policy.min_n)
+
+
 def school_success(growth_cells: DataFrame, exit_status: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Schools where over half meet a growth goal and over half leave in the top quartile, in both subjects.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import approx as approx_ops
-from cohortlens.operators import cells, checks, effects, exports, identity, outlook, percentiles, protection, reports, views
+from cohortlens.operators import cells, checks, effects, exports, identity, outlook, percentiles, protection, repair, reports, views
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import jobs
 from cohortlens.plans.district import District
@@ -390,6 +390,22 @@ def next_spring_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlook.next_spring_goals(district.export, district.norms)
 
 
+def readiness_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students ready today and on leaving grade 8 if they meet their goals every year."""
+    district = current_district(spark, tables_dir)
+    return outlook.readiness_outlook(outlook.next_spring_goals(district.export, district.norms), district.norms)
+
+
+def export_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mended export; rows without a problem are written as an export, the rest to a table beside it."""
+    out = new_work_dir(spark, "export_repair")
+    mended = repair.repair_export(latest_versions(load_export(spark, tables_dir)), load_norms(spark, tables_dir))
+    mended = written(spark, mended, f"{out}/mended")
+    mended.where("problem is null").drop("problem").write.parquet(f"{out}/assessment_export.parquet")
+    mended.where("problem is not null").write.parquet(f"{out}/quarantine.parquet")
+    return mended
+
+
 def school_success_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schools on track in growth and exit status, in both mathematics and reading."""
     district = current_district(spark, tables_dir)

@@ -19,6 +19,8 @@ CASES = {
     "student_summary_csv": (q.student_summary_csv, exports_sql.STUDENT_SUMMARY_SQL),
     "student_summary_current": (q.student_summary_current, exports_sql.STUDENT_SUMMARY_CURRENT_SQL),
     "next_spring_goals": (q.next_spring_goals, exports_sql.NEXT_SPRING_GOALS_SQL),
+    "readiness_outlook": (q.readiness_outlook, exports_sql.READINESS_OUTLOOK_SQL),
+    "export_repair": (q.export_repair, exports_sql.EXPORT_REPAIR_SQL),
     "school_success_check": (q.school_success_check, exports_sql.SCHOOL_SUCCESS_CHECK_SQL),
     "restatement_report": (q.restatement_report, exports_sql.RESTATEMENT_REPORT_SQL),
     "exit_status_by_district": (q.exit_status_by_district, reports_sql.EXIT_STATUS_BY_DISTRICT_SQL),
@@ -81,6 +83,8 @@ ODD_CASES = [
     "student_summary",
     "student_summary_current",
     "next_spring_goals",
+    "readiness_outlook",
+    "export_repair",
     "school_success_check",
     "restatement_report",
     "exit_status_by_district",
