@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import approx as approx_ops
-from cohortlens.operators import cells, checks, effects, exports, identity, outlook, percentiles, protection, repair, reports, views
+from cohortlens.operators import cells, checks, effects, exports, identity, outlook, peers, percentiles, protection, repair, reports, views
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import jobs
 from cohortlens.plans.district import District
@@ -131,6 +131,11 @@ def school_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return effects.school_effects(load_district(spark, tables_dir).by_district.student_growth)
 
 
+def similar_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten schools for each one whose students started from the most similar quartiles."""
+    return peers.similar_schools(load_district(spark, tables_dir).by_district.growth_cells)
+
+
 def protected_growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth counts per school and grade with totals, without small groups and what would reveal them."""
     return protection.protected_growth(load_district(spark, tables_dir).growth_cells)
