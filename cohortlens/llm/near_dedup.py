@@ -1,14 +1,13 @@
 """Near duplicates: MinHash bands propose pairs, sequential Bayesian tests prune them, sets decide.
 
-Documents with equal shingle sets are one class from the start. Classes that share a band of
-their signatures are candidates. A pair's signatures are compared batch by batch, and the pair is
-dropped as soon as the posterior probability that it is similar enough falls under the miss
-probability; pairs that last are compared on their full sets.
-
-The result is the components of the links, so pairs inside a component needn't be tested. The
-first rounds test the members of a band against a few of them only, which connects large groups
-of copies without all their pairs; bands whose members are all connected leave. The last round
-tests every pair that is still open.
+Documents with equal shingle sets are one class from the start. Classes that share a band of their
+signatures are candidates. The signatures of a band's members are compared batch by batch, and a pair is
+dropped as soon as the posterior probability that it is similar enough falls under the miss probability.
+Members that are left with a partner are compared on their full sets.
+
+Pairs exist only inside a task, never as rows: the first comparison says which members have a partner, the
+second links each member to the smallest it can reach within the band. So however many near copies a text
+has, the tables grow with the documents. A pair with several bands in common is compared in the first.
 """
 
 from __future__ import annotations
@@ -24,24 +23,21 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
 from cohortlens.llm.tables import saved, small
-from cohortlens.llm.words import mix, shingles, slices
+from cohortlens.llm.words import shingles, slices
 
 #: Signatures: a pair with similarity 0.8 shares none of 32 bands of 4 with probability 5e-8.
 BANDS, BAND = 32, 4
 HASHES = BANDS * BAND
 BATCH = 32
 MISS = 1e-9
-#: Members of a band that the others are tested against, round by round, while the bands hold more
-#: than a quarter as many open pairs as members. The last round tests all open pairs.
-PIVOTS = (1, 8)
-
-#: Columns with the last and the second last bit of every hash, 64 hashes in each.
-BITS = ("last_1", "last_2", "second_1", "second_2")
+#: Members that one task compares with each other. Larger bands are dealt in parts, and every two parts meet.
+MEMBERS = 8192
+#: Bytes of whole bands that a task works on at once.
+HELD_BYTES = 16 << 20
 
 _RANDOM = np.random.default_rng(8)
 _TIMES = _RANDOM.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
 _PLUS = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32)
-_BAND_TIMES = _RANDOM.integers(1, 2**63, (BANDS, BAND), dtype=np.uint64) | np.uint64(1)
 
 
 def fewest_matches(similarity: float, miss: float = MISS, hashes: int = HASHES, batch: int = BATCH) -> dict[int, int]:
@@ -61,20 +57,6 @@ def fewest_matches(similarity: float, miss: float = MISS, hashes: int = HASHES,
     return out
 
 
-def most_differences(similarity: float, miss: float = MISS, hashes: int = HASHES) -> int:
-    """How many of the hashes may differ in their last two bits for a pair that is similar enough.
-
-    Different hashes differ there three times in four. A pair of this similarity has more such
-    differences with a probability under ``miss``.
-    """
-    p, tail = 0.75 * (1 - similarity), 0.0
-    for k in range(hashes, -1, -1):
-        tail += comb(hashes, k) * p**k * (1 - p) ** (hashes - k)
-        if tail >= miss:
-            return k
-    return 0
-
-
 def _signature(distinct: np.ndarray) -> np.ndarray:
     low = np.full(HASHES, 2**32 - 1, np.uint32)
     short = (distinct >> np.uint64(32)).astype(np.uint32)
@@ -84,80 +66,136 @@ def _signature(distinct: np.ndarray) -> np.ndarray:
     return low
 
 
-def _describe(words: int):
-    """Each document's number of shingles, a digest of its set, its signature and its bands."""
+def _described(words: int):
+    """Each document's number of shingles, a digest of its set, and its signature: the lower half of every hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
                 hashes, begin = shingles(part.hashes, part.first, words)
-                counts, sets, signatures, bits, bands = [], [], [], [], []
+                counts, sets, signatures = [], [], []
                 for i in range(len(part.rows)):
                     own = np.unique(hashes[begin[i] : begin[i + 1]])
                     counts.append(len(own))
                     sets.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                    low = _signature(own)
-                    signatures.append((low & np.uint32(0xFFFF)).astype("<u2").tobytes())
-                    bits.append(np.packbits(np.stack([low & 1, low >> 1 & 1]).astype(np.uint8), axis=1).view("<i8").ravel())
-                    bands.append(mix((low.reshape(BANDS, BAND).astype(np.uint64) * _BAND_TIMES).sum(1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+                    signatures.append((_signature(own) & np.uint32(0xFFFF)).astype("<u2").tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(part.rows.start, len(part.rows)),
-                        pa.array(counts, pa.int64()),
-                        pa.array(sets, pa.binary()),
-                        pa.array(signatures, pa.binary()),
-                        *(pa.array(x) for x in np.array(bits).T),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, len(bands) * BANDS + 1, BANDS), pa.int32()), pa.array(np.concatenate(bands))),
-                    ],
-                    ["id", "n_shingles", "set", "signature", *BITS, "bands"],
+                    [batch.column(0).slice(part.rows.start, len(part.rows)), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(signatures, pa.binary())],
+                    ["id", "n_shingles", "set", "signature"],
                 )
 
     return run
 
 
-def _plausible(similarity: float):
-    """Keeps pairs whose signatures agree often enough, batch after batch."""
-    fewest = fewest_matches(similarity)
+def _sets(words: int):
+    """Each document's shingles, in order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u2").reshape(len(batch), HASHES) for k in (2, 3))
-            left, equal = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-            for n, least in fewest.items():
-                equal += (a[left, n - BATCH : n] == b[left, n - BATCH : n]).sum(1)
-                left, equal = left[equal >= least], equal[equal >= least]
-            yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(left)) for k in (0, 1)], ["a", "b"])
+            for part in slices(batch.column(1)):
+                hashes, begin = shingles(part.hashes, part.first, words)
+                own = [np.unique(hashes[a:b]).tobytes() for a, b in zip(begin[:-1], begin[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.rows.start, len(part.rows)), pa.array(own, pa.binary())], ["owner", "shingles"])
 
     return run
 
 
-def _similar(similarity: float, words: int):
-    """Keeps pairs whose full shingle sets are similar enough."""
-    percent = round(similarity * 100)
+def _in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bands = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<i8")
+        nth = np.tile(np.arange(BANDS), len(batch))
+        yield pa.RecordBatch.from_arrays([pa.array(nth), pa.array(bands), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))], ["nth", "band", "id"])
+
+
+def _by_band(compare):
+    """Applies ``compare`` to the members of each part of a band; rows come sorted by nth, band and part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def done(last: bool) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(held)
+            keys = np.stack([rows[c].to_numpy() for c in ("nth", "band", "part")])
+            new = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+            edges = [0, *new.tolist(), *([len(rows)] if last else [])]
+            # The last part may go on in the next batch.
+            held[:] = rows[edges[-1] :].to_batches()
+            ids, data = rows["id"].to_numpy(), rows[rows.column_names[-1]].to_pylist()
+            found = [x for a, b in zip(edges[:-1], edges[1:], strict=True) if b - a > 1 for x in compare(int(keys[0, a]), ids[a:b], data[a:b], keys[:, a])]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], [f"c{k}" for k in range(len(found[0]))])
+
         for batch in batches:
-            sets = []
-            for column in (2, 3):
-                own = []
-                for part in slices(batch.column(column)):
-                    hashes, begin = shingles(part.hashes, part.first, words)
-                    own += [np.unique(hashes[begin[i] : begin[i + 1]]) for i in range(len(part.rows))]
-                sets.append(own)
-            keep = []
-            for i, (a, b) in enumerate(zip(*sets, strict=True)):
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                if 100 * common >= percent * (len(both) - common):
-                    keep.append(i)
-            yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(keep, pa.int64())) for k in (0, 1)], ["a", "b"])
+            held.append(batch)
+            if sum(b.nbytes for b in held) > HELD_BYTES:
+                yield from done(False)
+        if sum(map(len, held)):
+            yield from done(True)
 
     return run
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _with_partner(similarity: float):
+    """Members of a band with a likely partner there that they share no earlier band with."""
+    fewest = fewest_matches(similarity)
+
+    def compare(nth: int, ids: np.ndarray, data: list[bytes], key: np.ndarray):
+        signatures = np.frombuffer(b"".join(data), "<u2").reshape(len(ids), HASHES)
+        bands = signatures.view("<u8")
+        found = np.zeros(len(ids), bool)
+        for i in range(len(ids) - 1):
+            left = np.arange(i + 1, len(ids))
+            # Between two that have a partner, nothing is left to find out.
+            left = left[~found[i + 1 :]] if found[i] else left
+            equal = np.zeros(len(left), np.int64)
+            for n, least in fewest.items():
+                equal += (signatures[left, n - BATCH : n] == signatures[i, n - BATCH : n]).sum(1)
+                left, equal = left[equal >= least], equal[equal >= least]
+            left = left[~(bands[left, :nth] == bands[i, :nth]).any(1)]
+            found[left] = True
+            found[i] |= len(left) > 0
+        if found.any():
+            yield (*(np.full(found.sum(), k) for k in key), ids[found])
+
+    return _by_band(compare)
+
+
+def _links(similarity: float):
+    """Links each member of a band to the smallest id that it reaches over members that are similar enough."""
+    percent = round(similarity * 100)
+
+    def compare(nth: int, ids: np.ndarray, data: list[bytes], key: np.ndarray):
+        sizes = np.array([len(x) // 8 for x in data])
+        values, codes = np.unique(np.frombuffer(b"".join(data), np.uint64), return_inverse=True)
+        own = np.split(codes, np.cumsum(sizes)[:-1])
+        has = np.zeros(len(values), bool)
+        root = np.arange(len(ids))
+        left = np.argsort(ids, kind="stable")
+        while len(left):
+            first, left = left[0], left[1:]
+            reached = [first]
+            codes = np.concatenate([own[j] for j in left]) if len(left) else codes[:0]
+            while reached and len(left):
+                i = reached.pop()
+                has[own[i]] = True
+                common = np.add.reduceat(has[codes], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+                has[own[i]] = False
+                linked = 100 * common >= percent * (sizes[left] + sizes[i] - common)
+                if linked.any():
+                    root[left[linked]] = first
+                    reached += left[linked].tolist()
+                    codes = codes[np.repeat(~linked, sizes[left])]
+                    left = left[~linked]
+        other = ids[root] != ids
+        if other.any():
+            yield ids[other], ids[root][other]
+
+    return _by_band(compare)
+
+
+def near_duplicates(
+    docs: DataFrame, similarity: float = 0.8, words: int = 5, id_col: str = "doc_id", text_col: str = "text", members: int = MEMBERS
+) -> DataFrame:
     """One row per row of ``docs``: id, n_shingles, component_id and kept.
 
     Words are lower-cased (A to Z) and stand between ASCII white space; a document's set holds its
@@ -167,109 +205,42 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
 
     Null, empty and blank texts have an empty set and no links. Rows with a null id keep to
     themselves, with a null component, and stay. Rows that repeat an id get one component, the
-    smallest that a text of theirs leads to. An empty table gives an empty result.
+    smallest that a text of theirs leads to. Ids must be whole numbers or text that reads as such.
+    An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = saved(texts.mapInArrow(_describe(words), f"id long, n_shingles long, set binary, signature binary, {' long, '.join(BITS)} long, bands array<long>"), "signatures")
+    described = saved(texts.mapInArrow(_described(words), "id long, n_shingles long, set binary, signature binary"), "signatures")
     known = described.where("id is not null and set is not null")
 
     # Equal sets are linked to their smallest id, which alone goes on.
-    classes = saved(known.groupBy(F.col("set").alias("class")).agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1"), "classes")
-    copies = saved(known.select("id", "set").join(classes, F.col("set") == F.col("class")).where("id != b").select(F.col("id").alias("a"), "b"), "copies")
-    heads = known.join(small(copies.select("a")), F.col("id") == F.col("a"), "left_anti")
-
-    members = heads.select("id", F.explode("bands").alias("band"))
-    shared = saved(members.groupBy(F.col("band").alias("shared")).count().where("count > 1").select("shared"), "shared-bands")
-    members = members.join(shared, F.col("band") == F.col("shared")).select("id", "band")
-    members = saved(members.join(heads.select("id", "n_shingles", *BITS), "id"), "members")
-    own = ["id", "band", "n_shingles", *BITS]
-    most = most_differences(similarity)
-    size = members.count()
-
-    signatures = heads.select("id", "signature")
-    labels = None
-    for share in (*PIVOTS, None):
-        placed = members.withColumn("component", F.col("id"))
-        if labels is not None:
-            known_labels = labels.withColumnRenamed("id", "labelled")
-            placed = members.join(known_labels, F.col("id") == F.col("labelled"), "left").select(*own, F.coalesce("component", "id").alias("component"))
-        placed = saved(placed, "placed")
-        sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        bands = sizes.groupBy(F.col("band").alias("open")).agg(
-            F.sum("n").alias("size"), F.count("*").alias("parts"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
-        )
-        bands = saved(bands.where("parts > 1"), "open-bands")
-        pairs_left = bands.agg(F.sum("pairs")).first()[0]
-        if not pairs_left:
-            break
-        still_open = saved(placed.join(bands, F.col("band") == F.col("open")).select(*own, "component", "size"), "open-members")
-        last = share is None or pairs_left <= members.count() // 4
-        if last:
-            alone = _alone(texts, still_open.select("id").distinct(), words).withColumnRenamed("id", "described")
-            still_open = still_open.join(small(alone), F.col("id") == F.col("described"), "left")
-        still_open = still_open.withColumn("common", F.col("n_shingles") - (F.coalesce("alone", F.lit(0)) if last else F.lit(0)))
-        others = still_open.select("size", *(F.col(c).alias(f"other_{c}") for c in (*own, "component", "common")))
-        if not last:
-            # About ``share`` members of each band. Those of a large band are also chosen in small
-            # ones, so that the bands of one group of copies don't all choose others.
-            one_in = F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.lit(1), F.col("size") / share)))).cast("long")
-            others = others.where(F.pmod(F.xxhash64("other_id"), one_in) == 0)
-        # The first test is part of the join: what two sets can have in common, and the last bits.
-        differences = F.lit(0)
-        for k in (1, 2):
-            last_bits, second = (F.col(f"{x}_{k}").bitwiseXOR(F.col(f"other_{x}_{k}")) for x in ("last", "second"))
-            differences += F.bit_count(last_bits.bitwiseOR(second))
-        common = F.least("common", "other_common")
-        alike = (100 * common >= round(100 * similarity) * (F.col("n_shingles") + F.col("other_n_shingles") - common)) & (differences <= most)
-        pairs = still_open.drop("size").join(others, (F.col("band") == F.col("other_band")) & (F.col("component") != F.col("other_component")) & alike)
-        pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
-        links = _confirmed(pairs, signatures, texts, similarity, words)
-        labels = components(links if labels is None else links.union(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-        if last:
-            break
-
-    head = F.coalesce("copy_of", "id")
-    placed = described.join(copies.groupBy(F.col("a").alias("copy")).agg(F.min("b").alias("copy_of")), F.col("id") == F.col("copy"), "left")
-    placed = placed.select("id", "n_shingles", head.alias("component_id"))
-    if labels is not None:
-        linked = labels.select(F.col("id").alias("linked"), "component")
-        placed = placed.join(linked, F.col("component_id") == F.col("linked"), "left").withColumn("component_id", F.coalesce("component", "component_id"))
-    return placed.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
-
-
-def _alone(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """How many shingles of each of these documents none of the others has.
-
-    They can't be common to a pair, which rules out most pairs of copies that were each edited a
-    little too much, however many there are.
-    """
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                hashes, begin = shingles(part.hashes, part.first, words)
-                rows = batch.column(0).to_numpy()[part.rows.start : part.rows.stop]
-                sets = [np.unique(hashes[a:b]) for a, b in zip(begin[:-1], begin[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(rows, [len(x) for x in sets])), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
-
-    wanted = saved(ids.withColumnRenamed("id", "wanted"), "open-ids")
-    every = texts.join(small(wanted), F.col("id") == F.col("wanted"), "left_semi").mapInArrow(listed, "id long, shingle long")
-    single = every.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-    return saved(single.groupBy("id").agg(F.count("*").alias("alone")), "alone")
-
-
-def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
-    """The pairs (a, b) that are linked, written."""
-    a = signatures.select(F.col("id").alias("a"), F.col("signature").alias("signature_a"))
-    b = signatures.select(F.col("id").alias("b"), F.col("signature").alias("signature_b"))
-    signed = pairs.join(a, "a").join(b, "b").select("a", "b", "signature_a", "signature_b")
-    likely = saved(signed.mapInArrow(_plausible(similarity), "a long, b long"), "likely")
-    # Only the texts of pairs that are left are fetched.
-    ids = saved(likely.select(F.explode(F.array("a", "b")).alias("wanted")).distinct(), "likely-ids")
-    wanted = saved(texts.join(small(ids), F.col("id") == F.col("wanted"), "left_semi"), "likely-texts")
-    both = (
-        likely.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-    )
-    return saved(both.mapInArrow(_similar(similarity, words), "a long, b long"), "similar")
+    classes = known.groupBy(F.col("set").alias("class")).agg(F.min("id").alias("head"), F.count("*").alias("n"), F.first("signature").alias("signature"))
+    classes = saved(classes, "classes")
+    repeated = classes.where("n > 1").select("class", "head")
+    copies = known.select("id", "set").join(repeated, F.col("set") == F.col("class")).where("id != head")
+    copies = saved(copies.groupBy(F.col("id").alias("copy")).agg(F.min("head").alias("head")), "copies")
+    heads = classes.select(F.col("head").alias("id"), "signature")
+
+    bands = saved(heads.mapInArrow(_in_bands, "nth long, band long, id long"), "bands")
+    shared = saved(bands.groupBy(F.col("nth").alias("n"), F.col("band").alias("b")).agg(F.count("*").alias("size")).where("size > 1"), "shared-bands")
+    parts = F.ceil(2 * F.col("size") / members)
+    own = F.pmod(F.xxhash64("id"), parts)
+    meets = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda k: F.least(k, own) * parts + F.greatest(k, own))
+    meets = F.when(F.col("size") > members, meets).otherwise(F.array(F.lit(0).cast("long")))
+    placed = bands.join(shared, (F.col("nth") == F.col("n")) & (F.col("band") == F.col("b"))).select("nth", "band", F.explode(meets).alias("part"), "id")
+
+    place = ["nth", "band", "part"]
+    signed = placed.join(heads, "id").select(*place, "id", "signature")
+    signed = signed.repartition(*place).sortWithinPartitions(*place)
+    likely = saved(signed.mapInArrow(_with_partner(similarity), "c0 long, c1 long, c2 long, c3 long").toDF(*place, "id"), "likely")
+
+    # Only the sets of documents with a likely partner are made again.
+    ids = saved(likely.select(F.col("id").alias("wanted")).distinct(), "likely-ids")
+    sets = saved(texts.join(small(ids), F.col("id") == F.col("wanted"), "left_semi").mapInArrow(_sets(words), "owner long, shingles binary"), "sets")
+    full = likely.join(sets, F.col("id") == F.col("owner")).select(*place, "id", "shingles")
+    full = full.repartition(*place).sortWithinPartitions(*place)
+    labels = components(full.mapInArrow(_links(similarity), "c0 long, c1 long").toDF("a", "b"))
+
+    rows = described.select("id", "n_shingles").join(copies, F.col("id") == F.col("copy"), "left").withColumn("head", F.coalesce("head", "id"))
+    rows = rows.join(labels.select(F.col("id").alias("linked"), "component"), F.col("head") == F.col("linked"), "left")
+    component = F.coalesce("component", "head")
+    return rows.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))

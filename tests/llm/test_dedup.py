@@ -61,8 +61,15 @@ def test_near_duplicates(spark, size):
 def test_near_duplicates_of_one_large_group(spark):
     base = rows.words_of(rows.invented(5, 7)[-1][1]) + [f"w{k}" for k in range(60)]
     docs = [(k, " ".join(base[: k % 9] + [f"new{k}"] + base[k % 9 + 1 + k % 4 :])) for k in range(150)]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(rows.documents(spark, docs), words=2).collect()}
-    assert found == linked(docs, 2)
+    for members in (1 << 13, 40):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(rows.documents(spark, docs), words=2, members=members).collect()}
+        assert found == linked(docs, 2)
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    docs = [(None, "a b c"), (None, "a b c"), (9, "a b c"), (4, "A b c"), (9, "x y z"), (2, " "), (3, None)]
+    found = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicates(rows.documents(spark, docs)).collect())
+    assert found == [("2", "2", True), ("3", "3", True), ("4", "4", True), ("9", "4", False), ("9", "4", False), ("None", "None", True), ("None", "None", True)]
 
 
 def test_fewest_matches_keep_pairs_that_reach_the_similarity():
