@@ -63,6 +63,7 @@ def mix_sources(
     weights: Mapping[tuple, float] | None = None,
     share: float = 1.0,
     max_epochs: int = 4,
+    least_epochs: int = 0,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -70,7 +71,8 @@ def mix_sources(
     """One row per row of ``docs``: id, level_1 and so on, n_tokens, and epochs, how often it is used.
 
     ``levels`` are the tree's names from the top, as columns of ``docs``; null counts as the empty
-    name. See ``leaf_budgets`` for the other parameters. n_tokens counts words and an end. A leaf
+    name. See ``leaf_budgets`` for the other parameters. A leaf that gives anything gives all its
+    documents ``least_epochs`` times, even beyond its budget. n_tokens counts words and an end. A leaf
     takes documents of an epoch in seeded random order, up to the last that its budget holds whole.
     Null and empty texts have one token. Rows with equal ids stand side by side in the order, and
     are taken each for itself. An empty table gives an empty result.
@@ -86,6 +88,7 @@ def mix_sources(
     )
     leaves = saved(rows.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")), "leaves")
     leaves = leaf_budgets(leaves, names, weights or {}, share, max_epochs)
+    leaves = leaves.withColumn("budget", F.when(F.col("budget") > 0, F.greatest("budget", F.col("tokens") * F.lit(float(least_epochs)))).otherwise(0.0))
     whole = F.floor(F.col("budget") / F.col("tokens"))
     leaves = leaves.select(
         *names,

@@ -1,10 +1,10 @@
 """Packs documents into training sequences so that neighbours in a sequence share their topic.
 
 Documents on related topics are first brought together over the whole corpus. Each task splits
-those it gets into shards and builds a BM25 index of every shard. A document
-fills windows until its last part leaves room; the index then returns the documents most like it
-that aren't used yet, and they fill the window in that order. A document that doesn't fit is cut,
-and its rest begins the next window. So windows are full, and what is left at the end of a shard
+those it gets into shards and builds a BM25 index of every shard. The document that
+begins a window is its seed: the index returns the documents most like it that aren't used yet, and
+they fill the window in that order. A document that doesn't fit is cut, and its rest begins the next
+window, as that window's seed. So windows are full, and what is left at the end of a shard
 becomes shorter sequences whose lengths are powers of two: no sequence has any padding.
 """
 
@@ -25,6 +25,8 @@ from cohortlens.llm.words import slices
 
 #: Characters of text in a shard; a longer document makes a shard by itself or with others.
 SHARD_CHARS = 8 << 20
+#: Characters that a document counts at least, so that a shard has at most some 20,000 documents.
+DOCUMENT_CHARS = 400
 #: Pieces of text whose ids a worker keeps, some 300 MB. Asking for ids is most of the work.
 KEPT_PIECES = 1_500_000
 K1, B = 1.2, 0.75
@@ -80,25 +82,39 @@ class Bm25:
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + size, size)
         return np.bincount(self.docs[at], self.weights[at], self.n) + self.rows[self.rows_of[doc]].sum(0)
 
+    def nearest(self, doc: int, unused: np.ndarray) -> Iterator[int]:
+        """The unused documents that share a word with this one, the best match first."""
+        if len(self.words_of[doc]) + len(self.rows_of[doc]):
+            scores = np.where(unused, self.scores(doc), 0)
+            found, some = np.flatnonzero(scores > 0), 32
+            # Most windows are full after a few documents, so the rest needn't be in order.
+            while len(found):
+                if len(found) > some:
+                    part = np.argpartition(-scores[found], some)
+                    best, found = found[part[:some]], found[part[some:]]
+                else:
+                    best, found = found, found[:0]
+                yield from best[np.argsort(-scores[best], kind="stable")].tolist()
+                some *= 8
+
 
 def fill(index: Bm25, sizes: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold each of the documents' ids once."""
     unused = np.ones(len(sizes), bool)
-    sequence, room, last, first_free = 0, window, None, 0
+    sequence, room, seed, first_free = 0, window, None, 0
+    near: Iterator[int] = iter(())
     open_window: list[tuple[int, int, int]] = []
     while True:
-        # The next document: the best match of the one before it, or the first that is left.
-        doc = -1
-        if last is not None and room < window:
-            scores = np.where(unused, index.scores(last), 0)
-            doc = int(scores.argmax())
-            doc = doc if scores[doc] > 0 else -1
+        if seed is not None and room < window:
+            near, seed = index.nearest(seed, unused), None
+        # The next neighbour of the window's seed, or the first document that is left.
+        doc = next(near, -1) if room < window else -1
         if doc < 0:
             while first_free < len(sizes) and not unused[first_free]:
                 first_free += 1
             if first_free == len(sizes):
                 break
-            doc = first_free
+            doc = seed = first_free
         unused[doc] = False
         start = 0
         while start < sizes[doc]:
@@ -110,8 +126,7 @@ def fill(index: Bm25, sizes: np.ndarray, window: int) -> Iterator[tuple[int, int
                 for d, s, n in open_window:
                     yield d, s, n, sequence, offset
                     offset += n
-                sequence, room, open_window = sequence + 1, window, []
-        last = doc
+                sequence, room, open_window, seed = sequence + 1, window, [], doc
     # The last, shorter window: cut so that every sequence's length is a power of two.
     left = window - room
     offset, size = 0, 1 << left.bit_length() >> 1
@@ -156,7 +171,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, w
         base = TaskContext.get().partitionId() << 33
         for batch in _shard_batches(batches):
             doc_ids, texts = (column.to_pylist() for column in batch.columns)
-            for begin, end in text_groups(texts, SHARD_CHARS):
+            for begin, end in text_groups(texts, SHARD_CHARS, DOCUMENT_CHARS):
                 ids, sizes = [], []
                 for a, b in text_groups(texts[begin:end]):
                     some, counts = tokens.encode(texts[begin + a : begin + b])

@@ -121,11 +121,14 @@ class Encoder(Pieces):
         return self.ids[at], np.diff(np.concatenate([[0], ends])[pieces])
 
 
-def text_groups(texts: list[str | None], chars: int = 1 << 20):
-    """Ranges of rows with about so many characters each, to keep the arrays of a step small."""
+def text_groups(texts: list[str | None], chars: int = 1 << 20, least: int = 0):
+    """Ranges of rows with about so many characters each, to keep the arrays of a step small.
+
+    A text counts ``least`` characters at least.
+    """
     start = total = 0
     for i, text in enumerate(texts):
-        total += len(text or "")
+        total += max(len(text or ""), least)
         if total >= chars:
             yield start, i + 1
             start, total = i + 1, 0
