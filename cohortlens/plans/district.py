@@ -59,7 +59,7 @@ class District:
         policy: Policy = DEFAULT_POLICY,
         fmt: str = "parquet",
     ) -> District:
-        """Read an export and the three lookups; refuse lookups with repeated or NULL keys."""
+        """Read an export; each lookup is read when first needed and refused if it has repeated or NULL keys."""
         norms = Norms.load(spark, status_path, growth_path, multipliers_path, fmt=fmt)
         return cls(read_export(spark, export_path, fmt=fmt), norms, policy, (export_path,))
 

@@ -12,8 +12,8 @@ previous outputs as a whole, and nothing written earlier is overwritten or delet
 
 from __future__ import annotations
 
-import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from cohortlens.operators import cells, exports, reports, views
 from cohortlens.plans.district import District
 from cohortlens.plans.workspace import checkpointed
 from cohortlens.sources.export import read_export
-from cohortlens.sources.norms import Norms
+from cohortlens.sources.norms import LOOKUP_KEYS, Norms
 from cohortlens.sources.sinks import write_csv, write_table, written
 
 RUN_PREFIX = "run="
@@ -59,7 +59,7 @@ class DistrictJob:
     def __init__(self, spark: SparkSession, district: District, out_dir: str):
         self.spark = spark
         self.district = district
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         self.out_dir = f"{out_dir.rstrip('/')}/{RUN_PREFIX}{stamp}"
         self.tables: dict[str, DataFrame] = {}
 
@@ -80,8 +80,11 @@ class DistrictJob:
         multipliers_path: str,
         out_dir: str,
         policy: Policy = DEFAULT_POLICY,
+        lookups: tuple[str, ...] = tuple(LOOKUP_KEYS),
     ) -> DistrictJob:
+        """A job that reads ``lookups``; an invalid one is refused before anything is written."""
         norms = Norms.load(spark, status_path, growth_path, multipliers_path)
+        norms.require(*lookups)
         district = District(read_export(spark, export_path), norms, policy, (export_path,))
         return cls(spark, district, out_dir)
 
@@ -153,7 +156,7 @@ def exit_status_job(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Test status and exit status for every school; returns the exit summary chart data."""
-    job = DistrictJob.start(spark, export_path, status_path, growth_path, multipliers_path, out_dir, policy)
+    job = DistrictJob.start(spark, export_path, status_path, growth_path, multipliers_path, out_dir, policy, ("status_norms",))
     job.tables["exit_status"] = job.write("exit_status", reports.exit_status(job.status_cells(), policy))
     job.finish(("test_status", "exit_status"))
     return views.exit_summary(job.tables["exit_status"])

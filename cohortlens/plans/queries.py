@@ -31,7 +31,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load_district(spark: SparkSession, tables_dir: str) -> District:
-    """Export and validated lookups of a district folder."""
+    """Export and lookups of a district folder."""
     return District.load(
         spark,
         table_path(tables_dir, "assessment_export"),
@@ -47,7 +47,7 @@ def load_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_norms(spark: SparkSession, tables_dir: str, validate: bool = True) -> Norms:
-    """The three lookups of a district folder, refused if invalid unless ``validate`` is off."""
+    """The lookups of a district folder, each read when needed and refused if invalid unless ``validate`` is off."""
     return Norms.load(
         spark,
         table_path(tables_dir, "status_norms"),
@@ -195,7 +195,7 @@ def multiplier_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.multiplier_matrix(load_norms(spark, tables_dir).multipliers)
 
 
-# Chart and selector views.
+# Chart and selector views: every school, subject and season unless values are given.
 
 
 def growth_summary(spark: SparkSession, tables_dir: str, school: str | None = None) -> DataFrame:
@@ -213,24 +213,45 @@ def exit_grades(spark: SparkSession, tables_dir: str, school: str | None = None)
     return views.exit_grades(exit_status(spark, tables_dir), school)
 
 
-def grade_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grade_summary(
+    spark: SparkSession, tables_dir: str, school: str | None = None, growth_season: str | None = None
+) -> DataFrame:
     """Growth-by-grade chart data with 'Subject<br>grade' categories."""
-    return views.grade_summary(attainment_by_grade(spark, tables_dir))
+    return views.grade_summary(attainment_by_grade(spark, tables_dir), school, growth_season)
 
 
-def quartile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quartile_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    school: str | None = None,
+    subject: str | None = None,
+    growth_season: str | None = None,
+) -> DataFrame:
     """Growth-by-starting-quartile chart data, one column per quartile."""
-    return views.quartile_summary(attainment_by_quartile(spark, tables_dir))
+    return views.quartile_summary(attainment_by_quartile(spark, tables_dir), school, subject, growth_season)
 
 
-def shift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shift_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    school: str | None = None,
+    subject: str | None = None,
+    growth_season: str | None = None,
+) -> DataFrame:
     """Quartile-shift chart data in chart order."""
-    return views.shift_summary(quartile_shift(spark, tables_dir))
+    return views.shift_summary(quartile_shift(spark, tables_dir), school, subject, growth_season)
 
 
-def transition_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transition_edges(
+    spark: SparkSession,
+    tables_dir: str,
+    school: str | None = None,
+    subject: str | None = None,
+    growth_season: str | None = None,
+    grade: int | None = None,
+) -> DataFrame:
     """Weighted edge list of the quartile flow chart."""
-    return views.transition_edges(quartile_transitions(spark, tables_dir))
+    return views.transition_edges(quartile_transitions(spark, tables_dir), school, subject, growth_season, grade)
 
 
 def school_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,14 +259,14 @@ def school_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.school_list(load_district(spark, tables_dir).growth_cells)
 
 
-def subject_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subject_list(spark: SparkSession, tables_dir: str, school: str | None = None) -> DataFrame:
     """Subjects with growth results per school."""
-    return views.subject_list(load_district(spark, tables_dir).growth_cells)
+    return views.subject_list(load_district(spark, tables_dir).growth_cells, school)
 
 
-def growth_season_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def growth_season_list(spark: SparkSession, tables_dir: str, school: str | None = None) -> DataFrame:
     """Growth seasons present per school."""
-    return views.growth_season_list(load_district(spark, tables_dir).growth_cells)
+    return views.growth_season_list(load_district(spark, tables_dir).growth_cells, school)
 
 
 def test_season_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,9 +274,15 @@ def test_season_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.test_season_list(load_district(spark, tables_dir).status_cells)
 
 
-def transition_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transition_grades(
+    spark: SparkSession,
+    tables_dir: str,
+    school: str | None = None,
+    subject: str | None = None,
+    growth_season: str | None = None,
+) -> DataFrame:
     """Grades that passed the transition gate per school, subject and growth season."""
-    return views.transition_grades(quartile_transitions(spark, tables_dir))
+    return views.transition_grades(quartile_transitions(spark, tables_dir), school, subject, growth_season)
 
 
 # Data-quality checks.
@@ -360,14 +387,8 @@ def school_growth_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current export table: the export upserted by TestID into an empty table, then merged again.
-
-    The second merge of the same rows must leave the table as it was; it is the one returned.
-    """
-    table = f"{new_work_dir(spark, 'export_upsert')}/current_export"
-    export = load_export(spark, tables_dir)
-    upsert_batch(spark, export, table, 0)
-    return upsert_batch(spark, export, table, 1)
+    """Current export table: the export upserted by TestID into an empty table."""
+    return upsert_batch(spark, load_export(spark, tables_dir), f"{new_work_dir(spark, 'export_upsert')}/current_export", 0)
 
 
 def current_district(spark: SparkSession, tables_dir: str, before: str | None = None) -> District:

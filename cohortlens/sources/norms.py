@@ -1,4 +1,4 @@
-"""The three lookups that score an export, loaded and validated before any scoring job.
+"""The three lookups that score an export, validated before any scoring that reads them.
 
 * status norms: national percentile rank of a score, by grade, subject and season;
 * growth norms: typical growth goal of a start score, by subject, grade and season pair;
@@ -11,7 +11,7 @@ which is the proven size bound that lets scoring broadcast it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,37 +75,63 @@ def lookup_check(df: DataFrame, name: str) -> DataFrame:
     ).withColumn("valid", (F.col("repeated_keys") == 0) & (F.col("null_keys") == 0))
 
 
-@dataclass
 class Norms:
-    """Validated lookups with their row counts."""
+    """The three lookups, each read and checked when it is first needed.
 
-    status: DataFrame
-    growth: DataFrame
-    multipliers: DataFrame
-    rows: dict[str, int] = field(default_factory=dict)
-    checks: list[tuple] = field(default_factory=list)
+    So a report that needs only percentiles runs without growth norms. ``rows`` and ``checks``
+    hold the row counts and the check results of the lookups read so far.
+    """
+
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        check: Callable[[dict[str, DataFrame]], list[tuple]],
+        validate: bool = True,
+    ):
+        self._read, self._check, self._validate = read, check, validate
+        self._frames: dict[str, DataFrame] = {}
+        self.rows: dict[str, int] = {}
+        self.checks: list[tuple] = []
+
+    def require(self, *names: str) -> None:
+        """Read the named lookups and, unless told otherwise, refuse invalid ones; one job for all."""
+        frames = {name: typed_lookup(self._read(name), name) for name in names if name not in self._frames}
+        if not frames:
+            return
+        checks = self._check(frames)
+        bad = [c for c in checks if not c[4]]
+        if bad and self._validate:
+            detail = "; ".join(f"{c[0]}: {c[2]} repeated keys, {c[3]} rows with a NULL key" for c in bad)
+            raise InvalidLookupError(f"lookup refused: {detail}")
+        self.checks += checks
+        self.rows |= {c[0]: c[1] for c in checks}
+        self._frames |= frames
+
+    def _lookup(self, name: str) -> DataFrame:
+        self.require(name)
+        return self._frames[name]
+
+    @property
+    def status(self) -> DataFrame:
+        return self._lookup("status_norms")
+
+    @property
+    def growth(self) -> DataFrame:
+        return self._lookup("growth_norms")
+
+    @property
+    def multipliers(self) -> DataFrame:
+        return self._lookup("multipliers")
 
     @classmethod
     def from_frames(
         cls, status: DataFrame, growth: DataFrame, multipliers: DataFrame, validate: bool = True
     ) -> Norms:
-        """Type the three lookups and, unless told otherwise, refuse invalid ones."""
-        frames = {
-            "status_norms": typed_lookup(status, "status_norms"),
-            "growth_norms": typed_lookup(growth, "growth_norms"),
-            "multipliers": typed_lookup(multipliers, "multipliers"),
-        }
-        return cls.from_checked(frames, check_lookups(frames), validate)
-
-    @classmethod
-    def from_checked(cls, frames: dict[str, DataFrame], checks: list[tuple], validate: bool) -> Norms:
-        rows = {c[0]: c[1] for c in checks}
-        if validate:
-            bad = [c for c in checks if not c[4]]
-            if bad:
-                detail = "; ".join(f"{c[0]}: {c[2]} repeated keys, {c[3]} rows with a NULL key" for c in bad)
-                raise InvalidLookupError(f"lookup refused: {detail}")
-        return cls(frames["status_norms"], frames["growth_norms"], frames["multipliers"], rows, checks)
+        """Lookups from three DataFrames, checked at once."""
+        frames = {"status_norms": status, "growth_norms": growth, "multipliers": multipliers}
+        norms = cls(frames.__getitem__, check_lookups, validate)
+        norms.require(*frames)
+        return norms
 
     @classmethod
     def load(
@@ -117,21 +143,21 @@ class Norms:
         fmt: str = "parquet",
         validate: bool = True,
     ) -> Norms:
-        """Read the three lookups from Parquet or CSV files and validate them.
+        """Lookups from Parquet or CSV files.
 
-        The check runs once per session while the files stay unchanged.
+        Each check runs once per session while the files stay unchanged.
         """
-        frames = {
-            "status_norms": typed_lookup(read_lookup(spark, status_path, fmt), "status_norms"),
-            "growth_norms": typed_lookup(read_lookup(spark, growth_path, fmt), "growth_norms"),
-            "multipliers": typed_lookup(read_lookup(spark, multipliers_path, fmt), "multipliers"),
-        }
-        paths = (status_path, growth_path, multipliers_path)
-        checks = remembered(spark, f"lookup-checks-{fmt}", paths, lambda: check_lookups(frames))
-        return cls.from_checked(frames, checks, validate)
+        paths = {"status_norms": status_path, "growth_norms": growth_path, "multipliers": multipliers_path}
+
+        def check(frames: dict[str, DataFrame]) -> list[tuple]:
+            kind = "-".join(["lookup-checks", fmt, *frames])
+            return remembered(spark, kind, [paths[name] for name in frames], lambda: check_lookups(frames))
+
+        return cls(lambda name: read_lookup(spark, paths[name], fmt), check, validate)
 
     def check_frame(self, spark: SparkSession) -> DataFrame:
-        """The validation result as a table: lookup, rows, repeated_keys, null_keys, valid."""
+        """The validation result of all lookups as a table: lookup, rows, repeated_keys, null_keys, valid."""
+        self.require(*LOOKUP_KEYS)
         return spark.createDataFrame(self.checks, CHECK_SCHEMA)
 
 
@@ -145,8 +171,8 @@ def read_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 
 def check_lookups(frames: dict[str, DataFrame]) -> list[tuple]:
-    """Check all lookups in one Spark job and return (lookup, rows, repeated, null, valid) tuples."""
+    """Check the lookups in one Spark job and return (lookup, rows, repeated, null, valid) tuples."""
     checks = [lookup_check(df, name) for name, df in frames.items()]
     combined = reduce(DataFrame.unionByName, checks)
-    # Three summary rows, one per lookup.
+    # One summary row per lookup.
     return [tuple(r) for r in combined.collect()]

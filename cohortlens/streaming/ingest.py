@@ -1,14 +1,12 @@
 """Structured Streaming ingest of export files into the current export table.
 
-Export files land in a folder in any order, late corrections included. Each micro-batch
-is upserted by TestID into the current table: the batch's own rows (latest ExportedAt per
-TestID) are written as the delta named by the batch id, and readers merge deltas with the
-last compacted base, the latest ExportedAt winning. A batch therefore writes only its own
-rows, and a batch replayed after a failure finds its delta already written and skips it.
-Every ``compact_every`` batches the deltas are folded into a new base. The stream's
-checkpoint records which files are done, so a stopped stream resumes without losing or
-repeating rows. Nothing is dropped for being
-late: there is no watermark, because a correction weeks later must still replace its test.
+Export files land in a folder in any order, late corrections included. The rows of each
+micro-batch are appended to a Parquet table in a folder named by the batch id, and readers
+take the latest ExportedAt of each TestID. A batch so writes only its own rows, without a
+shuffle, and one that is written again after a failure adds copies, which readers drop.
+The stream's checkpoint records which files are done, so a stopped stream resumes without
+losing rows. Nothing is dropped for being late: there is no watermark, because a correction
+weeks later must still replace its test.
 
 Reports that follow the stream are recomputed from the current table after each batch, since district-wide
 size gates can change any school's result when one row arrives.
@@ -19,30 +17,27 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators.upsert import latest_versions
+from cohortlens.plans.district import District
+from cohortlens.plans.jobs import DistrictJob, latest_run
 from cohortlens.sources.export import EXPORT_SCHEMA, select_export
-from cohortlens.sources.snapshots import compact, latest, read_merged, write_base, write_delta
+from cohortlens.sources.norms import Norms
 
 BatchHook = Callable[[SparkSession, DataFrame, int], None]
 
-# Deltas are folded into a new base after this many batches.
-COMPACT_EVERY = 8
 
+def current_export(spark: SparkSession, table: str) -> DataFrame:
+    """The current export table: one row per TestID, latest ExportedAt."""
+    return latest_versions(select_export(spark.read.schema(EXPORT_SCHEMA).parquet(table)))
 
-def current_export(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame | None:
-    """The current export table (as of batch ``upto``): one row per TestID, latest ExportedAt."""
-    return read_merged(spark, table, latest_versions, upto)
 
-
-def upsert_batch(
-    spark: SparkSession, batch: DataFrame, table: str, number: int, compact_every: int = COMPACT_EVERY
-) -> DataFrame:
-    """Upsert ``batch`` by TestID into ``table`` as batch ``number``; returns the current table."""
-    write_delta(spark, latest_versions(select_export(batch)), table, number)
-    if compact_every and (number + 1) % compact_every == 0:
-        compact(spark, table, latest_versions, number)
-    return current_export(spark, table, number)
+def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, number: int) -> DataFrame:
+    """Add ``batch`` to ``table`` as batch ``number``; returns the current table."""
+    rows = select_export(batch).withColumn("batch", F.lit(number))
+    rows.write.mode("append").partitionBy("batch").parquet(table)
+    return current_export(spark, table)
 
 
 def stream_exports(
@@ -52,13 +47,12 @@ def stream_exports(
     checkpoint: str,
     files_per_batch: int | None = None,
     after_batch: BatchHook | None = None,
-) -> DataFrame | None:
+) -> None:
     """Process every export file now in ``source_dir`` into ``table`` and stop.
 
     The source is read with the declared export schema. ``after_batch(spark, current, n)``
-    runs after snapshot ``n`` is written, for reports kept up to date with the stream.
+    runs after batch ``n`` is written, for reports kept up to date with the stream.
     Calling this again later (same ``checkpoint``) picks up only files not yet processed.
-    Returns the current table.
     """
     reader = spark.readStream.schema(EXPORT_SCHEMA).format("parquet")
     if files_per_batch:
@@ -77,18 +71,20 @@ def stream_exports(
         .start()
     )
     query.awaitTermination()
-    return current_export(spark, table)
 
 
-def report_after_batch(build: Callable[[DataFrame], DataFrame], result_table: str) -> BatchHook:
-    """A batch hook that rewrites ``result_table`` (as base n) from the current export."""
+def report_after_batch(name: str, build: Callable[[District], DataFrame], norms: Norms, out_dir: str) -> BatchHook:
+    """A batch hook that writes report ``name`` of the current export as a new run under ``out_dir``."""
 
     def hook(spark: SparkSession, current: DataFrame, number: int) -> None:
-        write_base(spark, build(current), result_table, number)
+        job = DistrictJob(spark, District(current, norms), out_dir)
+        job.tables[name] = job.write(name, build(job.district))
+        job.finish((name,))
 
     return hook
 
 
-def current_report(spark: SparkSession, result_table: str) -> DataFrame | None:
-    """The newest report table written by :func:`report_after_batch`."""
-    return latest(spark, result_table)
+def current_report(spark: SparkSession, name: str, out_dir: str) -> DataFrame | None:
+    """Report ``name`` of the newest run written by :func:`report_after_batch`, None before the first."""
+    run = latest_run(spark, out_dir)
+    return spark.read.parquet(f"{run}/{name}") if run else None

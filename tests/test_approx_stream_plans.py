@@ -14,8 +14,7 @@ from cohortlens.operators import approx, exports_sql, reports
 from cohortlens.operators.scores_sql import STATUS_ROWS_SQL, STUDENT_GROWTH_SQL
 from cohortlens.plans import queries as q
 from cohortlens.sources.export import EXPORT_SCHEMA
-from cohortlens.sources.snapshots import DELTA, versions
-from cohortlens.streaming.ingest import current_export, stream_exports, upsert_batch
+from cohortlens.streaming.ingest import current_export, current_report, report_after_batch, stream_exports, upsert_batch
 
 
 def _within(value, ordered: list, q_: float) -> bool:
@@ -88,7 +87,7 @@ def test_stream_with_restart_equals_the_upsert(spark, small_dir):
         for i in phase:
             export.where(arrival == i).write.parquet(os.path.join(work, "landing", f"arrival-{i}"))
         stream_exports(spark, os.path.join(work, "landing", "*"), table, checkpoint, files_per_batch=1)
-    assert len(versions(spark, table, DELTA)) >= 2
+    assert spark.read.parquet(table).select("batch").distinct().count() >= 2
     current = current_export(spark, table)
     assert current.columns == [f.name for f in EXPORT_SCHEMA.fields]
     support.assert_same_rows(current, exports_sql.EXPORT_UPSERT_SQL, small_dir)
@@ -97,23 +96,25 @@ def test_stream_with_restart_equals_the_upsert(spark, small_dir):
     support.assert_same_rows(current_export(spark, table), exports_sql.EXPORT_UPSERT_SQL, small_dir)
 
 
-def test_replayed_batch_rewrites_the_same_delta(spark, small_dir):
+def test_replayed_batches_change_nothing(spark, small_dir):
     table = os.path.join(tempfile.mkdtemp(prefix="run-upsert-"), "current")
     export = spark.read.parquet(os.path.join(small_dir, "assessment_export.parquet"))
-    first = upsert_batch(spark, export, table, 0).count()
-    again = upsert_batch(spark, export, table, 0).count()
-    merged_twice = upsert_batch(spark, export, table, 1).count()
-    assert first == again == merged_twice == export.select("TestID").distinct().count()
+    for number in (0, 0, 1):
+        support.assert_same_rows(upsert_batch(spark, export, table, number), exports_sql.EXPORT_UPSERT_SQL, small_dir)
+    upsert_batch(spark, export.limit(0), table, 2)
+    support.assert_same_rows(current_export(spark, table), exports_sql.EXPORT_UPSERT_SQL, small_dir)
 
 
-def test_compaction_keeps_the_merged_table(spark, small_dir):
-    table = os.path.join(tempfile.mkdtemp(prefix="run-compact-"), "current")
+def test_reports_follow_the_batches(spark, small_dir):
     export = spark.read.parquet(os.path.join(small_dir, "assessment_export.parquet"))
-    arrival = F.pmod(F.xxhash64("TestID", "ExportedAt"), F.lit(3))
-    for number in range(3):
-        upsert_batch(spark, export.where(arrival == number), table, number, compact_every=2)
-    assert versions(spark, table, "base=") == [1]
-    support.assert_same_rows(current_export(spark, table), exports_sql.EXPORT_UPSERT_SQL, small_dir)
+    work = tempfile.mkdtemp(prefix="run-reports-")
+    hook = report_after_batch("exit_status", lambda d: reports.exit_status(d.status_cells), q.load_norms(spark, small_dir), f"{work}/reports")
+    assert current_report(spark, "exit_status", f"{work}/reports") is None
+    hook(spark, upsert_batch(spark, export, f"{work}/current", 0), 0)
+    support.assert_same_rows(current_report(spark, "exit_status", f"{work}/reports"), exports_sql.EXIT_STATUS_CURRENT_SQL, small_dir)
+    # A later run with nothing to report replaces the earlier one.
+    hook(spark, export.limit(0), 1)
+    assert current_report(spark, "exit_status", f"{work}/reports").count() == 0
 
 
 def _plan(df) -> str:

@@ -55,3 +55,11 @@ def test_job_refuses_an_invalid_lookup_before_writing(spark, small_dir):
     with pytest.raises(InvalidLookupError):
         jobs.district_report_refresh(spark, paths[0], paths[1], paths[2], f"{folder}/multipliers.parquet", out)
     assert not os.path.exists(out)
+
+
+def test_status_reports_run_without_growth_norms(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-status-only-")
+    for name in ("assessment_export", "status_norms"):
+        os.symlink(q.table_path(small_dir, name), q.table_path(folder, name))
+    support.assert_same_rows(q.exit_status(spark, folder), reports_sql.EXIT_STATUS_SQL, small_dir)
+    assert q.exit_status_job(spark, folder).count()
