@@ -60,6 +60,17 @@ class Kind(NamedTuple):
     always: bool = True
 
 
+#: Forms of keys that services give out, and values that a text itself calls a secret.
+SECRETS = (
+    r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
+    r"\bgh[opsur]_[A-Za-z0-9]{36,}+",
+    r"\bxox[abprs]-[A-Za-z0-9-]{10,}+",
+    r"\bAIza[A-Za-z0-9_-]{35}",
+    r"\beyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+",
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
+    r"(?i:password|passwd|api[_-]?key|secret|token)[\"']?\x20{0,3}[:=]\x20{0,3}[\"']?[^\x20\x09-\x0D\"']{8,}+",
+)
+
 KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", None, 0.9, "mail|contact|write to"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _small_parts, 0.6, r"\bip\b|address|server|host"),
@@ -67,6 +78,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: F.length(_digits(x)).between(10, 15), 0.7, "phone|call|tel|mobile|fax"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod97, 0.8, "iban|account|bank|konto", False),
     Kind("national_id", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", None, 0.3, r"\bssn\b|social security|tax id", False),
+    Kind("secret", "|".join(SECRETS), lambda x: x.rlike("[0-9]|PRIVATE KEY"), 0.7, "key|login|credential", False),
 )
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 40
@@ -75,6 +87,36 @@ BASE_KINDS = tuple(k.name for k in KINDS if k.always)
 SPAN = "struct<start:int,rank:int,kind:string,end:int,score:double>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _last(numbers: Column) -> Column:
+    return F.coalesce(F.try_element_at(numbers, F.lit(-1)), F.lit(0))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """The sum of the numbers up to each one.
+
+    Every step copies the array that it adds to, so the sums are made in blocks of about the
+    square root of all numbers, and each block is then raised by the sum of those before it.
+    """
+
+    def sums(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(_last(done) + x)))
+
+    def blocks(every: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(every) + 1)).cast("int")
+        return F.transform(F.sequence(F.lit(0), width), lambda k: sums(F.slice(every, k * width + 1, width)))
+
+    def joined(parts: Column) -> Column:
+        ends = sums(F.transform(parts, _last))
+        return F.flatten(F.zip_with(parts, ends, lambda part, end: F.transform(part, lambda x: x + end - _last(part))))
+
+    return _once(_once(numbers, blocks), joined)
+
+
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """The confirmed spans of one kind in ``text``, with places in code points."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
@@ -84,11 +126,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
         lambda x: F.struct(F.length(x["before"]).alias("gap"), F.concat_ws(" ", F.right(x["before"], F.lit(CONTEXT_CHARS)), F.left(x["after"], F.lit(CONTEXT_CHARS))).alias("near")),
     )
     # Each match's place is the length of all that stands before it.
-    ends = F.aggregate(
-        F.zip_with(near, found, lambda x, match: x["gap"] + F.length(match)),
-        F.array().cast("array<int>"),
-        lambda a, step: F.concat(a, F.array(F.coalesce(F.try_element_at(a, F.lit(-1)), F.lit(0)) + step)),
-    )
+    ends = _running_sums(F.zip_with(near, found, lambda x, match: x["gap"] + F.length(match)))
     placed = F.zip_with(
         F.zip_with(near, found, lambda x, match: F.struct(x["near"].alias("near"), match.alias("match"))),
         ends,
@@ -112,10 +150,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A span has start and end (code points, end exclusive), kind and score. E-mail addresses,
     IP addresses, card numbers (Luhn) and international phone numbers are always reported;
-    bank accounts (modulo 97) and national ids only with a score of MIN_SCORE or more, to which
-    context words nearby add. Spans of different kinds may overlap.
+    bank accounts (modulo 97), national ids and secrets (keys, and passwords or tokens with a digit
+    that are named as such) only with a score of MIN_SCORE or more, to which context words nearby
+    add. Spans of different kinds may overlap.
 
-    A null or empty text has no spans. Only the two named columns are read; rows with equal ids
+    A null or empty text has no spans, and an empty table gives an empty result. Only the two named columns are read; rows with equal ids
     or texts are searched each for itself.
     """
     text = F.coalesce(F.col("text"), F.lit(""))

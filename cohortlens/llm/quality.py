@@ -27,10 +27,10 @@ SYMBOLS = "#*$%&|<>"
 MIN_OPEN_WORDS = 5
 #: Menus and link bars: this many words between separators at least, few words in each.
 MIN_SEPARATORS = 3
-#: Phrases that mark a short line as page furniture.
+#: Phrases of page furniture. A short line fails if over a third of its words stand in them.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "back to top", "click here", "cookie policy", "enable javascript",
-    "home | ", "lorem ipsum", "privacy policy", "read more", "share this", "sign in", "sign up", "skip to content",
+    "lorem ipsum", "privacy policy", "read more", "share this", "sign in", "sign up", "skip to content",
     "subscribe to our", "terms of service", "terms of use",
 )
 BOILERPLATE_MAX_WORDS = 12
@@ -44,12 +44,13 @@ def line_fails(line: Column, words: Column) -> Column:
     """Whether a line of so many words breaks a rule on punctuation, navigation or boilerplate."""
     symbol_words = F.regexp_count(line, F.lit(r"[#*$%&|<>]+"))
     separators = F.regexp_count(line, F.lit(r"[\x20\x09][|>»·•][\x20\x09]"))
-    phrases = "|".join(p.replace("|", r"\|") for p in BOILERPLATE)
+    phrases = rf"(?i)\b(?:{'|'.join(BOILERPLATE)})\b[^{SPACE}]*"
+    other_words = _word_count(F.regexp_replace(line, phrases, " "))
     ends = line.rlike(r"[.!?:;…。！？][\"'”’»)\]]*[\x20\x09-\x0D]*$")
     return (
         (line.rlike(r"[#*$%&|<>»·•]") & ((symbol_words > words * MAX_SYMBOL_WORDS) | ((separators >= MIN_SEPARATORS) & (separators * 4 > words))))
         | ((words < MIN_OPEN_WORDS) & ~ends)
-        | ((words <= BOILERPLATE_MAX_WORDS) & line.rlike(f"(?i){phrases}"))
+        | ((words <= BOILERPLATE_MAX_WORDS) & line.rlike(phrases) & (other_words * 3 < words * 2))
     )
 
 
@@ -83,7 +84,8 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     clean_text holds the lines that pass every rule, lost_words counts the words of the others;
     kept is false if base_failed or if the removed lines held more than half of the words.
 
-    A null text counts as one without words: its counts are 0 and it isn't kept. Rows with
+    A null text counts as one without words: its counts are 0 and it isn't kept. An empty table
+    gives an empty result. Rows with
     equal ids or texts are judged each for itself. Only the two named columns are read.
     """
     report = _judged(docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).alias("text")))
