@@ -1,26 +1,33 @@
 """Compresses token ids with an adaptive range coder that mixes predictions of three orders.
 
-A block of ids is coded from an empty model, so each block can be read by itself. The model
+A block of ids is coded from an empty model and begins with its length and checksum, so each block
+can be read and checked by itself. The model
 predicts the next id from the last two ids, from the last id, and from how often each id has
 occurred in the block. The first two name one id each, and get a share of the probability that
 grows with their record of being right; the rest goes to the frequencies, with an escape to
 ids that are new in the block.
 
 Python steps through the ids once for a whole group of blocks: numpy holds one block per lane.
+The ids of a group are numbered anew, without gaps, which keeps the tables of the lanes small.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 
+#: What a block begins with: the number of its ids and their checksum.
+_HEADER = np.dtype([("n", "<u4"), ("crc32", "<u4")])
+
 #: Blocks coded side by side, and the most ids in each.
-LANES = 512
-BLOCK = 8_192
+LANES = 1_024
+BLOCK = 4_096
 #: Fewer ids than this aren't worth a block of their own.
 SMALL_BLOCK = 512
 
 #: Probabilities are shares of 2**_TOTAL, frequencies shares of 2**_SLOTS.
-_TOTAL, _SLOTS = 20, 15
+_TOTAL, _SLOTS = 20, 13
 _HASH = 12
 _LOW32 = (1 << 32) - 1
 #: How often a prediction holds that was right so many times in a row, out of 1.
@@ -109,14 +116,17 @@ def block_size(n: int) -> int:
     return min(BLOCK, max(SMALL_BLOCK, -(-n // LANES)))
 
 
-def compress(ids: np.ndarray, vocabulary: int) -> list[bytes]:
-    """The blocks of at most LANES * BLOCK ids under ``vocabulary``; each has block_size(n) of them."""
+def compress(ids: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The distinct ones of at most LANES * BLOCK ids, and blocks of block_size(n) ids each."""
     steps = block_size(len(ids))
     lanes = -(-len(ids) // steps)
     if not lanes:
-        return []
+        return np.empty(0, np.uint32), []
+    distinct = np.flatnonzero(np.bincount(ids))
+    vocabulary, number = len(distinct), np.zeros(distinct[-1] + 1, np.int64)
+    number[distinct] = np.arange(vocabulary)
     rows = np.zeros(lanes * steps, np.int64)
-    rows[: len(ids)] = ids
+    rows[: len(ids)] = number[ids]
     rows = np.ascontiguousarray(rows.reshape(lanes, steps).T)
     model, counted, recount = _Model(lanes, vocabulary, reading=False), 0, _recount_at(steps)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48, np.int64)
@@ -160,16 +170,22 @@ def compress(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     while (carry := flat >> 16).any():  # a sum that ran over adds to the word before it
         flat &= 0xFFFF
         flat[:-1] += carry[1:]
-    return [x.astype("<u2").tobytes() for x in np.split(flat, np.cumsum(chosen.sum(1))[:-1])]
+    parts = np.split(ids, range(steps, len(ids), steps))
+    coded = np.split(flat.astype("<u2"), np.cumsum(chosen.sum(1))[:-1])
+    heads = (np.array((len(x), zlib.crc32(x.astype("<u4"))), _HEADER) for x in parts)
+    return distinct.astype(np.uint32), [head.tobytes() + words.tobytes() for head, words in zip(heads, coded, strict=True)]
 
 
-def restore(blocks: list[bytes], n: int, vocabulary: int) -> np.ndarray:
-    """The n ids that compress() made the blocks from."""
-    steps, lanes = block_size(n), len(blocks)
-    if not lanes:
+def restore(distinct: np.ndarray, blocks: list[bytes]) -> np.ndarray:
+    """The ids of any of the blocks that one call of compress() made; an error if one is damaged."""
+    if not blocks:
         return np.empty(0, np.uint32)
-    words = np.frombuffer(b"".join(blocks) + b"\0" * 8, "<u2").astype(np.int64)
-    at = np.cumsum([0, *(len(b) // 2 for b in blocks[:-1])])
+    heads = np.frombuffer(b"".join(b[: _HEADER.itemsize] for b in blocks), _HEADER)
+    steps, lanes, vocabulary = int(heads["n"].max()), len(blocks), len(distinct)
+    if steps > BLOCK:
+        raise ValueError("damaged length of a block")
+    words = np.frombuffer(b"".join(b[_HEADER.itemsize :] for b in blocks) + b"\0" * 8, "<u2").astype(np.int64)
+    at = np.cumsum([0, *((len(b) - _HEADER.itemsize) // 2 for b in blocks[:-1])])
     code = words[at] << 32 | words[at + 1] << 16 | words[at + 2]
     at = at + 3
     last_word = len(words) - 1
@@ -209,4 +225,8 @@ def restore(blocks: list[bytes], n: int, vocabulary: int) -> np.ndarray:
             take(part, raw * each, each, new)
         model.learn(x)
         rows[step] = x
-    return rows.T.ravel()[:n].astype(np.uint32)
+    found = [lane[:n] for lane, n in zip(np.ascontiguousarray(distinct.astype("<u4")[rows.T]), heads["n"], strict=True)]
+    damaged = [k for k, ids in enumerate(found) if zlib.crc32(ids) != heads["crc32"][k]]
+    if damaged:
+        raise ValueError(f"damaged ids in blocks {damaged}")
+    return np.concatenate(found)

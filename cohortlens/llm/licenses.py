@@ -162,7 +162,8 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     and last word, and covered share. labels has their labels and all of base_labels.
     score is the largest covered share of a wording, or PHRASE_SCORE for a phrase alone.
 
-    Null and empty texts have no words and a score of 0. Only the two named columns are read; rows
+    Null and empty texts have no words and a score of 0, and an empty table gives an empty result.
+    Only the two named columns are read; rows
     with equal ids or texts are scanned each for itself.
     """
     known = np.unique(np.concatenate(_hashes([t for _, t in templates] + [p for p, _ in phrases])))

@@ -2,13 +2,12 @@
 
 ``write_token_files`` deals the documents into ranges of ids, and each task encodes and writes
 its range. A file is Parquet, so that any Spark job reads it in parallel; a row holds a group of
-blocks (see ``id_codec``), a checksum of its ids and the documents they belong to.
+blocks, each with a checksum (see ``id_codec``), and the documents that their ids belong to.
 ``read_token_files`` checks and restores the ids of each document.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +26,14 @@ GROUP_IDS = id_codec.LANES * id_codec.BLOCK
 #: (continued) or goes on in the next (unfinished).
 GROUP = pa.schema(
     [
-        ("file", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int32()), ("vocabulary", pa.int32()), ("crc32", pa.int64()),
+        ("file", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int32()),
         ("first_doc", pa.int64()), ("continued", pa.bool_()), ("unfinished", pa.bool_()),
-        ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("blocks", pa.list_(pa.binary())),
+        ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("distinct_ids", pa.list_(pa.int64())), ("blocks", pa.list_(pa.binary())),
     ]
 )
 GROUP_DDL = (
-    "file int, ids_before long, n_ids int, vocabulary int, crc32 long, first_doc long, continued boolean, unfinished boolean, "
-    "doc_ids array<long>, lengths array<int>, blocks array<binary>"
+    "file int, ids_before long, n_ids int, first_doc long, continued boolean, unfinished boolean, "
+    "doc_ids array<long>, lengths array<int>, distinct_ids array<long>, blocks array<binary>"
 )
 
 
@@ -61,13 +60,13 @@ class _Writer:
             over = int(ends[last]) - cut
             lengths = self.lengths[: last + 1]
             lengths[-1] -= over
-            vocabulary = int(ids.max()) + 1
+            distinct, blocks = id_codec.compress(ids)
             yield pa.RecordBatch.from_pylist(
                 [
                     {
-                        "file": self.file, "ids_before": self.before, "n_ids": len(ids), "vocabulary": vocabulary, "crc32": zlib.crc32(ids.astype("<u4")),
+                        "file": self.file, "ids_before": self.before, "n_ids": len(ids),
                         "first_doc": self.first, "continued": self.continued, "unfinished": over > 0,
-                        "doc_ids": self.docs[: last + 1], "lengths": lengths, "blocks": id_codec.compress(ids, vocabulary),
+                        "doc_ids": self.docs[: last + 1], "lengths": lengths, "distinct_ids": distinct.tolist(), "blocks": blocks,
                     }
                 ],
                 GROUP,
@@ -103,7 +102,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per written document: doc_id, start (ids of all documents before it) and ids.
 
-    ``ids`` is binary, little-endian unsigned 32-bit numbers. A group whose ids don't match their
+    ``ids`` is binary, little-endian unsigned 32-bit numbers. A block whose ids don't match their
     checksum ends the job with an error.
     """
 
@@ -111,9 +110,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 g = batch.slice(i, 1).to_pylist()[0]
-                ids = id_codec.restore(g["blocks"], g["n_ids"], g["vocabulary"]).astype("<u4")
-                if zlib.crc32(ids) != g["crc32"]:
-                    raise ValueError(f"damaged ids in file {g['file']} after id {g['ids_before']}")
+                ids = id_codec.restore(np.array(g["distinct_ids"], np.uint32), g["blocks"])
                 n = len(g["doc_ids"])
                 ends = np.cumsum([0, *g["lengths"]])
                 partly = np.zeros(n, bool)
