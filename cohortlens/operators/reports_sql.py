@@ -170,3 +170,31 @@ WITH named AS (SELECT * REPLACE (DistrictName || chr(31) || SchoolName AS School
 SELECT split_part(school, chr(31), 1) AS district, split_part(school, chr(31), 2) AS school, subject, n, growth, total, total_label, label_loc
 FROM ({ATTAINMENT_OVERALL_SQL.replace("FROM assessment_export", "FROM named")}) a
 """
+
+# Rates with Wilson intervals; all rows of a student count as alike, rows without an id as a student each.
+ATTAINMENT_INTERVALS_SQL = f"""
+WITH named AS (SELECT * REPLACE (DistrictName || chr(31) || SchoolName AS SchoolName) FROM assessment_export),
+students AS (
+    SELECT split_part(school, chr(31), 1) AS district, split_part(school, chr(31), 2) AS school, subject, student_id,
+           count(*) AS c, sum(met_tiered) AS met
+    FROM ({STUDENT_GROWTH_SQL.replace("FROM assessment_export", "FROM named")}) g
+    WHERE met_tiered IS NOT NULL AND {OVERALL_RULE_SQL} GROUP BY ALL
+),
+schools AS (
+    SELECT district, school, subject, CAST(sum(c) AS BIGINT) AS n, sum(met) AS met,
+           sum(c) * sum(c) / sum(CASE WHEN student_id IS NULL THEN c ELSE c * c END) AS students
+    FROM students GROUP BY ALL
+),
+rated AS (
+    SELECT *, met / n AS rate, sum(met) OVER d / sum(n) OVER d AS district_rate
+    FROM schools WINDOW d AS (PARTITION BY district, subject)
+),
+bounds AS (
+    SELECT *, (rate + 3.8416e0 / (2 * students)) / (1 + 3.8416e0 / students) AS middle,
+           1.96e0 * sqrt(rate * (1 - rate) / students + 3.8416e0 / (4 * students * students)) / (1 + 3.8416e0 / students) AS reach
+    FROM rated WHERE n >= 15
+)
+SELECT district, school, subject, n, students, rate, middle - reach AS low, middle + reach AS high, district_rate,
+       CASE WHEN district_rate < middle - reach THEN 'above' WHEN district_rate > middle + reach THEN 'below' ELSE 'level' END AS stands
+FROM bounds
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import approx as approx_ops
-from cohortlens.operators import cells, checks, effects, exports, identity, outlook, peers, percentiles, protection, repair, reports, views
+from cohortlens.operators import cells, checks, effects, exports, identity, intervals, outlook, peers, percentiles, protection, repair, reports, views
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import jobs
 from cohortlens.plans.district import District
@@ -126,6 +126,11 @@ def growth_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overall.select("school.district", "school.school", "subject", *reports.ATTAINMENT_MEASURES)
 
 
+def attainment_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each school's tiered attainment with its interval, and whether it differs from the district's."""
+    return intervals.attainment_intervals(load_district(spark, tables_dir).by_district.student_growth)
+
+
 def school_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each school's students outgrow the typical goal, beyond what chance explains."""
     return effects.school_effects(load_district(spark, tables_dir).by_district.student_growth)

@@ -25,6 +25,7 @@ CASES = {
     "restatement_report": (q.restatement_report, exports_sql.RESTATEMENT_REPORT_SQL),
     "exit_status_by_district": (q.exit_status_by_district, reports_sql.EXIT_STATUS_BY_DISTRICT_SQL),
     "growth_by_district": (q.growth_by_district, reports_sql.GROWTH_BY_DISTRICT_SQL),
+    "attainment_intervals": (q.attainment_intervals, reports_sql.ATTAINMENT_INTERVALS_SQL),
     "attainment_by_quartile_skip_missing": (
         q.attainment_by_quartile_skip_missing,
         reports_sql.ATTAINMENT_BY_QUARTILE_SKIP_MISSING_SQL,
