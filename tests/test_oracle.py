@@ -77,6 +77,7 @@ CASES = {
 
 # The row-level and report queries also run on the odd set (NULL keys, repeated rows).
 ODD_CASES = [
+    "attainment_intervals",
     "season_scores",
     "test_status",
     "student_growth",
