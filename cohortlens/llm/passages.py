@@ -5,7 +5,8 @@ strings have equal anchors, so only strings whose anchor occurs again can be rep
 strings of a text with one anchor form an excerpt, and excerpts are what gets counted and compared:
 
 * Excerpts that are equal as a whole are repeated as a whole, however many there are.
-* Where excerpts with one anchor differ, one of each kind goes to an index: a Burrows-Wheeler transform,
+* Where excerpts with one anchor differ, or a single one holds its anchor twice and so may repeat
+  itself, one of each kind goes to an index: a Burrows-Wheeler transform,
   kept as runs of equal symbols with a sample at each run's ends. A match grows by one byte with every
   step to the left inside a run, so the samples give the longest match of every place in one pass.
 
@@ -60,14 +61,31 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
+def _anchored_twice(parts: np.ndarray, anchors: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Whether the strings from ``start`` to before ``stop``, which have one anchor, hold it at two places.
+
+    If one of them is repeated by another, some string begins with the anchor, and some string ends with
+    it at a later place.
+    """
+    width = len(parts) - len(anchors)
+    begins = np.append(np.flatnonzero(parts[: len(anchors)] == anchors), len(parts))
+    ends = np.insert(np.flatnonzero(parts[width:] == anchors), 0, -1)
+    first, last = begins[np.searchsorted(begins, start)], ends[np.searchsorted(ends, stop) - 1]
+    return (first < stop) & (last >= start) & (first < last + width)
+
+
 def _excerpts(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor, hash, row, start and stop of the excerpts of a text column, some megabytes at a time."""
+    """Anchor, hash, row, start and stop of the excerpts of a text column, and whether they hold their anchor twice.
+
+    They come some megabytes at a time.
+    """
     part = min(PART, length)
     data, bounds = text_buffer(texts)
     for begin in range(0, len(data) - length + 1, SLICE_BYTES):
         own = data[begin : begin + SLICE_BYTES + length - 1]
         hashes = Hashes(own)
-        anchors = _smallest(hashes.every(part), length - part + 1)
+        parts = hashes.every(part)
+        anchors = _smallest(parts, length - part + 1)
         # No string crosses the end of a text.
         ends = bounds[np.searchsorted(bounds, begin, "right") : np.searchsorted(bounds, begin + len(own), "left")] - begin
         crossing = np.zeros(len(anchors) + 1, np.int32)
@@ -80,16 +98,18 @@ def _excerpts(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         pieces = -(-(stop - start) // STRINGS)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         start, stop = np.repeat(start, pieces) + nth * STRINGS, np.repeat(stop, pieces)
-        stop = np.minimum(stop, start + STRINGS) + length - 1
+        stop = np.minimum(stop, start + STRINGS)
+        twice = _anchored_twice(parts, anchors, start, stop)
+        stop += length - 1
         row = np.searchsorted(bounds, start + begin, "right") - 1
-        yield anchors[start], hashes.of(start, stop), row, start + begin - bounds[row], stop + begin - bounds[row]
+        yield anchors[start], hashes.of(start, stop), row, start + begin - bounds[row], stop + begin - bounds[row], twice
 
 
 def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchors, *_ in _excerpts(batch.column(0), length):
-                values, counts = np.unique(anchors, return_counts=True)
+            for anchors, *_, twice in _excerpts(batch.column(0), length):
+                values, counts = np.unique(np.concatenate([anchors, anchors[twice]]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["anchor", "n"])
 
     return run
@@ -101,13 +121,13 @@ def _likely(length: int, bits):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(bits.value, np.uint8)
         for batch in batches:
-            for anchors, hashes, row, start, stop in _excerpts(batch.column(2), length):
+            for anchors, hashes, row, start, stop, twice in _excerpts(batch.column(2), length):
                 bit = (anchors >> np.uint64(1)) % np.uint64(8 * len(known))
                 kept = np.flatnonzero(known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
                 rows = pa.array(row[kept])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors[kept].view(np.int64)), pa.array(hashes[kept].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start[kept]), pa.array(stop[kept])],
-                    ["anchor", "hash", "id", "digest", "start", "stop"],
+                    [pa.array(anchors[kept].view(np.int64)), pa.array(hashes[kept].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start[kept]), pa.array(stop[kept]), pa.array(twice[kept])],
+                    ["anchor", "hash", "id", "digest", "start", "stop", "twice"],
                 )
 
     return run
@@ -274,12 +294,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "
     anchors = texts.select("text").mapInArrow(_anchors(length), "anchor long, n long")
     repeated = saved(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "anchors")
     bits = docs.sparkSession.sparkContext.broadcast(_filter(repeated))
-    excerpts = saved(texts.mapInArrow(_likely(length, bits), f"anchor long, hash long, {place}"), "excerpts")
+    excerpts = saved(texts.mapInArrow(_likely(length, bits), f"anchor long, hash long, {place}, twice boolean"), "excerpts")
 
     first = F.min(F.struct("id", "digest", "start", "stop")).alias("first")
-    kinds = saved(excerpts.groupBy("anchor", "hash").agg(F.count("*").alias("n"), first), "kinds")
-    groups = kinds.groupBy(F.col("anchor").alias("shared")).agg(F.count("*").alias("kinds"), F.sum(F.col("first.stop") - F.col("first.start")).alias("bytes"))
-    groups = saved(groups.where("kinds > 1"), "groups")
+    kinds = saved(excerpts.groupBy("anchor", "hash").agg(F.count("*").alias("n"), F.max("twice").alias("twice"), first), "kinds")
+    groups = kinds.groupBy(F.col("anchor").alias("shared")).agg(
+        F.count("*").alias("kinds"), F.max(F.col("twice") & (F.col("n") == 1)).alias("twice"), F.sum(F.col("first.stop") - F.col("first.start")).alias("bytes")
+    )
+    groups = saved(groups.where("kinds > 1 or twice"), "groups")
     copied = saved(kinds.where("n > 1").select(F.col("anchor").alias("copied"), F.col("hash").alias("copied_hash")), "copied")
     spans = excerpts.join(copied, (F.col("anchor") == F.col("copied")) & (F.col("hash") == F.col("copied_hash")), "left_semi")
     spans = spans.select("id", "digest", "start", "stop")

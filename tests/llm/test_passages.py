@@ -61,6 +61,12 @@ def test_texts_that_repeat_themselves(spark):
     assert [r[2] for r in found] == [[(0, 5000)], [(0, 3000)], [], [], [(0, 1200), (1201, 2101)]]
 
 
+def test_a_single_text_that_repeats_itself(spark):
+    odd = "".join(random.Random(5).choices("abcdefgh", k=90))
+    found = check(spark, [(1, "a" * 201), (2, "bc" * 150), (3, odd * 4), (4, "d" * 200), (5, odd[::-1] * 3), (6, "z" * 900 + odd)], 200)
+    assert [r[2] for r in found] == [[(0, 201)], [(0, 300)], [(0, 360)], [], [], [(0, 900)]]
+
+
 @pytest.mark.parametrize("index_bytes", [2_000, 20_000, 1 << 20])
 def test_passages_of_many_texts_dealt_over_several_indexes(spark, index_bytes):
     check(spark, passages(200), 100, index_bytes=index_bytes)
