@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans.district import District
 from cohortlens.plans.jobs import DistrictJob, latest_run
+from cohortlens.plans.workspace import checkpointed
 from cohortlens.sources.export import EXPORT_SCHEMA, select_export
 from cohortlens.sources.norms import Norms
 
@@ -77,7 +78,8 @@ def report_after_batch(name: str, build: Callable[[District], DataFrame], norms:
     """A batch hook that writes report ``name`` of the current export as a new run under ``out_dir``."""
 
     def hook(spark: SparkSession, current: DataFrame, number: int) -> None:
-        job = DistrictJob(spark, District(current, norms), out_dir)
+        # Scoring reads the table several times; its latest versions are found once.
+        job = DistrictJob(spark, District(checkpointed(current), norms), out_dir)
         job.tables[name] = job.write(name, build(job.district))
         job.finish((name,))
 
