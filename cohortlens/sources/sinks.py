@@ -33,7 +33,8 @@ CSV_READ_OPTIONS = {
 }
 
 
-# A partitioned download is split into files of about this many rows.
+# Files of a download have at most about this many rows: quoted text may hold line breaks, so a
+# file is read as a whole by one task.
 ROWS_PER_FILE = 1_000_000
 # Partition values counted up to this many are broadcast when files are balanced.
 BROADCAST_VALUES = 1_000_000
@@ -62,11 +63,11 @@ def balanced_by(df: DataFrame, partition_by: Sequence[str], rows_per_file: int =
     return spread_out.select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write ``df`` as a CSV folder (one folder per value of ``partition_by``) at a new ``path``."""
     if partition_by:
-        df = balanced_by(df, partition_by)
-    writer = df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+        df = balanced_by(df, partition_by, rows_per_file)
+    writer = df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
