@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.plans.workspace import checkpointed
 from cohortlens.sources.export import ingest_export, read_export
 from cohortlens.sources.sinks import read_csv_table, write_csv
 
@@ -106,3 +107,16 @@ def test_district_from_csv_files_equals_parquet(spark, small_dir):
     from_parquet = q.load_district(spark, small_dir)
     for a, b in ((from_csv.season_scores, from_parquet.season_scores), (from_csv.student_growth, from_parquet.student_growth)):
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_a_download_has_files_of_bounded_size(spark):
+    df = spark.range(1000).selectExpr("id", "concat('a\\n', id) AS text").coalesce(1)
+    out = write_csv(df, os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "download"), rows_per_file=300)
+    assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == 4
+    assert sorted(map(tuple, read_csv_table(spark, out, df.schema).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_saved_tables_are_columnar(spark):
+    saved = checkpointed(spark.range(5).selectExpr("id", "named_struct('a', id) AS s"))
+    assert saved.inputFiles() and all(name.endswith(".parquet") for name in saved.inputFiles())
+    assert sorted(r.s.a for r in saved.collect()) == [0, 1, 2, 3, 4]
