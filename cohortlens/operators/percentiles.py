@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.effects import _lowest
-from cohortlens.operators.gate import null_safe_join
+from cohortlens.operators.gate import bounded_broadcast, null_safe_join
+from cohortlens.plans.workspace import checkpointed
 
 COHORT = ("subject", "grade", "growth_season")
 
@@ -66,6 +67,8 @@ def with_growth_percentile(growth: DataFrame, lines: DataFrame) -> DataFrame:
     """Growth rows with ``growth_percentile``, the number of their cohort's lines below the spring score."""
     by_cohort = lines.groupBy(*COHORT).agg(F.collect_list(F.struct("intercept", "slope")).alias("lines"))
     below = F.filter("lines", lambda x: x["intercept"] + x["slope"] * F.col("start_rit") < F.col("end_rit"))
-    ranked = null_safe_join(growth, by_cohort, COHORT, "left")
-    known = F.col("start_rit").isNotNull() & F.col("end_rit").isNotNull()
-    return ranked.withColumn("growth_percentile", F.when(known, F.size(below))).drop("lines")
+    # Lines are compared once for each pair of scores, not for each student.
+    pair = (*COHORT, "start_rit", "end_rit")
+    pairs = growth.where("start_rit is not null and end_rit is not null").select(*pair).distinct()
+    ranks = checkpointed(null_safe_join(pairs, by_cohort, COHORT, "left").select(*pair, F.size(below).alias("growth_percentile")))
+    return null_safe_join(growth, bounded_broadcast(ranks, ranks.count()), pair, "left")

@@ -97,6 +97,8 @@ def test_growth_percentiles(spark, small_dir):
     known = ranked.where("start_rit is not null and end_rit is not null")
     assert known.where("growth_percentile is null").count() == 0
     assert ranked.where("end_rit is null and growth_percentile is not null").count() == 0
+    # Students take the percentile of their pair of scores; lines aren't compared for each of them.
+    assert "lambda" not in with_growth_percentile(growth, lines)._jdf.queryExecution().toString()
     by_cohort = lines.groupBy("subject", "grade", "growth_season").agg(F.count("*").alias("p"), F.min("n").alias("n")).collect()
     assert by_cohort and all(r.p == 99 for r in by_cohort)
     assert sum(r.n for r in by_cohort) == known.count()
