@@ -52,6 +52,8 @@ def percentile_lines(growth: DataFrame) -> DataFrame:
     counts = known.groupBy(*COHORT, "start_rit", "end_rit").agg(F.count("*").alias("n"))
 
     def lines(cells: pd.DataFrame) -> pd.DataFrame:
+        # Several lines can miss the scores equally little; which one is found depends on the order.
+        cells = cells.sort_values(["start_rit", "end_rit"])
         start, end, n = (cells[c].to_numpy(float) for c in ("start_rit", "end_rit", "n"))
         cohort, slope, found = [cells[c].iloc[0] for c in COHORT], 1.0, []
         for p in range(1, 100):
