@@ -42,28 +42,29 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, condition, how).drop(*[prefix + k for k in keys])
 
 
-def hashed_null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def hashed_null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None) -> DataFrame:
     """:func:`null_safe_join` that shuffles and sorts on one 64-bit hash of ``keys``.
 
     Long text keys (school names, student ids) make a sort on the full key slow; both sides
     are instead partitioned and sorted by ``xxhash64(keys)``, and exact NULL-safe equality
-    of every key is checked on the hash matches, so hash collisions never pair rows.
+    of every key is checked on the hash matches, so hash collisions never pair rows. Pairs must
+    also meet the condition ``also``. Both sides are laid out alike: where they have the same
+    values, Spark shuffles them once and reads them twice.
     """
     keys = list(keys)
     prefix = "_r_"
     # A NULL is skipped by the hash, so each key's NULL flag goes in first: keys with NULLs
     # in different places then hash apart instead of landing in one partition.
     digest = F.xxhash64(*[c for k in keys for c in (F.col(k).isNull(), F.col(k))])
-    hashed_left = left.withColumn("_key_hash", digest)
+    hashed = left.select(digest.alias("_key_hash"), *keys, *[F.col(c) for c in left.columns if c not in keys])
     renamed = right.select(
         digest.alias(prefix + "_key_hash"),
         *[F.col(k).alias(prefix + k) for k in keys],
         *[F.col(c) for c in right.columns if c not in keys],
     )
-    exact = _all([F.coalesce(F.col(k) == F.col(prefix + k), F.col(k).isNull() & F.col(prefix + k).isNull()) for k in keys])
-    condition = (F.col("_key_hash") == F.col(prefix + "_key_hash")) & exact
-    joined = hashed_left.join(renamed, condition, how)
-    return joined.drop("_key_hash", prefix + "_key_hash", *[prefix + k for k in keys])
+    exact = [F.coalesce(F.col(k) == F.col(prefix + k), F.col(k).isNull() & F.col(prefix + k).isNull()) for k in keys]
+    condition = _all([F.col("_key_hash") == F.col(prefix + "_key_hash"), *exact, *([] if also is None else [also])])
+    return hashed.join(renamed, condition, how).drop("_key_hash", prefix + "_key_hash", *[prefix + k for k in keys])
 
 
 def group_counts(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:

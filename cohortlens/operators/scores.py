@@ -63,8 +63,6 @@ GROWTH_COLUMNS = (
 # Gate keys: scores are counted district-wide per grade, subject and (growth) season.
 STATUS_GATE = ("grade", "subject", "season")
 GROWTH_GATE = ("grade", "subject", "growth_season")
-# A student record is matched to its spring score by these keys, NULL matching NULL.
-STUDENT_KEY = ("subject", "school", "grade", "student_id")
 
 _IDS = ("subject", "school", "grade", "student_id", "first_name", "last_name")
 
@@ -229,13 +227,6 @@ def growth_starts(scores: DataFrame, norms: Norms) -> DataFrame:
     )
 
 
-def spring_ends(scores: DataFrame) -> DataFrame:
-    """Every season row with season 'Spring' (prior springs included) as a possible end score."""
-    return scores.where(F.col("season") == SPRING).select(
-        *STUDENT_KEY, F.col("rit").alias("end_rit"), F.col("npr").alias("end_npr")
-    )
-
-
 def score_growth(pairs: DataFrame, norms: Norms) -> DataFrame:
     """Goals and met flags for start/end pairs (before the size gate).
 
@@ -279,16 +270,22 @@ def score_growth(pairs: DataFrame, norms: Norms) -> DataFrame:
     return scored.withColumn("typ_not_tiered", typical_only)
 
 
-def growth_rows(scores: DataFrame, norms: Norms) -> DataFrame:
-    """Student growth before the size gate: every start row paired with every spring row
-    of the same subject, school, current grade and student (NULL matching NULL).
+def growth_rows(records: DataFrame, norms: Norms) -> DataFrame:
+    """Student growth before the size gate: every fall and prior-spring score paired with every spring
+    score of the same subject, school, current grade and student (NULL matching NULL).
 
-    The pairing is a left outer sort-merge join on a hash of the student key, checked
-    against the exact key; a start row with no spring row keeps NULL end fields. Adaptive
-    execution splits a hot key on the start side.
+    ``records`` are those of :func:`score_records`. Last spring's scores are end scores, too, in the grade
+    they were taken in, so a record gives one end score at most to another: this spring's within a grade,
+    last spring's to the grade below. Records are therefore paired before their scores become rows, in a
+    left outer sort-merge join of the records with themselves that shuffles them once. Adaptive execution
+    splits a hot key on the start side. A record that finds no end score keeps NULL end fields.
     """
-    pairs = hashed_null_safe_join(growth_starts(scores, norms), spring_ends(scores), STUDENT_KEY, "left")
-    return score_growth(pairs, norms)
+    # One array for both sides of the join: columns that only one of them reads would make them differ.
+    side = records.select("subject", "school", "student_id", "grade", F.array("fall", "spring", "prior").alias("scores"))
+    others = side.withColumnsRenamed({"grade": "end_grade", "scores": "end_scores"})
+    end = F.when(F.col("end_grade") == F.col("grade"), F.col("end_scores")[1]).when(F.col("end_grade") - 1 == F.col("grade"), F.col("end_scores")[2])
+    pairs = hashed_null_safe_join(side, others, ("subject", "school", "student_id"), "left", end.isNotNull())
+    return _growth_of(pairs.withColumns({"fall": F.col("scores")[0], "prior": F.col("scores")[2], "end_rit": end}), norms)
 
 
 def gate_growth(rows: DataFrame, group_bound: int | None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -297,27 +294,31 @@ def gate_growth(rows: DataFrame, group_bound: int | None, policy: Policy = DEFAU
 
 
 def student_growth(
-    scores: DataFrame, norms: Norms, group_bound: int | None, policy: Policy = DEFAULT_POLICY
+    records: DataFrame, norms: Norms, group_bound: int | None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Gated student growth rows with typical and tiered goals and which were met."""
-    return gate_growth(growth_rows(scores, norms), group_bound, policy)
+    return gate_growth(growth_rows(records, norms), group_bound, policy)
 
 
 def own_record_growth_rows(export: DataFrame, norms: Norms, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Growth before the gate, pairing each start score only with its own row's spring score.
+    """Growth before the gate, pairing each start score only with its own row's spring score."""
+    return _growth_of(score_records(export, policy).withColumn("end_rit", F.col("spring")), norms)
+
+
+def _growth_of(pairs: DataFrame, norms: Norms) -> DataFrame:
+    """Growth of the ``fall`` and ``prior`` score of each row up to its ``end_rit``.
 
-    The spring percentile is attached to the export row before its start scores are
-    unpivoted, so no row is shuffled to find its end: every join here is a lookup.
+    The spring percentile is attached before the start scores are unpivoted; every join here is a lookup.
     """
-    records = score_records(export, policy).withColumns({"rit": F.col("spring"), "season": F.lit(SPRING)})
-    with_end = records.join(status_lookup(norms), ["grade", "subject", "rit", "season"], "left")
+    ends = pairs.withColumns({"rit": F.col("end_rit"), "season": F.lit(SPRING)})
+    with_end = ends.join(status_lookup(norms), ["grade", "subject", "rit", "season"], "left")
     starts = (
         with_end.select(
             "subject",
             "school",
             "grade",
             "student_id",
-            F.col("spring").alias("end_rit"),
+            "end_rit",
             F.col("npr").alias("end_npr"),
             F.inline(F.array(_season_row(FALL, "fall", 0), _season_row(SPRING, "prior", 1))),
         )
@@ -326,7 +327,7 @@ def own_record_growth_rows(export: DataFrame, norms: Norms, policy: Policy = DEF
     )
     starts = starts.join(status_lookup(norms), ["grade", "subject", "rit", "season"], "left")
     starts = starts.join(goal_lookup(norms), ["subject", "grade", "season", "rit"], "left")
-    pairs = starts.select(
+    scored = starts.select(
         "subject",
         "school",
         shift_grade(F.col("grade"), F.col("prior_spring"), 1).alias("grade"),
@@ -339,4 +340,4 @@ def own_record_growth_rows(export: DataFrame, norms: Norms, policy: Policy = DEF
         "end_rit",
         "end_npr",
     )
-    return score_growth(pairs, norms)
+    return score_growth(scored, norms)

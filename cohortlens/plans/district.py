@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_POLICY, Policy
 from cohortlens.operators import cells, scores
+from cohortlens.operators.gate import group_counts
 from cohortlens.plans.workspace import checkpointed
 from cohortlens.sources.export import read_export, spread
 from cohortlens.sources.memo import remembered
@@ -30,7 +31,9 @@ class District:
     """Scoring tables for one export; each property is a lazily planned DataFrame.
 
     ``season_scores`` may be given (for instance a table a job has already written), in
-    which case everything downstream is computed from it instead of from the export.
+    which case test status and what follows from it are computed from it instead of from the
+    export. Growth pairs whole export rows: ``records`` are those of
+    :func:`cohortlens.operators.scores.score_records`, read from the export if not given.
     """
 
     def __init__(
@@ -40,6 +43,7 @@ class District:
         policy: Policy = DEFAULT_POLICY,
         export_paths: tuple[str, ...] = (),
         season_scores: DataFrame | None = None,
+        records: DataFrame | None = None,
     ):
         self._scanned = export
         self.export = spread(export)
@@ -47,6 +51,7 @@ class District:
         self.policy = policy
         self.export_paths = export_paths
         self._given_scores = season_scores
+        self._given_records = records
 
     @classmethod
     def load(
@@ -82,9 +87,10 @@ class District:
     @cached_property
     def by_district(self) -> District:
         """The same tables with schools of one name in two districts apart: ``school`` is a struct (district, school)."""
-        rows = scores.season_scores(self.export, self.norms, self.policy, (F.col("DistrictName").alias("district"),))
-        rows = rows.withColumn("school", F.struct("district", "school")).drop("district")
-        return District(self._scanned, self.norms, self.policy, self.export_paths, rows)
+        extra = (F.col("DistrictName").alias("district"),)
+        tables = scores.season_scores(self.export, self.norms, self.policy, extra), scores.score_records(self.export, self.policy, extra)
+        apart = (rows.withColumn("school", F.struct("district", "school")).drop("district") for rows in tables)
+        return District(self._scanned, self.norms, self.policy, self.export_paths, *apart)
 
     # Row-level tables.
 
@@ -117,7 +123,8 @@ class District:
     @cached_property
     def growth_rows(self) -> DataFrame:
         """Student growth before the size gate."""
-        return scores.growth_rows(self.season_scores, self.norms)
+        records = scores.score_records(self.export, self.policy) if self._given_records is None else self._given_records
+        return scores.growth_rows(records, self.norms)
 
     @cached_property
     def student_growth(self) -> DataFrame:
@@ -126,7 +133,8 @@ class District:
         if "raw_growth_cells" in self.__dict__:
             return self._gate_growth(self.growth_rows, self.growth_totals)
         rows = checkpointed(self.growth_rows)
-        totals = cells.gate_totals(cells.growth_cells(rows), scores.GROWTH_GATE, "rows", self.policy)
+        # Few groups are counted here, so next to nothing is shuffled for them.
+        totals = group_counts(rows, scores.GROWTH_GATE, "n_tested").where(F.col("n_tested") >= self.policy.min_n)
         return self._gate_growth(rows, totals)
 
     @cached_property

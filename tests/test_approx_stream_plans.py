@@ -134,7 +134,19 @@ def test_lookups_are_broadcast_and_no_python_runs(spark, small_dir):
 
 def test_reports_read_cells_and_gates_use_no_window(spark, small_dir):
     district = q.load_district(spark, small_dir)
-    report_plan = _plan(reports.exit_status(district.status_cells))
-    assert "FileScan parquet" not in report_plan
+    # The only files that a report reads are those of the saved cells.
+    files = reports.exit_status(district.status_cells).inputFiles()
+    assert files and all("/cohortlens/checkpoint-" in name for name in files)
     for df in (district.test_status, district.student_growth):
         assert "Window" not in _plan(df)
+
+
+def test_student_records_are_shuffled_once_for_their_pairing(spark, small_dir):
+    rows = q.load_district(spark, small_dir).growth_rows
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    final = _plan(rows).split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in final and final.count("+- Exchange hashpartitioning(") == 1
