@@ -1,8 +1,8 @@
 """Whole-district jobs: read an export, validate the lookups, write every table in one run.
 
-Each stage is written as a Parquet table and read back before the next, so a lost
-executor recomputes from the last written table rather than from the raw export, and
-reports are built from the small cell aggregates of the written row tables.
+Each row table is written as Parquet and read back by what follows from it, so reports are built
+from the small cell aggregates of written tables and a lost executor doesn't recompute those.
+Downloads are compressed CSV files: as plain text they would take most of a run's disk space.
 
 A run writes into its own folder ``<out_dir>/run=<stamp>`` and finishes by writing its
 ``manifest`` (one row per output with its row count). The newest run with a manifest is
@@ -104,7 +104,7 @@ class DistrictJob:
 
     @property
     def scored(self) -> District:
-        """The district recomputed from the written season scores."""
+        """The district with the written season scores."""
         if "scored" not in self.__dict__:
             d = self.district
             self.__dict__["scored"] = District(d.export, d.norms, d.policy, d.export_paths, self.season_scores())
@@ -187,8 +187,8 @@ def district_report_refresh(
     for name, df in growth_reports(job.growth_cells(), policy).items():
         tables[name] = job.write(name, df)
     tables["test_export"] = job.write("test_export", exports.test_export(tables["test_status"]))
-    write_csv(tables["test_export"], job.path("downloads/test_export"))
-    write_csv(tables["student_growth"], job.path("downloads/school_growth"), ["school"])
+    write_csv(tables["test_export"], job.path("downloads/test_export"), compression="gzip")
+    write_csv(tables["student_growth"], job.path("downloads/school_growth"), ["school"], compression="gzip")
     job.tables.update(tables)
     return job.finish(REFRESH_REPORTS)
 

@@ -371,8 +371,8 @@ def norms_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _csv_round_trip(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:
-    """Write ``df`` as a CSV download under a fresh work folder and read it back by column name."""
-    out = write_csv(df, f"{new_work_dir(spark, name)}/{name}", partition_by)
+    """Write ``df`` as a compressed CSV download under a fresh work folder and read it back by column name."""
+    out = write_csv(df, f"{new_work_dir(spark, name)}/{name}", partition_by, compression="gzip")
     return read_csv_table(spark, out, df.schema, partition_by)
 
 

@@ -63,11 +63,14 @@ def balanced_by(df: DataFrame, partition_by: Sequence[str], rows_per_file: int =
     return spread_out.select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE) -> str:
-    """Write ``df`` as a CSV folder (one folder per value of ``partition_by``) at a new ``path``."""
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE, compression: str = "none") -> str:
+    """Write ``df`` as a CSV folder (one folder per value of ``partition_by``) at a new ``path``.
+
+    With ``compression`` "gzip" files end in .csv.gz and take about a tenth of the space.
+    """
     if partition_by:
         df = balanced_by(df, partition_by, rows_per_file)
-    writer = df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file)
+    writer = df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).options(maxRecordsPerFile=rows_per_file, compression=compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

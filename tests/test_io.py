@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.plans import queries as q
 from cohortlens.plans.workspace import checkpointed
 from cohortlens.sources.export import ingest_export, read_export
 from cohortlens.sources.sinks import read_csv_table, write_csv
@@ -94,7 +95,6 @@ def test_read_export_selects_only_export_columns(spark, small_dir):
 
 
 def test_district_from_csv_files_equals_parquet(spark, small_dir):
-    from cohortlens.plans import queries as q
     from cohortlens.plans.district import District
 
     folder = tempfile.mkdtemp(prefix="run-csv-district-")
@@ -120,3 +120,8 @@ def test_saved_tables_are_columnar(spark):
     saved = checkpointed(spark.range(5).selectExpr("id", "named_struct('a', id) AS s"))
     assert saved.inputFiles() and all(name.endswith(".parquet") for name in saved.inputFiles())
     assert sorted(r.s.a for r in saved.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_downloads_of_queries_are_compressed(spark, small_dir):
+    files = q.test_export_csv(spark, small_dir).inputFiles()
+    assert files and all(name.endswith(".csv.gz") for name in files)
