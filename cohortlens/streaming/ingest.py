@@ -34,10 +34,15 @@ def current_export(spark: SparkSession, table: str) -> DataFrame:
     return latest_versions(select_export(spark.read.schema(EXPORT_SCHEMA).parquet(table)))
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, number: int) -> DataFrame:
-    """Add ``batch`` to ``table`` as batch ``number``; returns the current table."""
+def append_batch(batch: DataFrame, table: str, number: int) -> None:
+    """Add ``batch`` to ``table`` as batch ``number``."""
     rows = select_export(batch).withColumn("batch", F.lit(number))
     rows.write.mode("append").partitionBy("batch").parquet(table)
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, number: int) -> DataFrame:
+    """Add ``batch`` to ``table`` as batch ``number``; returns the current table."""
+    append_batch(batch, table, number)
     return current_export(spark, table)
 
 
@@ -60,9 +65,9 @@ def stream_exports(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        current = upsert_batch(batch.sparkSession, batch, table, batch_id)
+        append_batch(batch, table, batch_id)
         if after_batch is not None:
-            after_batch(batch.sparkSession, current, batch_id)
+            after_batch(batch.sparkSession, current_export(batch.sparkSession, table), batch_id)
 
     query = (
         reader.load(source_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import approx, exports_sql, reports
 from cohortlens.operators.scores_sql import STATUS_ROWS_SQL, STUDENT_GROWTH_SQL
+from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import queries as q
 from cohortlens.sources.export import EXPORT_SCHEMA
 from cohortlens.streaming.ingest import current_export, current_report, report_after_batch, stream_exports, upsert_batch
@@ -150,3 +151,12 @@ def test_student_records_are_shuffled_once_for_their_pairing(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     final = _plan(rows).split("== Initial Plan ==")[0]
     assert "SortMergeJoin" in final and final.count("+- Exchange hashpartitioning(") == 1
+
+
+def test_only_repeated_tests_are_shuffled_for_their_latest_versions(spark):
+    # Made-up versions: test 1 is corrected, test 2 is loaded twice, one row has no test id.
+    rows = spark.createDataFrame([(1, 5, "old"), (1, 6, "new"), (2, 5, "b"), (2, 5, "b"), (3, 5, "c"), (None, 5, "d"), (None, 4, "e")], "TestID long, ExportedAt long, x string")
+    expected = [(1, 6, "new"), (2, 5, "b"), (3, 5, "c"), (None, 5, "d")]
+    for keys in (10, 0):
+        assert sorted(map(tuple, latest_versions(rows, broadcast_keys=keys).collect()), key=str) == sorted(expected, key=str)
+    assert "Exchange" not in _plan(latest_versions(rows.where("x in ('new', 'c', 'd')")))
