@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from cohortlens.llm.tables import saved
 from cohortlens.llm.words import slices
 
-#: Characters of the sample that tells how rare words are. What it tells is sent to every task.
-SAMPLE_CHARS = 32 << 20
+#: Words whose rarity is sent to every task at once (16 bytes each). Where several documents hold more
+#: words than that, the documents are read once for each such table of words.
+TABLE_WORDS = 4_000_000
 #: Words in a document's key.
 KEY_WORDS = 3
 
 _KEY = [f"topic_{k}" for k in range(KEY_WORDS)]
+_WEIGHT = [f"weight_{k}" for k in range(KEY_WORDS)]
 
 
 def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,52 +41,68 @@ def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.append(words.astype(np.int64), 0)), pa.array(np.append(held_by, n))], ["word", "held_by"])
 
 
-def _rarities(texts: DataFrame, chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words that several documents of a sample hold, in order, and the log of how rare each is."""
-    sample = texts.select("text").sample(min(1.0, SAMPLE_CHARS / max(chars, 1)), 7)
-    counts = sample.mapInArrow(_held, "word long, held_by long").groupBy("word").agg(F.sum("held_by").alias("held_by"))
-    found = counts.where("held_by > 1 or word = 0").toArrow()
-    words, held_by = found.column("word").to_numpy().astype(np.uint64), found.column("held_by").to_numpy()
-    documents = held_by[words == 0].sum()
-    order = np.argsort(words)
-    order = order[words[order] != 0]
-    return words[order], np.log((documents + 1) / held_by[order])
+def _tables(texts: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All words that several documents hold, in order, and the log of how rare each is, in tables of bounded size."""
+    counts = texts.select("text").mapInArrow(_held, "word long, held_by long").groupBy("word").agg(F.sum("held_by").alias("held_by"))
+    counts = saved(counts.where("held_by > 1 or word = 0"), "words")
+    documents = counts.where("word = 0").agg(F.sum("held_by")).first()[0] or 0
+    tables = counts.count() // TABLE_WORDS + 1
+    for k in range(tables):
+        found = counts.where((F.col("word") != 0) & (F.pmod("word", F.lit(tables)) == k)).toArrow()
+        words, held_by = found.column("word").to_numpy().astype(np.uint64), found.column("held_by").to_numpy()
+        order = np.argsort(words)
+        yield words[order], np.log((documents + 1) / held_by[order])
 
 
-def topic_keys(texts: pa.Array, words: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """The numbers of each text's most telling words, one row per text; -1 where there are no more."""
-    keys = np.full((len(texts), KEY_WORDS), -1, np.int64)
+def topic_keys(texts: pa.Array, words: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's most telling words and how telling they are, one row per text; -1 and 0 where there are no more."""
+    keys, weights = np.full((len(texts), KEY_WORDS), -1, np.int64), np.zeros((len(texts), KEY_WORDS))
     if not len(words):
-        return keys
+        return keys, weights
     for part in slices(texts):
         place = np.minimum(np.searchsorted(words, part.hashes), len(words) - 1)
         known = words[place] == part.hashes
         owner = np.repeat(np.arange(len(part.rows)), np.diff(part.first))[known]
         pairs, times = np.unique(owner * len(words) + place[known], return_counts=True)
         doc, word = pairs // len(words), pairs % len(words)
-        order = np.lexsort((word, -rarity[word] * times / (times + 1.2), doc))
-        doc, word = doc[order], word[order]
+        weight = rarity[word] * times / (times + 1.2)
+        order = np.lexsort((word, -weight, doc))
+        doc, word, weight = doc[order], word[order], weight[order]
         rank = np.arange(len(doc)) - np.searchsorted(doc, doc)
         top = rank < KEY_WORDS
-        keys[part.rows.start + doc[top], rank[top]] = word[top]
-    return keys
+        at = part.rows.start + doc[top], rank[top]
+        keys[at], weights[at] = (words[word[top]] >> np.uint64(1)).astype(np.int64), weight[top]
+    return keys, weights
 
 
-def gathered(texts: DataFrame, part_chars: int) -> DataFrame:
-    """The rows of ``texts`` (doc_id, text) in parts of about so many characters, by topic."""
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    words, rarity = _rarities(texts, chars)
+def _keyed(words: np.ndarray, rarity: np.ndarray):
+    """Adds the most telling words of a table to those that the documents have from the tables before."""
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = 0
         for batch in batches:
-            keys = topic_keys(batch.column(1), words, rarity)
-            rows = np.arange(row, row + len(keys))
-            row += len(keys)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(k) for k in keys.T), pa.array(rows)], ["doc_id", "text", *_KEY, "row"])
-
-    columns = ", ".join(f"{k} long" for k in _KEY)
-    # Saved, since Spark reads the rows twice: to find the ranges, and to deal them out.
-    by_topic = saved(texts.mapInArrow(keyed, f"doc_id long, text string, {columns}, row long").withColumn("digest", F.xxhash64("text")), "topics")
+            keys, weights = topic_keys(batch.column("text"), words, rarity)
+            if "row" in batch.schema.names:
+                keys, weights = (np.hstack([np.column_stack([batch.column(c).to_numpy() for c in names]), new]) for names, new in ((_KEY, keys), (_WEIGHT, weights)))
+                best = np.lexsort((keys, -weights))[:, :KEY_WORDS]
+                keys, weights = np.take_along_axis(keys, best, 1), np.take_along_axis(weights, best, 1)
+                rows = batch.column("row")
+            else:
+                rows = pa.array(np.arange(row, row + len(keys)))
+                row += len(keys)
+            columns = [batch.column("doc_id"), batch.column("text"), *(pa.array(x) for x in (*keys.T, *weights.T)), rows]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", *_KEY, *_WEIGHT, "row"])
+
+    return run
+
+
+def gathered(texts: DataFrame, part_chars: int) -> DataFrame:
+    """The rows of ``texts`` (doc_id, text) in parts of about so many characters, by topic."""
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    columns = ", ".join([*(f"{k} long" for k in _KEY), *(f"{w} double" for w in _WEIGHT)])
+    by_topic = texts
+    for words, rarity in _tables(texts):
+        # Saved, since Spark reads the rows twice: to find the ranges, and to deal them out.
+        by_topic = saved(by_topic.mapInArrow(_keyed(words, rarity), f"doc_id long, text string, {columns}, row long").withColumn("digest", F.xxhash64("text")), "topics")
     order = [*_KEY, "digest", "row"]
-    return by_topic.repartitionByRange(chars // part_chars + 1, *order).sortWithinPartitions(*order).select("doc_id", "text")
+    return by_topic.select("doc_id", "text", *order).repartitionByRange(chars // part_chars + 1, *order).sortWithinPartitions(*order).select("doc_id", "text")

@@ -13,7 +13,7 @@ import rows
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm import id_codec, language_model, packing, token_files
+from cohortlens.llm import id_codec, language_model, packing, token_files, topics
 from cohortlens.llm.language_model import probabilities, score_texts
 from cohortlens.llm.mixing import leaf_budgets, mix_sources
 from cohortlens.llm.packing import Bm25, pack
@@ -116,6 +116,16 @@ def test_packing_brings_related_documents_together(spark, monkeypatch):
     assert sum(a == b for a, b in neighbours) > 0.9 * len(neighbours)
 
 
+def test_topics_do_not_depend_on_how_many_words_a_table_has(spark, monkeypatch):
+    # Made-up texts of words that differ in how many documents hold them.
+    texts = spark.createDataFrame([(i, " ".join(f"w{i % k}of{k}" for k in range(2, 30))) for i in range(300)], "doc_id long, text string")
+    whole = topics.gathered(texts, 1 << 20).collect()
+    monkeypatch.setattr(topics, "TABLE_WORDS", 100)
+    tables = list(topics._tables(texts))
+    assert len(tables) > 3 and sum(len(words) for words, _ in tables) == sum(range(2, 30))
+    assert topics.gathered(texts, 1 << 20).collect() == whole
+
+
 def test_large_groups_of_a_shard_are_linked():
     texts = [("the same notice in every copy", f"other{i // 2} text{i // 2}")[i % 3 > 0] for i in range(60)]
     scores = Bm25(pa.array(texts)).scores(0)
