@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -221,18 +222,27 @@ def _compared(length: int, index_bytes: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+
+        def done(last: bool) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(held)
+            group = np.stack([rows["anchor"].to_numpy(), rows["salt"].to_numpy()])
+            # The last group may go on in the next batch.
+            edges = [0, *(np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1).tolist(), *([len(rows)] if last else [])]
+            held[:] = rows[edges[-1] :].to_batches()
+            upto = np.concatenate([[0], np.cumsum(pc.binary_length(rows["excerpt"]).to_numpy())])
+            # A batch may hold many times what an index is to have.
+            begin = 0
+            for end, after in zip(edges[1:], [*edges[2:], None], strict=True):
+                if after is None or upto[after] - upto[begin] > index_bytes:
+                    yield from matched(rows[begin:end])
+                    begin = end
+
         for batch in batches:
             held.append(batch)
             if sum(b.nbytes for b in held) > index_bytes:
-                rows = pa.Table.from_batches(held)
-                group = np.stack([rows["anchor"].to_numpy(), rows["salt"].to_numpy()])
-                # The last group may go on in the next batch.
-                cut = int(np.flatnonzero((group != group[:, -1:]).any(0)).max(initial=-1)) + 1
-                if cut:
-                    yield from matched(rows[:cut])
-                    held = rows[cut:].to_batches()
+                yield from done(False)
         if sum(map(len, held)):
-            yield from matched(pa.Table.from_batches(held))
+            yield from done(True)
 
     return run
 

@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import rows
 
+from cohortlens.llm import passages as operator
 from cohortlens.llm.passages import longest_matches, remove_repeated_passages
 
 
@@ -72,6 +74,20 @@ def test_passages_of_many_texts_dealt_over_several_indexes(spark, index_bytes):
     check(spark, passages(200), 100, index_bytes=index_bytes)
 
 
+def test_an_index_is_bounded_also_where_a_batch_is_large(monkeypatch):
+    """Excerpts of many anchors that come in one batch go to several indexes."""
+    sizes = []
+    monkeypatch.setattr(operator, "longest_matches", lambda data, ends: sizes.append(len(data)) or longest_matches(data, ends))
+    anchors = np.repeat(np.arange(100), 2)
+    excerpts = [bytes([65 + a % 26, 97 + a // 26]) * 50 for a in anchors]
+    flags = pa.array(np.ones(200, bool))
+    columns = {"id": np.arange(200), "digest": anchors, "anchor": anchors, "salt": anchors * 0, "dealt": pa.array(np.zeros(200, bool)), "single": flags, "start": anchors * 0, "excerpt": pa.array(excerpts, pa.binary())}
+    batches = pa.table(columns).to_batches()
+    found = pa.Table.from_batches(operator._compared(100, 1000)(iter(batches)))
+    assert sorted(found["id"].to_pylist()) == list(range(200))
+    assert sum(sizes) == 20_000 and max(sizes) <= 1000
+
+
 def test_null_and_repeated_ids(spark):
     a, b = ("".join(random.Random(k).choices("abcdef ", k=300)) for k in (1, 2))
     check(spark, [(None, a), (None, b), (7, a), (7, b + "x"), (7, b + "x"), (8, None), (9, "")], 200)
