@@ -10,7 +10,7 @@ from collections import defaultdict
 import support
 from pyspark.sql import functions as F
 
-from cohortlens.operators import approx, exports_sql, reports
+from cohortlens.operators import approx, exports_sql, identity, reports
 from cohortlens.operators.scores_sql import STATUS_ROWS_SQL, STUDENT_GROWTH_SQL
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import queries as q
@@ -160,3 +160,8 @@ def test_only_repeated_tests_are_shuffled_for_their_latest_versions(spark):
     for keys in (10, 0):
         assert sorted(map(tuple, latest_versions(rows, broadcast_keys=keys).collect()), key=str) == sorted(expected, key=str)
     assert "Exchange" not in _plan(latest_versions(rows.where("x in ('new', 'c', 'd')")))
+
+
+def test_tests_of_student_records_are_shuffled_once(spark, small_dir):
+    plan = identity.student_records(q.load_export(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1 and plan.rindex("Aggregate") < plan.rindex("hashpartitioning"), plan
