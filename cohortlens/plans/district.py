@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_POLICY, Policy
-from cohortlens.operators import cells, scores
+from cohortlens.operators import cells, exports, scores
 from cohortlens.operators.gate import group_counts
 from cohortlens.plans.workspace import checkpointed
 from cohortlens.sources.export import read_export, spread
@@ -112,8 +112,10 @@ class District:
 
     @cached_property
     def dated_test_status(self) -> DataFrame:
-        """Test status with ``taken``, which tells the latest of a student's tests."""
-        return self.status_with(scores.test_recency())
+        """The gated scores of each export row side by side, with ``taken``, which tells the latest of a student's tests."""
+        records = scores.score_records(self.export, self.policy, (scores.test_recency(),))
+        passed = self.status_totals.groupBy("grade", "subject").agg(F.collect_set("season").alias("seasons"))
+        return exports.dated_scores(cells.apply_gate(records, passed, ("grade", "subject"), self.gate_bound, self.policy), self.norms)
 
     def status_with(self, *extra: Column) -> DataFrame:
         """Test status with columns of the export row that each score comes from."""

@@ -10,7 +10,7 @@ from collections import defaultdict
 import support
 from pyspark.sql import functions as F
 
-from cohortlens.operators import approx, exports_sql, identity, reports
+from cohortlens.operators import approx, exports_sql, identity, reports, scores
 from cohortlens.operators.scores_sql import STATUS_ROWS_SQL, STUDENT_GROWTH_SQL
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import queries as q
@@ -165,3 +165,9 @@ def test_only_repeated_tests_are_shuffled_for_their_latest_versions(spark):
 def test_tests_of_student_records_are_shuffled_once(spark, small_dir):
     plan = identity.student_records(q.load_export(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning") == 1 and plan.rindex("Aggregate") < plan.rindex("hashpartitioning"), plan
+
+
+def test_summary_has_one_row_for_each_test(spark, small_dir):
+    district = q.load_district(spark, small_dir)
+    tests = scores.kept_tests(district.export).count()
+    assert 0 < district.dated_test_status.count() <= tests
