@@ -14,7 +14,7 @@ size gates can change any school's result when one row arrives.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,12 +79,15 @@ def stream_exports(
     query.awaitTermination()
 
 
-def report_after_batch(name: str, build: Callable[[District], DataFrame], norms: Norms, out_dir: str) -> BatchHook:
-    """A batch hook that writes report ``name`` of the current export as a new run under ``out_dir``."""
+def report_after_batch(name: str, build: Callable[[District], DataFrame], norms: Norms, out_dir: str, unread: Sequence[str] = ()) -> BatchHook:
+    """A batch hook that writes report ``name`` of the current export as a new run under ``out_dir``.
+
+    Export columns that the report doesn't read may be given as ``unread``; they are not saved for it.
+    """
 
     def hook(spark: SparkSession, current: DataFrame, number: int) -> None:
         # Scoring reads the table several times; its latest versions are found once.
-        job = DistrictJob(spark, District(checkpointed(current), norms), out_dir)
+        job = DistrictJob(spark, District(select_export(checkpointed(current.drop(*unread))), norms), out_dir)
         job.tables[name] = job.write(name, build(job.district))
         job.finish((name,))
 

@@ -15,6 +15,7 @@ from cohortlens.operators.scores_sql import STATUS_ROWS_SQL, STUDENT_GROWTH_SQL
 from cohortlens.operators.upsert import latest_versions
 from cohortlens.plans import queries as q
 from cohortlens.sources.export import EXPORT_SCHEMA
+from cohortlens.streaming import ingest
 from cohortlens.streaming.ingest import current_export, current_report, report_after_batch, stream_exports, upsert_batch
 
 
@@ -171,3 +172,12 @@ def test_summary_has_one_row_for_each_test(spark, small_dir):
     district = q.load_district(spark, small_dir)
     tests = scores.kept_tests(district.export).count()
     assert 0 < district.dated_test_status.count() <= tests
+
+
+def test_stream_reports_save_only_what_they_read(spark, small_dir, tmp_path, monkeypatch):
+    saved = []
+    monkeypatch.setattr(ingest, "checkpointed", lambda df: saved.append(df.columns) or df)
+    hook = report_after_batch("exit_status", lambda d: reports.exit_status(d.status_cells), q.load_norms(spark, small_dir), str(tmp_path), ["StudentLastName"])
+    hook(spark, q.load_export(spark, small_dir), 0)
+    assert "SchoolName" in saved[0] and "StudentLastName" not in saved[0]
+    assert sorted(current_report(spark, "exit_status", str(tmp_path)).collect(), key=str) == sorted(q.exit_status(spark, small_dir).collect(), key=str)
