@@ -3,7 +3,7 @@
 A text is cut before single spaces and line feeds that stand between other characters. Public
 BPE tokenizers never build a token across such a place, so the ids of a text are those of its
 pieces in a row. Pieces repeat a lot: a task keeps their ids, up to a bound, and asks the
-library for new ones in large batches.
+library for new ones in batches. Where the bound is met, pieces that were needed once are forgotten.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 
 #: Pieces whose ids a Python worker keeps unless told otherwise, some 200 bytes each.
 KEPT_PIECES = 600_000
+#: Pieces whose ids the library is asked for at once; each takes it about a kilobyte.
+ASKED_AT_ONCE = 1 << 14
 
 #: Places where a text can be cut: the space stays with the word after it.
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
@@ -95,30 +97,49 @@ class Encoder(Pieces):
     def reset(self) -> None:
         super().reset()
         self.ids = np.empty(0, np.uint32)
-        self.begin = self.size = np.empty(0, np.int64)
+        self.begin = self.size = self.needed = np.empty(0, np.int64)
 
     def _learn(self) -> None:
-        found = [x.ids for x in self.library.encode_batch_fast(self.fresh, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        more = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.size = np.concatenate([self.size, sizes])
-        self.ids = np.concatenate([self.ids, more])
+        every, counts = [self.ids], [self.size]
+        for a in range(0, len(self.fresh), ASKED_AT_ONCE):
+            found = [x.ids for x in self.library.encode_batch_fast(self.fresh[a : a + ASKED_AT_ONCE], add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            every.append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts[-1].sum())))
+        self.ids, self.size = np.concatenate(every), np.concatenate(counts)
+        self.begin = np.cumsum(self.size) - self.size
+        self.needed = np.append(self.needed, np.zeros(len(self.fresh), np.int64))
         self.fresh = []
 
+    def _forget(self) -> None:
+        """Keeps the pieces that were needed most, fewer than half of the bound and none that was needed once."""
+        rank = len(self) - self.kept // 2 - 1
+        stays = self.needed > max(1, np.partition(self.needed, rank)[rank])
+        self.ids = self._ids_of(np.flatnonzero(stays))
+        self.size, self.needed = self.size[stays], self.needed[stays] // 2
+        self.begin = np.cumsum(self.size) - self.size
+        number = np.cumsum(stays) - 1
+        self._irregular = {int(number[x]) for x in self._irregular if stays[x]}
+        pieces = list(compress(self, stays.tolist()))
+        self.clear()
+        self.update(zip(pieces, range(len(pieces)), strict=True))
+
+    def _ids_of(self, pieces: np.ndarray) -> np.ndarray:
+        """The ids of these pieces in a row."""
+        sizes = self.size[pieces]
+        at = np.arange(int(sizes.sum())) + np.repeat(self.begin[pieces] - np.cumsum(sizes) + sizes, sizes)
+        return self.ids[at]
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
         if len(self) > self.kept:
-            self.reset()
+            self._forget()
         numbers = [self.numbers(text) for text in texts]
         if self.fresh:
             self._learn()
         every = np.concatenate([*numbers, np.empty(0, np.int64)])
-        sizes = self.size[every]
-        ends = np.cumsum(sizes)
-        at = np.arange(int(sizes.sum())) + np.repeat(self.begin[every] - ends + sizes, sizes)
+        self.needed += np.bincount(every, minlength=len(self))
         pieces = np.cumsum([0, *map(len, numbers)])
-        return self.ids[at], np.diff(np.concatenate([[0], ends])[pieces])
+        return self._ids_of(every), np.diff(np.append(0, np.cumsum(self.size[every]))[pieces])
 
 
 def text_groups(texts: list[str | None], chars: int = 1 << 20, least: int = 0):

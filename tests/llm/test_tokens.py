@@ -32,6 +32,17 @@ def test_cut_texts_have_the_ids_of_whole_ones(name):
     assert found == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_ids_stay_right_when_rare_pieces_are_forgotten():
+    definition = tokenizer_json("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_str(definition), Encoder(definition, kept=50)
+    encoder.encode(["often " * 9 + "once"])
+    for i in range(40):
+        text = f"often  seen, x{i} y{i}\n\nz{i} often"
+        assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder) < 60 and "often" in encoder
+    assert "once" not in encoder
+
+
 def test_token_counts(spark):
     definition = tokenizer_json("byte_bpe_50k.json")
     library, docs = Tokenizer.from_str(definition), rows.invented() + list(enumerate(ODD, 1000))
