@@ -1,7 +1,8 @@
 """Packs documents into training sequences so that neighbours in a sequence share their topic.
 
 Documents on related topics are first brought together over the whole corpus. Each task splits
-those it gets into shards and builds a BM25 index of every shard. The document that
+those it gets into shards and builds a BM25 index of every shard, with weights from the word counts of
+the whole corpus. The document that
 begins a window is its seed: the index returns the documents most like it that aren't used yet, and
 they fill the window in that order. A document that doesn't fit is cut, and its rest begins the next
 window, as that window's seed. So windows are full, and what is left at the end of a shard
@@ -20,15 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tokenizing import encoder, text_groups
-from cohortlens.llm.topics import gathered
-from cohortlens.llm.words import slices
+from cohortlens.llm.topics import gathered, word_rarities
+from cohortlens.llm.words import held_words, slices
 
 #: Characters of text in a shard; a longer document makes a shard by itself or with others.
 SHARD_CHARS = 8 << 20
 #: Characters that a document counts at least, so that a shard has at most some 20,000 documents.
 DOCUMENT_CHARS = 400
-#: Pieces of text whose ids a worker keeps, some 300 MB. Asking for ids is most of the work.
-KEPT_PIECES = 1_500_000
 K1, B = 1.2, 0.75
 #: Words that more than this share of a shard's documents hold have a row of weights for all of them.
 MAX_LISTED_SHARE = 0.1
@@ -43,20 +42,22 @@ class Bm25:
     is faster to add up; without them, nothing would link the documents of a large group.
     """
 
-    def __init__(self, texts: pa.Array):
-        hashes, counts = [], []
-        for part in slices(texts):
-            hashes.append(part.hashes)
-            counts.append(np.diff(part.first))
-        lengths = np.concatenate(counts)
-        n = len(lengths)
-        words, inverse = np.unique(np.concatenate(hashes), return_inverse=True)
-        pairs, times = np.unique(inverse * n + np.repeat(np.arange(n), lengths), return_counts=True)
-        word, doc = pairs // n, pairs % n
+    def __init__(self, texts: pa.Array, rarity: np.ndarray | None = None, mean_words: float | None = None):
+        """``rarity`` tells how rare each word of each text is in the corpus, in the order of ``held_words``.
+
+        Without it and the mean length of a document, the texts are the corpus.
+        """
+        n, parts = len(texts), [(part.rows.start, held_words(part)) for part in slices(texts)]
+        words, place = np.unique(np.concatenate([held.words for _, held in parts]), return_inverse=True)
+        before = np.cumsum([0, *(len(held.words) for _, held in parts)])
+        word = place[np.concatenate([held.word + k for (_, held), k in zip(parts, before, strict=False)])]
+        doc, times = np.concatenate([held.doc + start for start, held in parts]), np.concatenate([held.times for _, held in parts])
         held_by = np.bincount(word, minlength=len(words))
-        rarity = np.log(1 + (n - held_by + 0.5) / (held_by + 0.5))
-        length = 1 - B + B * lengths / max(lengths.mean(), 1)
-        weights = rarity[word] * times * (K1 + 1) / (times + K1 * length[doc])
+        if rarity is None:
+            rarity = np.log((n + 1) / (held_by + 0.5))[word]
+        lengths = np.bincount(doc, times, n)
+        length = 1 - B + B * lengths / max(lengths.mean() if mean_words is None else mean_words, 1)
+        weights = rarity * times * (K1 + 1) / (times + K1 * length[doc])
         frequent = held_by > max(2, MAX_LISTED_SHARE * n)
         # A word of one document links it to no other.
         listed, full = ~frequent[word] & (held_by[word] > 1), frequent[word]
@@ -64,15 +65,15 @@ class Bm25:
         self.rows = np.zeros((int(frequent.sum()), n), np.float32)
         self.rows[row[word[full]], doc[full]] = weights[full]
         self.rows_of = self._by_document(row[word[full]], doc[full], n)
-        word, doc = word[listed], doc[listed]
-        self.n, self.docs, self.weights = n, doc, weights[listed]
-        self.begin = np.searchsorted(word, np.arange(len(words) + 1))
+        word, doc, weights = word[listed], doc[listed], weights[listed]
         self.words_of = self._by_document(word, doc, n)
+        order = np.argsort(word, kind="stable")
+        self.n, self.docs, self.weights = n, doc[order], weights[order]
+        self.begin = np.searchsorted(word[order], np.arange(len(words) + 1))
 
     @staticmethod
     def _by_document(words: np.ndarray, docs: np.ndarray, n: int) -> list[np.ndarray]:
-        order = np.argsort(docs, kind="stable")
-        return np.split(words[order], np.searchsorted(docs[order], np.arange(1, n)))
+        return np.split(words, np.searchsorted(docs, np.arange(1, n)))
 
     def scores(self, doc: int) -> np.ndarray:
         """How well each document of the shard matches the words of this one."""
@@ -144,7 +145,7 @@ def _shard_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += batch.nbytes
+        size += batch.column(1).nbytes
         if size >= SHARD_CHARS:
             yield pa.concat_batches(held)
             held, size = [], 0
@@ -167,10 +168,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, w
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer, KEPT_PIECES)
+        tokens = encoder(tokenizer)
         base = TaskContext.get().partitionId() << 33
         for batch in _shard_batches(batches):
-            doc_ids, texts = (column.to_pylist() for column in batch.columns)
+            doc_ids, texts = (column.to_pylist() for column in batch.columns[:2])
             for begin, end in text_groups(texts, SHARD_CHARS, DOCUMENT_CHARS):
                 ids, sizes = [], []
                 for a, b in text_groups(texts[begin:end]):
@@ -179,7 +180,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, w
                     sizes.append(counts + 1)
                 ids, sizes = np.concatenate(ids).astype("<u4"), np.concatenate(sizes)
                 before = np.cumsum(sizes) - sizes
-                doc, start, length, sequence, offset = np.array(list(fill(Bm25(batch.column(1).slice(begin, end - begin)), sizes, window))).T
+                shard = batch.slice(begin, end - begin)
+                index = Bm25(shard.column(1), word_rarities(shard.column(2)).astype(np.float32), shard.column(3)[0].as_py())
+                doc, start, length, sequence, offset = np.array(list(fill(index, sizes, window))).T
                 at = before[doc] + start
                 pieces = [ids[a:b] for a, b in zip(at.tolist(), (at + length).tolist(), strict=True)]
                 columns = [

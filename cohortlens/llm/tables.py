@@ -11,14 +11,14 @@ from cohortlens.plans.workspace import new_work_dir
 BROADCAST_IDS = 2_000_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Readers start from files that every executor sees, so a lost executor never causes the
     work behind the table to be done again.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

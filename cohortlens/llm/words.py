@@ -109,6 +109,24 @@ def _words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> tupl
     return hashes, np.searchsorted(starts, bounds), data, bounds
 
 
+class Held(NamedTuple):
+    """Which distinct words the documents of a slice have: by document, then by the word's hash."""
+
+    words: np.ndarray
+    doc: np.ndarray
+    #: Place in ``words``.
+    word: np.ndarray
+    times: np.ndarray
+
+
+def held_words(part: Slice) -> Held:
+    words, place = np.unique(part.hashes, return_inverse=True)
+    owner = np.repeat(np.arange(len(part.rows)), np.diff(part.first))
+    pairs, times = np.unique(owner * max(len(words), 1) + place, return_counts=True)
+    doc, word = np.divmod(pairs, max(len(words), 1))
+    return Held(words, doc, word, times)
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every n consecutive words, none across documents, and where each document's begin.
 

@@ -137,6 +137,15 @@ def test_topics_do_not_depend_on_how_many_words_a_table_has(spark, monkeypatch):
     assert topics.gathered(texts, 1 << 20).collect() == whole
 
 
+def test_documents_of_a_part_carry_the_word_counts_of_the_corpus(spark):
+    # Made-up texts: all of the first part hold "ledger", which is rare elsewhere.
+    docs = [(i, f"ledger common a{i}" if i < 10 else f"common b{i % 7} b{i % 7} b{i % 7}") for i in range(400)]
+    for r in topics.gathered(spark.createDataFrame(docs, "doc_id long, text string"), 1000).where("doc_id < 10").collect():
+        found = sorted(np.frombuffer(r.rarity, np.float16).tolist())
+        assert found == pytest.approx([0, np.log(401 / 400.5), np.log(401 / 10.5)], abs=0.01)
+        assert r.mean_words == pytest.approx((3 * 10 + 4 * 390) / 400)
+
+
 def test_large_groups_of_a_shard_are_linked():
     texts = [("the same notice in every copy", f"other{i // 2} text{i // 2}")[i % 3 > 0] for i in range(60)]
     scores = Bm25(pa.array(texts)).scores(0)
